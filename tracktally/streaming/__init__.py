@@ -1,0 +1,5 @@
+"""Streaming entry points.
+
+The inventory is a batch computation over yearly deliveries; no stage
+consumes an unbounded stream, so this package holds no stream job.
+"""
