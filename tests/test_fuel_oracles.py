@@ -15,7 +15,7 @@ CASES = [
     (Q.mile_mix, S.MILE_MIX_SQL),
     (Q.allocate_class1, S.ALLOCATE_CLASS1_SQL),
     (Q.allocate_by_carrier, S.ALLOCATE_BY_CARRIER_SQL),
-    (Q.build_link_fuel, S.BUILD_LINK_FUEL_SQL),
+    (Q.link_fuel, S.BUILD_LINK_FUEL_SQL),
     (Q.fuel_per_mile, S.FUEL_PER_MILE_SQL),
     (Q.class1_county_co2_2019, S.CLASS1_COUNTY_CO2_2019_SQL),
 ]

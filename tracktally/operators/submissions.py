@@ -1,4 +1,15 @@
-"""Regulatory submissions: staging tables, pollutant lists and XML documents."""
+"""Regulatory submissions: staging tables, pollutant lists and XML documents.
+
+Staging tables hold one row per reported value, in the regulator's field
+order. XML documents are rendered on the executors: each county's
+``Location`` element is built by nested aggregation (pollutant records
+into reporting periods, periods into processes, processes into the
+location) and becomes one text row; header and footer are text rows with
+sort keys before and after the locations. A document is then written by
+repartitioning on its key and sorting within the partition, so no
+document passes through the driver. A document is bounded by counties x
+SCCs x pollutants, which do not grow with the link network.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally import config as C
+from tracktally.functions.expressions import fips5
+from tracktally.operators.allocate import checked_broadcast
 
 
 def method_code(pollutant: F.Column) -> F.Column:
@@ -28,3 +41,451 @@ def method_codes(pollutants: DataFrame) -> DataFrame:
         method_code(F.col("pollutant")).alias("method"),
         method_code(F.col("pollutant")).isNull().alias("error"),
     )
+
+
+def strict_method_codes(pollutants: DataFrame) -> DataFrame:
+    """As :func:`method_codes`, failing the job on an unknown pollutant."""
+    code = method_code(F.col("pollutant"))
+    return pollutants.select(
+        "pollutant",
+        F.when(code.isNull(), F.raise_error(F.concat(F.lit("no method code for pollutant "), F.col("pollutant"))))
+        .otherwise(code)
+        .alias("method"),
+    )
+
+
+def _periods(o3d_pollutants: list[str]) -> F.Column:
+    """Annual period always; ozone-day (annual / 365) for the listed pollutants."""
+    return F.filter(
+        F.array(
+            F.struct(F.lit("A").alias("period"), F.col("tons").alias("total_emissions")),
+            F.struct(F.lit("O3D").alias("period"), (F.col("tons") / F.lit(C.DAYS_PER_YEAR)).alias("total_emissions")),
+        ),
+        lambda s: (s["period"] == "A") | F.col("pollutant").isin(*o3d_pollutants),
+    )
+
+
+def nonpoint_staging(
+    scenario_rows: DataFrame,
+    year: int,
+    o3d_pollutants: list[str] = C.NONPOINT_O3D_POLLUTANTS,
+) -> DataFrame:
+    """Nonpoint staging rows of one year: non-yard rows, A plus O3D for seven.
+
+    One row per inventory row of the year outside the yard category and
+    period; unit TON and method 8 as the staging tables expect.
+    """
+    rows = scenario_rows.filter((F.col("year") == year) & (F.col("scc") != C.SCC_YARD))
+    out = rows.select(
+        "year", "stcntyfips", "county_name", "scc", "pollutant", "tons", F.inline(_periods(o3d_pollutants))
+    )
+    return out.select(
+        "year",
+        fips5("stcntyfips").alias("state_and_county_fips"),
+        "scc",
+        "period",
+        "pollutant",
+        "total_emissions",
+        F.lit(C.SUBMISSION_UNIT).alias("unit"),
+        F.lit(C.STAGING_METHOD).alias("method"),
+    )
+
+
+def yard_identifiers(weights: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Yards with the register's unit and process ids, and the repeated ids.
+
+    Returns ``(yards, repeated)``. Every yard gives one row per register
+    row of its facility id (one row with null ids when it has none);
+    ``dup_in_register`` marks facilities listed more than once, which
+    ``repeated`` lists with their row counts.
+    """
+    counts = register.groupBy("eis_facility_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    repeated = counts.filter(F.col("n_rows") > 1)
+    reg = register.select("eis_facility_id", "eis_unit_id", "eis_process_id")
+    yards = weights.select("eis_facility_id", "stcntyfips", "yard_name").distinct()
+    out = yards.join(reg, "eis_facility_id", "left").join(
+        repeated.select("eis_facility_id", F.lit(True).alias("__dup")), "eis_facility_id", "left"
+    )
+    out = out.withColumn("dup_in_register", F.coalesce(F.col("__dup"), F.lit(False))).drop("__dup")
+    return out, repeated
+
+
+def facility_sites(weights: DataFrame) -> DataFrame:
+    """Distinct facility site rows: county, id, name and position."""
+    return weights.select(
+        fips5("stcntyfips").alias("state_and_county_fips"),
+        "eis_facility_id",
+        F.col("yard_name").alias("facility_site_name"),
+        F.col("site_latitude").alias("latitude"),
+        F.col("site_longitude").alias("longitude"),
+    ).distinct()
+
+
+def point_staging(
+    scenario_rows: DataFrame,
+    identifiers: DataFrame,
+    year: int,
+    o3d_pollutants: list[str] = C.POINT_O3D_POLLUTANTS,
+) -> DataFrame:
+    """Yard staging rows of one year with register ids: A, plus O3D for three.
+
+    Operating type R, unit TON, method 8. A yard listed twice in the
+    register gives a row per unit.
+    """
+    rows = scenario_rows.filter((F.col("year") == year) & (F.col("scc") == C.SCC_YARD))
+    ids = identifiers.select("eis_facility_id", "eis_unit_id", "eis_process_id")
+    rows = rows.join(checked_broadcast(ids), "eis_facility_id", "left")
+    out = rows.select(
+        "year", "stcntyfips", "eis_facility_id", "eis_unit_id", "eis_process_id", "pollutant", "tons",
+        F.inline(_periods(o3d_pollutants)),
+    )
+    return out.select(
+        "year",
+        fips5("stcntyfips").alias("state_and_county_fips"),
+        "eis_facility_id",
+        "eis_unit_id",
+        "eis_process_id",
+        "period",
+        F.lit(C.POINT_OPERATING_TYPE).alias("operating_type"),
+        "pollutant",
+        "total_emissions",
+        F.lit(C.SUBMISSION_UNIT).alias("unit"),
+        F.lit(C.STAGING_METHOD).alias("method"),
+    )
+
+
+def control_measures(
+    programme: DataFrame,
+    sccs: list[str] = C.NON_YARD_SCCS,
+    measure_code: str = C.PROGRAMME_MEASURE_CODE,
+) -> DataFrame:
+    """Control measure rows for every programme county and non-yard SCC.
+
+    ``efficiency_pct`` = (1 - factor) x 100; counties with factor 1 give
+    nothing.
+    """
+    listed = programme.filter(F.col("txled_fac") != 1.0)
+    out = listed.select(
+        fips5("stcntyfips").alias("state_and_county_fips"),
+        F.explode(F.array(*[F.lit(s) for s in sccs])).alias("scc"),
+        F.lit(measure_code).alias("control_measure_code"),
+        "pollutant",
+        ((F.lit(1.0) - F.col("txled_fac")) * F.lit(100.0)).alias("efficiency_pct"),
+    )
+    return out
+
+
+def reconcile_pollutants(
+    computed: DataFrame, prior: DataFrame, requested_o3d: list[str] = C.POINT_O3D_POLLUTANTS
+) -> DataFrame:
+    """Pollutant list per reporting period of a new submission.
+
+    Annual: every computed pollutant, ``added`` when the prior annual list
+    lacks it. Ozone-day: pollutants both in the prior ozone-day list and in
+    ``requested_o3d``.
+    """
+    comp = computed.select("pollutant").distinct()
+    prior_a = prior.filter(F.col("period") == "A").select("pollutant").distinct()
+    prior_o3d = prior.filter(F.col("period") == "O3D").select("pollutant").distinct()
+    added = comp.subtract(prior_a).withColumn("__added", F.lit(True))
+    annual = comp.join(added, "pollutant", "left").select(
+        F.lit("A").alias("period"), "pollutant", F.coalesce(F.col("__added"), F.lit(False)).alias("added")
+    )
+    requested = comp.sparkSession.createDataFrame([(p,) for p in requested_o3d], "pollutant string")
+    o3d = prior_o3d.intersect(requested).select(F.lit("O3D").alias("period"), "pollutant", F.lit(False).alias("added"))
+    return annual.unionByName(o3d)
+
+
+def submission_grid(
+    rollup: DataFrame,
+    county_dim: DataFrame,
+    pollutant_periods: DataFrame,
+    sccs: list[str] = list(C.SCC_CATEGORIES),
+) -> DataFrame:
+    """Every county x SCC x (period, pollutant) cell with its tons; absent cells 0.
+
+    ``rollup`` is a one-year county rollup (``tons``). Annual cells carry
+    the tons, ozone-day cells tons / 365. ``missing`` marks cells that the
+    inventory does not have and that were written as 0.
+    """
+    scc_df = rollup.sparkSession.createDataFrame([(s,) for s in sccs], "scc string")
+    dims = scc_df.crossJoin(pollutant_periods.select("period", "pollutant"))
+    grid = county_dim.select("stcntyfips").crossJoin(checked_broadcast(dims))
+    cells = rollup.groupBy("stcntyfips", "scc", "pollutant").agg(F.sum("tons").alias("tons"))
+    out = grid.join(cells, ["stcntyfips", "scc", "pollutant"], "left")
+    annual = F.coalesce(F.col("tons"), F.lit(0.0))
+    value = F.when(F.col("period") == "A", annual).otherwise(annual / F.lit(C.DAYS_PER_YEAR))
+    return out.select(
+        "stcntyfips",
+        "scc",
+        "period",
+        "pollutant",
+        value.alias("total_emissions"),
+        F.col("tons").isNull().alias("missing"),
+        method_code(F.col("pollutant")).alias("method"),
+    )
+
+
+# --- XML rendering -------------------------------------------------------
+
+HEADER_NS = "http://www.exchangenetwork.net/schema/header/2"
+CER_NS = "http://www.exchangenetwork.net/schema/cer/2"
+
+
+def xml_escape(col: F.Column) -> F.Column:
+    """Escape text for an XML element (``&`` first)."""
+    out = F.regexp_replace(col, "&", "&amp;")
+    out = F.regexp_replace(out, "<", "&lt;")
+    return F.regexp_replace(out, ">", "&gt;")
+
+
+def decimal_text(col: F.Column) -> F.Column:
+    """A double as plain decimal text (no exponent), trailing zeros removed.
+
+    Java's ``%f`` prints the shortest digits that identify the double and
+    pads with zeros, so stripping the zeros leaves the value's own digits.
+    """
+    plain = F.format_string("%.18f", col)
+    trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", "")
+    return F.when(col.isNull(), F.lit(None)).when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+
+
+def _el(tag: str, value: F.Column, indent: int) -> F.Column:
+    pad = " " * indent
+    return F.concat(F.lit(f"{pad}<cer:{tag}>"), value, F.lit(f"</cer:{tag}>"))
+
+
+def location_fragments(grid: DataFrame, doc_keys: list[str], emissions_type: str = C.EMISSIONS_TYPE) -> DataFrame:
+    """One ``Location`` element per document and county, as text.
+
+    ``grid`` has the document keys, ``stcntyfips``, ``scc``, ``period``,
+    ``pollutant``, ``total_emissions`` and ``method``. Records are sorted
+    by pollutant within a period, periods (A before O3D) within a process,
+    processes by SCC within a location.
+    """
+    rec = grid.select(
+        *doc_keys,
+        "stcntyfips",
+        "scc",
+        "period",
+        "pollutant",
+        F.concat_ws(
+            "\n",
+            F.lit("            <cer:ReportingPeriodEmissions>"),
+            _el("PollutantCode", xml_escape(F.col("pollutant")), 14),
+            _el("TotalEmissions", decimal_text(F.col("total_emissions")), 14),
+            _el("EmissionsUnitofMeasureCode", F.lit(C.SUBMISSION_UNIT), 14),
+            _el("EmissionCalculationMethodCode", F.coalesce(F.col("method"), F.lit("")), 14),
+            F.lit("            </cer:ReportingPeriodEmissions>"),
+        ).alias("xml"),
+    )
+    periods = rec.groupBy(*doc_keys, "stcntyfips", "scc", "period").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pollutant", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    periods = periods.select(
+        *doc_keys,
+        "stcntyfips",
+        "scc",
+        "period",
+        F.concat_ws(
+            "\n",
+            F.lit("          <cer:ReportingPeriod>"),
+            _el("ReportingPeriodTypeCode", F.col("period"), 12),
+            F.col("body"),
+            F.lit("          </cer:ReportingPeriod>"),
+        ).alias("xml"),
+    )
+    procs = periods.groupBy(*doc_keys, "stcntyfips", "scc").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("period", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    procs = procs.select(
+        *doc_keys,
+        "stcntyfips",
+        "scc",
+        F.concat_ws(
+            "\n",
+            F.lit("        <cer:LocationEmissionsProcess>"),
+            _el("SourceClassificationCode", F.col("scc"), 10),
+            _el("EmissionsTypeCode", F.lit(emissions_type), 10),
+            F.col("body"),
+            F.lit("        </cer:LocationEmissionsProcess>"),
+        ).alias("xml"),
+    )
+    locs = procs.groupBy(*doc_keys, "stcntyfips").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("scc", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    return locs.select(
+        *doc_keys,
+        fips5("stcntyfips").alias("sort_key"),
+        F.concat_ws(
+            "\n",
+            F.lit("      <cer:Location>"),
+            _el("StateAndCountyFIPSCode", fips5("stcntyfips"), 8),
+            F.col("body"),
+            F.lit("      </cer:Location>"),
+        ).alias("text"),
+    )
+
+
+def document_rows(
+    locations: DataFrame,
+    documents: DataFrame,
+    doc_keys: list[str],
+    created: str,
+    user: str = "tracktally",
+    category: str = C.SUBMISSION_CATEGORY,
+) -> DataFrame:
+    """Text rows of whole documents: header, locations, footer.
+
+    ``documents`` has one row per document with its keys, ``doc_id`` and
+    ``year``. Rows carry ``part`` (0 header, 1 location, 2 footer) and
+    ``sort_key``; sorting by (keys, part, sort_key) gives document order.
+    ``created`` is the creation time written in the header.
+    """
+    header = documents.select(
+        *doc_keys,
+        F.lit(0).alias("part"),
+        F.lit("").alias("sort_key"),
+        F.concat_ws(
+            "\n",
+            F.lit('<?xml version="1.0" encoding="UTF-8"?>'),
+            F.concat(
+                F.lit(f'<hdr:Document xmlns:hdr="{HEADER_NS}" xmlns:cer="{CER_NS}" id="'),
+                xml_escape(F.col("doc_id")),
+                F.lit('">'),
+            ),
+            F.lit("  <hdr:Header>"),
+            F.lit(f"    <hdr:CreationDateTime>{created}</hdr:CreationDateTime>"),
+            F.lit(
+                "    <hdr:Property><hdr:PropertyName>SubmissionCategory</hdr:PropertyName>"
+                f"<hdr:PropertyValue>{category}</hdr:PropertyValue></hdr:Property>"
+            ),
+            F.lit("  </hdr:Header>"),
+            F.lit("  <hdr:Payload>"),
+            F.lit("    <cer:CERS>"),
+            F.lit(f"      <cer:UserIdentifier>{user}</cer:UserIdentifier>"),
+            F.concat(F.lit("      <cer:EmissionsYear>"), F.col("year").cast("string"), F.lit("</cer:EmissionsYear>")),
+        ).alias("text"),
+    )
+    footer = documents.select(
+        *doc_keys,
+        F.lit(2).alias("part"),
+        F.lit("").alias("sort_key"),
+        F.lit("    </cer:CERS>\n  </hdr:Payload>\n</hdr:Document>").alias("text"),
+    )
+    body = locations.select(*doc_keys, F.lit(1).alias("part"), "sort_key", "text")
+    return header.unionByName(body).unionByName(footer)
+
+
+def document_lines(rows: DataFrame, doc_keys: list[str]) -> DataFrame:
+    """Split document rows into numbered lines (for scanning them back).
+
+    ``line_no`` orders the lines of a document: (part, sort_key, line in
+    row) are packed into one sortable number via a dense rank of the row
+    keys within the document; the rank window is partitioned by document
+    and holds only one row per county, so no task holds more than one
+    document's row keys.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*doc_keys).orderBy("part", "sort_key")
+    ranked = rows.withColumn("__row", F.dense_rank().over(w))
+    lines = ranked.select(*doc_keys, "__row", F.posexplode(F.split("text", "\n")).alias("__pos", "line"))
+    return lines.select(*doc_keys, (F.col("__row") * 1_000_000 + F.col("__pos")).cast("long").alias("line_no"), "line")
+
+
+def write_documents(rows: DataFrame, doc_keys: list[str], path: str, mode: str = "append") -> None:
+    """Write each document as one text file under ``path/<key>=<value>/``.
+
+    Rows are repartitioned by document and sorted within the partition, so
+    each document is written by one task in document order.
+    """
+    (
+        rows.repartition(*doc_keys)
+        .sortWithinPartitions(*doc_keys, "part", "sort_key")
+        .select(*doc_keys, "text")
+        .write.mode(mode)
+        .partitionBy(*doc_keys)
+        .text(path)
+    )
+
+
+# --- Point (facility) documents -----------------------------------------
+
+
+def facility_fragments(staging: DataFrame, sites: DataFrame, doc_keys: list[str]) -> DataFrame:
+    """One ``FacilitySite`` element per document and yard, as text.
+
+    ``staging`` is point staging (with document keys); ``sites`` the
+    facility site rows. Records are nested in reporting periods, periods in
+    unit processes, sorted by pollutant, period and unit.
+    """
+    rec = staging.select(
+        *doc_keys,
+        "eis_facility_id",
+        "state_and_county_fips",
+        F.coalesce(F.col("eis_unit_id").cast("string"), F.lit("")).alias("unit"),
+        F.coalesce(F.col("eis_process_id").cast("string"), F.lit("")).alias("process"),
+        "period",
+        "operating_type",
+        "pollutant",
+        F.concat_ws(
+            "\n",
+            F.lit("            <cer:ReportingPeriodEmissions>"),
+            _el("PollutantCode", xml_escape(F.col("pollutant")), 14),
+            _el("TotalEmissions", decimal_text(F.col("total_emissions")), 14),
+            _el("EmissionsUnitofMeasureCode", F.col("unit"), 14),
+            _el("EmissionCalculationMethodCode", F.col("method"), 14),
+            F.lit("            </cer:ReportingPeriodEmissions>"),
+        ).alias("xml"),
+    )
+    unit_keys = [*doc_keys, "eis_facility_id", "state_and_county_fips", "unit", "process"]
+    periods = rec.groupBy(*unit_keys, "period", "operating_type").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pollutant", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    periods = periods.select(
+        *unit_keys,
+        "period",
+        F.concat_ws(
+            "\n",
+            F.lit("          <cer:ReportingPeriod>"),
+            _el("ReportingPeriodTypeCode", F.col("period"), 12),
+            _el("EmissionOperatingTypeCode", F.col("operating_type"), 12),
+            F.col("body"),
+            F.lit("          </cer:ReportingPeriod>"),
+        ).alias("xml"),
+    )
+    procs = periods.groupBy(*unit_keys).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("period", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    procs = procs.select(
+        *unit_keys,
+        F.concat_ws(
+            "\n",
+            F.lit("        <cer:UnitEmissionsProcess>"),
+            _el("UnitIdentifier", F.col("unit"), 10),
+            _el("ProcessIdentifier", F.col("process"), 10),
+            F.col("body"),
+            F.lit("        </cer:UnitEmissionsProcess>"),
+        ).alias("xml"),
+    )
+    fac = procs.groupBy(*doc_keys, "eis_facility_id", "state_and_county_fips").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("unit", "process", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    )
+    s = sites.select("eis_facility_id", "facility_site_name", "latitude", "longitude").dropDuplicates(["eis_facility_id"])
+    fac = fac.join(checked_broadcast(s), "eis_facility_id", "left")
+    return fac.select(
+        *doc_keys,
+        F.lpad(F.col("eis_facility_id").cast("string"), 20, "0").alias("sort_key"),
+        F.concat_ws(
+            "\n",
+            F.lit("      <cer:FacilitySite>"),
+            _el("FacilitySiteIdentifier", F.col("eis_facility_id").cast("string"), 8),
+            _el("StateAndCountyFIPSCode", F.col("state_and_county_fips"), 8),
+            _el("FacilitySiteName", xml_escape(F.coalesce(F.col("facility_site_name"), F.lit(""))), 8),
+            _el("LatitudeMeasure", decimal_text(F.col("latitude")), 8),
+            _el("LongitudeMeasure", decimal_text(F.col("longitude")), 8),
+            F.col("body"),
+            F.lit("      </cer:FacilitySite>"),
+        ).alias("text"),
+    )

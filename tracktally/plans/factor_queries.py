@@ -104,15 +104,6 @@ def speciate_haps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grams-per-gallon factors for every locomotive SCC, pollutant and year."""
-    return publish(
-        all_factors(Tables(spark, data_dir)),
-        "scc string, scc_description_level_4 string, pollutant string, pol_type string, "
-        "anals_yr int, em_fac double",
-    )
-
-
 def method_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calculation method code of every pollutant of the factor table."""
     from tracktally.operators.submissions import method_codes as codes

@@ -131,8 +131,8 @@ def allocate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_link_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base-year gallons per valid link and carrier."""
+def link_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base-year gallons per valid link and carrier (computed, not written)."""
     return publish(base_link_fuel(Tables(spark, data_dir)), LINK_FUEL_SCHEMA)
 
 

@@ -110,11 +110,6 @@ def emissions_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(Pipeline(spark, data_dir).inventory, INVENTORY_SCHEMA)
 
 
-def build_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory table that the inventory job writes."""
-    return emissions_inventory(spark, data_dir)
-
-
 def fuel_programme_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOX factor per county of the fuel programme."""
     return publish(
@@ -174,14 +169,6 @@ def scenario_tons(p: Pipeline) -> DataFrame:
     return c.unionByName(u)
 
 
-def build_control_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Controlled and uncontrolled tons per inventory row, stacked by scenario."""
-    return publish(
-        scenario_tons(Pipeline(spark, data_dir)),
-        "scenario string, " + INVENTORY_SCHEMA.split(", em_fac double")[0] + ", em_fac double, tons double",
-    )
-
-
 def nox_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Controlled against uncontrolled NOX tons by county and year."""
     p = Pipeline(spark, data_dir)

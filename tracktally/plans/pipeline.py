@@ -3,6 +3,12 @@
 :class:`Pipeline` builds each stage lazily from the delivered tables and
 keeps it, so every query and job that needs a stage shares one logical
 plan for it. Nothing is computed until a result is used.
+
+With ``stage_root`` the large shared stages (link fuel, factors,
+inventory) are written there as tables and read back. That cuts the
+logical plan: a job that derives several outputs from the inventory
+reads it from storage instead of recomputing the allocation, and a lost
+executor re-reads a file instead of re-running the upstream stages.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from tracktally.operators import controls as CT
 from tracktally.operators import factors as FA
 from tracktally.operators import fuel as FU
 from tracktally.operators import inventory as IN
+from tracktally.sources import stage_tables as ST
 from tracktally.sources import text_files as TF
 from tracktally.sources.tables import Tables
 
@@ -22,11 +29,20 @@ from tracktally.sources.tables import Tables
 class Pipeline:
     """Lazily built stages of the inventory for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.stage_root = stage_root
         self.t = Tables(spark, data_dir)
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` itself, or with a stage root, a new written version of it read back."""
+        if not self.stage_root:
+            return df
+        path = f"{self.stage_root}/{name}"
+        version = ST.replace_table(df, path)
+        return ST.read_table_version(self.spark, path, version)
+
     # Fuel allocation.
     @cached_property
     def links(self) -> DataFrame:
@@ -34,12 +50,17 @@ class Pipeline:
 
     @cached_property
     def link_fuel(self) -> DataFrame:
-        return FU.link_fuel(self.links, self.t.carrier_groups, self.t.fuel_usage, self.t.county_shares)
+        return self.stage(
+            "link_fuel",
+            FU.link_fuel(self.links, self.t.carrier_groups, self.t.fuel_usage, self.t.county_shares),
+        )
 
     # Factors.
     @cached_property
     def factors(self) -> DataFrame:
-        return FA.emission_factors(self.t.speciation, self.t.emission_rates, self.t.source_files)
+        return self.stage(
+            "factors", FA.emission_factors(self.t.speciation, self.t.emission_rates, self.t.source_files)
+        )
 
     # Activity.
     @cached_property
@@ -76,7 +97,7 @@ class Pipeline:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return IN.emissions_inventory(self.detail)
+        return self.stage("inventory", IN.emissions_inventory(self.detail))
 
     # Control scenarios.
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -22,13 +23,13 @@ def local_session(app: str = "tracktally", cores: int = 8, partitions: int = 8)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tracktally-ckpt-"))
+    work_root(spark)
     return spark
 
 
@@ -36,3 +37,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     return conf or spark.sparkContext.getCheckpointDir()
+
+
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for written stage tables and job outputs.
+
+    This is the checkpoint folder the cluster configures
+    (``spark.checkpoint.dir``). Only when none is configured, as in local
+    runs and tests, a fresh local folder is created and set as the
+    checkpoint folder.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found.rstrip("/")
+    local = tempfile.mkdtemp(prefix="tracktally-work-")
+    spark.sparkContext.setCheckpointDir(local)
+    spark.conf.set("spark.checkpoint.dir", local)
+    return local
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of one job over one delivery, under :func:`work_root`.
+
+    The delivery folder's base name keeps outputs of different deliveries
+    apart.
+    """
+    name = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return f"{work_root(spark)}/tracktally/{job}/{name}"

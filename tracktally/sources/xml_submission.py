@@ -37,13 +37,16 @@ def decode_entities(col: F.Column) -> F.Column:
     return out
 
 
-def tokens(lines: DataFrame, order: str = "line_no") -> DataFrame:
-    """(ord, block, closing, name, text) for every tag of every line."""
+def tokens(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
+    """(keys..., ord, block, closing, name, text) for every tag of every line."""
+    keys = keys or []
     t = lines.select(
+        *keys,
         F.col(order).cast("long").alias("__line"),
         F.posexplode(F.regexp_extract_all(F.col("line"), F.lit(_TOKEN), 0)).alias("pos", "tok"),
     )
     return t.select(
+        *keys,
         (F.col("__line") * 1000 + F.col("pos")).alias("ord"),
         (F.col("__line") / BLOCK_LINES).cast("long").alias("block"),
         F.col("tok").startswith("</").alias("closing"),
@@ -52,20 +55,25 @@ def tokens(lines: DataFrame, order: str = "line_no") -> DataFrame:
     )
 
 
-def carry_forward(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each column by its last non-null value at or before ``ord``."""
-    within = Window.partitionBy("block").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
+def carry_forward(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Replace each column by its last non-null value at or before ``ord``.
+
+    ``keys`` identify documents; values never carry from one document to
+    another.
+    """
+    keys = keys or []
+    within = Window.partitionBy(*keys, "block").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
     out = df
     for c in columns:
         out = out.withColumn(c, F.last(c, ignorenulls=True).over(within))
-    summary = out.groupBy("block").agg(
+    summary = out.groupBy(*keys, "block").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ord"))).alias(f"__last_{c}") for c in columns]
     )
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        "block", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__in_{c}") for c in columns]
+        *keys, "block", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__in_{c}") for c in columns]
     )
-    out = out.join(carried, "block", "left")
+    out = out.join(carried, [*keys, "block"], "left")
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__in_{c}"))).drop(f"__in_{c}")
     return out
@@ -77,16 +85,20 @@ def flatten_records(
     context_tags: dict[str, str],
     field_tags: dict[str, str],
     order: str = "line_no",
+    keys: list[str] | None = None,
 ) -> DataFrame:
     """One row per ``record_tag`` element with its context and field values.
 
     ``context_tags`` maps output names to tags that qualify later records
     (the latest one before the record wins); ``field_tags`` maps output
-    names to child tags of the record.
+    names to child tags of the record. ``keys`` identify documents when
+    ``lines`` holds several.
     """
-    tok = tokens(lines, order).filter(~F.col("closing"))
+    keys = keys or []
+    tok = tokens(lines, order, keys).filter(~F.col("closing"))
     ctx_cols = list(context_tags)
     tok = tok.select(
+        *keys,
         "ord",
         "block",
         "name",
@@ -95,15 +107,15 @@ def flatten_records(
         *[F.when(F.col("name") == tag, F.col("text")).alias(c) for c, tag in context_tags.items()],
     )
     tok = tok.filter(F.col("name").isin(record_tag, *context_tags.values(), *field_tags.values()))
-    carried = carry_forward(tok, ["__record", *ctx_cols])
+    carried = carry_forward(tok, ["__record", *ctx_cols], keys)
     fields = carried.filter(F.col("__record").isNotNull() & F.col("name").isin(record_tag, *field_tags.values()))
-    return fields.groupBy("__record").agg(
+    return fields.groupBy(*keys, "__record").agg(
         *[F.min(c).alias(c) for c in ctx_cols],
         *[F.max(F.when(F.col("name") == tag, F.col("text"))).alias(c) for c, tag in field_tags.items()],
     ).drop("__record")
 
 
-def scan_nonpoint_submission(lines: DataFrame, order: str = "line_no") -> DataFrame:
+def scan_nonpoint_submission(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
     """(year, stcntyfips, scc, period, pollutant, tons, unit, method) records."""
     rec = flatten_records(
         lines,
@@ -121,8 +133,10 @@ def scan_nonpoint_submission(lines: DataFrame, order: str = "line_no") -> DataFr
             "method": "EmissionCalculationMethodCode",
         },
         order,
+        keys,
     )
     return rec.select(
+        *(keys or []),
         F.expr("try_cast(year AS INT)").alias("year"),
         F.expr("try_cast(stcntyfips AS INT)").alias("stcntyfips"),
         "scc",
@@ -134,7 +148,7 @@ def scan_nonpoint_submission(lines: DataFrame, order: str = "line_no") -> DataFr
     )
 
 
-def scan_point_submission(lines: DataFrame, order: str = "line_no") -> DataFrame:
+def scan_point_submission(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
     """(stcntyfips, eis_facility_id, period, pollutant, tons, unit, method) records."""
     rec = flatten_records(
         lines,
@@ -151,8 +165,10 @@ def scan_point_submission(lines: DataFrame, order: str = "line_no") -> DataFrame
             "method": "EmissionCalculationMethodCode",
         },
         order,
+        keys,
     )
     return rec.select(
+        *(keys or []),
         F.expr("try_cast(stcntyfips AS INT)").alias("stcntyfips"),
         F.expr("try_cast(eis_facility_id AS BIGINT)").alias("eis_facility_id"),
         "period",
@@ -168,9 +184,11 @@ def read_xml_lines(spark, path: str) -> DataFrame:
 
     Each file is read whole by one task (``wholetext``), which keeps line
     order without a global sort; a submission document is bounded by
-    counties x SCCs x pollutants.
+    counties x SCCs x pollutants. Partition folders (``key=value``) of
+    ``path`` come back as columns.
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("path", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
+    others = [c for c in files.columns if c not in ("value", "path")]
     return files.select(
-        "path", F.posexplode(F.split("value", "\n")).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        *others, "path", F.posexplode(F.split("value", "\n")).alias("pos", "line")
+    ).select(*others, "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
