@@ -218,9 +218,6 @@ RELATIVE_TOLERANCE = 1e-6
 NETWORK_MIX_TOLERANCE = 0.2
 SUBMISSION_FUEL_TOLERANCE = 0.10
 
-# Largest derived table that is broadcast to the executors.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Names of the delivered text files in the source-file table.
 PROGRAMME_COUNTIES_FILE = "programme_counties.csv"
 GRANT_REGIONS_FILE = "grant_regions.json"

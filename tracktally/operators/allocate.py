@@ -4,18 +4,26 @@
   ``sum(x).over(Window.partitionBy(keys))``. A partitioned window sends a
   whole group to one task, and the hot county and the two large carriers
   hold a large part of all links; a grouped aggregate combines map-side
-  instead, and its result has one row per group, small enough to
-  broadcast once its size has been checked.
+  instead, and its result has one row per group.
 * Expansion over a year range.
-* A checked broadcast: derived tables are broadcast only after counting
-  them against a limit; above it the join stays a shuffle join.
+
+Broadcasts. A table is broadcast explicitly only when its size is bounded
+by fixed domains rather than by the data: its key is made of counties of
+one state, carriers, fuel categories, analysis years, source categories,
+pollutants or grant regions, so it has at most the product of those
+domain sizes in rows (for example 254 counties x 40 years x 54
+pollutants, about 550,000 small rows) whatever the size of the network.
+Tables that grow with the data (links, yards, register rows) are joined
+without a hint; adaptive execution measures the materialised side at run
+time and turns the join into a broadcast only when it is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the shuffle
+join otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +31,9 @@ from tracktally import config as C
 from tracktally.functions.expressions import safe_divide, year_sequence
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = C.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The table is persisted so the count and the later join read it once.
-    Above the limit the persisted copy is released and the unmarked frame
-    is returned, so the join falls back to a shuffle join.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast; its key must lie in fixed domains (see above)."""
+    return F.broadcast(df)
 
 
 def null_safe_join(
@@ -67,13 +65,13 @@ def with_group_total(
     keys: Sequence[str],
     value: str,
     name: str,
-    max_rows: int = C.BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add ``name`` = the total of ``value`` over each group of ``keys``.
 
-    Null keys form their own group, as in a window partition.
+    Null keys form their own group, as in a window partition. ``keys``
+    must come from fixed domains, so the totals are broadcast.
     """
-    totals = checked_broadcast(group_totals(df, keys, value, name), max_rows)
+    totals = bounded_broadcast(group_totals(df, keys, value, name))
     return null_safe_join(df, totals, keys, "left")
 
 
@@ -83,13 +81,12 @@ def with_share(
     value: str,
     total_name: str,
     share_name: str,
-    max_rows: int = C.BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add the group total of ``value`` and the row's share of it.
 
     The share is null where the total is 0 or null.
     """
-    out = with_group_total(df, keys, value, total_name, max_rows)
+    out = with_group_total(df, keys, value, total_name)
     return out.withColumn(share_name, safe_divide(F.col(value), F.col(total_name)))
 
 

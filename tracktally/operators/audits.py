@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.functions.expressions import name_key, safe_divide
-from tracktally.operators.allocate import checked_broadcast
+from tracktally.operators.allocate import bounded_broadcast
 
 
 class AuditError(AssertionError):
@@ -302,7 +302,7 @@ def implied_rates(inventory: DataFrame, base_year: int = C.BASE_YEAR) -> DataFra
     )
     state = cell.groupBy("year", "scc", "pollutant").agg(F.sum("grams").alias("state_grams"))
     out = cell.join(base, ["stcntyfips", "scc", "pollutant"], "left").join(
-        checked_broadcast(state), ["year", "scc", "pollutant"], "left"
+        bounded_broadcast(state), ["year", "scc", "pollutant"], "left"
     )
     out = out.select(
         *keys,

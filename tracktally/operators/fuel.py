@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.functions.expressions import literal_map, safe_divide
-from tracktally.operators.allocate import checked_broadcast, with_share
+from tracktally.operators.allocate import bounded_broadcast, with_share
 
 LINK_COLUMNS = [
     "fraarcid",
@@ -191,7 +191,7 @@ def allocate_class1(mix_rows: DataFrame, control_totals: DataFrame) -> DataFrame
     """
     lh = mix_rows.filter((F.col("friylab") == C.LINE_HAUL) & F.col("stcntyfips").isNotNull())
     totals = control_totals.select("stcntyfips", "county_pct", "county_gallons")
-    out = lh.join(checked_broadcast(totals), "stcntyfips", "left")
+    out = lh.join(bounded_broadcast(totals), "stcntyfips", "left")
     return out.withColumn("link_fuel_consmp", F.col("county_gallons") * F.col("milemx"))
 
 
@@ -207,7 +207,7 @@ def allocate_by_carrier(carrier_rows: DataFrame, fuel: DataFrame) -> DataFrame:
         ~((F.col("rr_group") == C.CLASS_I) & (F.col("friylab") == C.LINE_HAUL))
     )
     amounts = fuel.filter(F.col("st_fuel_consmp").isNotNull()).select("carrier", "friylab", "st_fuel_consmp")
-    rows = rows.join(checked_broadcast(amounts), ["carrier", "friylab"], "inner")
+    rows = rows.join(bounded_broadcast(amounts), ["carrier", "friylab"], "inner")
     rows = with_share(rows, ["carrier", "friylab"], "miles", "totnetmiles", "milemx")
     return rows.withColumn(
         "link_fuel_consmp",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.functions.expressions import literal_map, sum_or_zero
-from tracktally.operators.allocate import checked_broadcast, expand_years
+from tracktally.operators.allocate import bounded_broadcast, expand_years
 from tracktally.operators.factors import SCC_ATTRIBUTES
 
 GROUP_KEYS = ["stcntyfips", "carrier", "friylab", "rr_netgrp", "rr_group"]
@@ -116,7 +116,7 @@ def redistribute_yard_fuel(scc_rows: DataFrame, weights: DataFrame) -> DataFrame
     pool = yard.groupBy("year").agg(F.sum("gallons").alias("pool"))
     present = yard.select("year", "stcntyfips").distinct()
     w = weights.filter(F.col("weight").isNotNull())
-    eligible = checked_broadcast(present).join(w, "stcntyfips", "inner")
+    eligible = bounded_broadcast(present).join(w, "stcntyfips", "inner")
     wsum = eligible.groupBy("year").agg(F.sum("weight").alias("wsum"))
     out = eligible.join(F.broadcast(pool), "year").join(F.broadcast(wsum), "year")
     return out.withColumn("gallons", F.col("pool") * F.col("weight") / F.col("wsum")).select(
@@ -186,7 +186,7 @@ def emissions_detail(activity_rows: DataFrame, factors: DataFrame) -> DataFrame:
     broadcast after a size check.
     """
     f = factors.withColumnRenamed("anals_yr", "year").drop("scc_description_level_4")
-    out = activity_rows.join(checked_broadcast(f), ["scc", "year"], "inner")
+    out = activity_rows.join(bounded_broadcast(f), ["scc", "year"], "inner")
     return out.withColumn("em_quant", F.col("em_fac") * F.col("gallons"))
 
 
@@ -209,6 +209,31 @@ INVENTORY_KEYS = [
 ]
 
 
+CELL_KEYS = ["year", "stcntyfips", "county_name", "scc", "scc_description_level_4", "eis_facility_id", "yardname_v1"]
+
+
+def emissions_inventory_from_activity(activity_rows: DataFrame, factors: DataFrame) -> DataFrame:
+    """The inventory, summing activity over carriers before applying factors.
+
+    A factor depends only on (SCC, year, pollutant), so the carriers of an
+    inventory cell share it: the cell's grams are factor x the cell's
+    summed gallons, its mean factor is the factor, and its gallons and
+    miles are the cell's sums, repeated on each pollutant row. Summing
+    first shrinks the table before it is multiplied by the pollutants.
+    Equal to :func:`emissions_inventory` of :func:`emissions_detail`.
+    """
+    cells = activity_rows.groupBy(*CELL_KEYS).agg(
+        sum_or_zero("gallons").alias("gallons"),
+        sum_or_zero("miles").alias("miles"),
+        F.min("site_latitude").alias("site_latitude"),
+        F.min("site_longitude").alias("site_longitude"),
+    )
+    f = factors.withColumnRenamed("anals_yr", "year").drop("scc_description_level_4")
+    out = cells.join(bounded_broadcast(f), ["scc", "year"], "inner")
+    out = out.withColumn("em_quant", F.coalesce(F.col("em_fac") * F.col("gallons"), F.lit(0.0)))
+    return out.select(*INVENTORY_KEYS, "em_fac", "em_quant", "gallons", "miles", "site_latitude", "site_longitude")
+
+
 def emissions_inventory(detail: DataFrame) -> DataFrame:
     """Sum the detail over carriers on the 15 inventory keys.
 

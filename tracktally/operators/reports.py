@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.functions.expressions import fips5
-from tracktally.operators.allocate import checked_broadcast
+from tracktally.operators.allocate import bounded_broadcast
 
 # Keys of a county-level row: the inventory keys without the yard.
 ROLLUP_KEYS = [
@@ -126,7 +126,7 @@ def dense_trend_report(
     ozone-day tons are the *rounded* annual / 365, rounded to 4 places.
     """
     pairs = scc_pollutants.select("scc", "pollutant").distinct()
-    grid = county_dim.select("stcntyfips", "county_name").crossJoin(checked_broadcast(pairs))
+    grid = county_dim.select("stcntyfips", "county_name").crossJoin(bounded_broadcast(pairs))
     cells = rollup.groupBy("stcntyfips", "scc", "pollutant").agg(F.sum("tons").alias("tons"))
     out = grid.join(cells, ["stcntyfips", "scc", "pollutant"], "left")
     annual = rint_places(F.coalesce(F.col("tons"), F.lit(0.0)), annual_places)

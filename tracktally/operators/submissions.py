@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.functions.expressions import fips5
-from tracktally.operators.allocate import checked_broadcast
+from tracktally.operators.allocate import bounded_broadcast
 
 
 def method_code(pollutant: F.Column) -> F.Column:
@@ -134,7 +134,7 @@ def point_staging(
     """
     rows = scenario_rows.filter((F.col("year") == year) & (F.col("scc") == C.SCC_YARD))
     ids = identifiers.select("eis_facility_id", "eis_unit_id", "eis_process_id")
-    rows = rows.join(checked_broadcast(ids), "eis_facility_id", "left")
+    rows = rows.join(ids, "eis_facility_id", "left")
     out = rows.select(
         "year", "stcntyfips", "eis_facility_id", "eis_unit_id", "eis_process_id", "pollutant", "tons",
         F.inline(_periods(o3d_pollutants)),
@@ -210,7 +210,7 @@ def submission_grid(
     """
     scc_df = rollup.sparkSession.createDataFrame([(s,) for s in sccs], "scc string")
     dims = scc_df.crossJoin(pollutant_periods.select("period", "pollutant"))
-    grid = county_dim.select("stcntyfips").crossJoin(checked_broadcast(dims))
+    grid = county_dim.select("stcntyfips").crossJoin(bounded_broadcast(dims))
     cells = rollup.groupBy("stcntyfips", "scc", "pollutant").agg(F.sum("tons").alias("tons"))
     out = grid.join(cells, ["stcntyfips", "scc", "pollutant"], "left")
     annual = F.coalesce(F.col("tons"), F.lit(0.0))
@@ -473,7 +473,7 @@ def facility_fragments(staging: DataFrame, sites: DataFrame, doc_keys: list[str]
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("unit", "process", "xml"))), lambda s: s["xml"]), "\n").alias("body")
     )
     s = sites.select("eis_facility_id", "facility_site_name", "latitude", "longitude").dropDuplicates(["eis_facility_id"])
-    fac = fac.join(checked_broadcast(s), "eis_facility_id", "left")
+    fac = fac.join(s, "eis_facility_id", "left")
     return fac.select(
         *doc_keys,
         F.lpad(F.col("eis_facility_id").cast("string"), 20, "0").alias("sort_key"),

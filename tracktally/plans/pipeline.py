@@ -21,6 +21,7 @@ from tracktally.operators import controls as CT
 from tracktally.operators import factors as FA
 from tracktally.operators import fuel as FU
 from tracktally.operators import inventory as IN
+from tracktally.session import work_root
 from tracktally.sources import stage_tables as ST
 from tracktally.sources import text_files as TF
 from tracktally.sources.tables import Tables
@@ -36,9 +37,16 @@ class Pipeline:
         self.t = Tables(spark, data_dir)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` itself, or with a stage root, a new written version of it read back."""
+        """A shared stage computed once.
+
+        With a stage root, a new written version of ``df`` read back;
+        otherwise ``df`` checkpointed into the session's checkpoint folder.
+        Either way later stages and every branch that uses the stage read
+        the stored rows instead of recomputing the plan above it.
+        """
         if not self.stage_root:
-            return df
+            work_root(self.spark)
+            return df.checkpoint(eager=True)
         path = f"{self.stage_root}/{name}"
         version = ST.replace_table(df, path)
         return ST.read_table_version(self.spark, path, version)
@@ -77,7 +85,7 @@ class Pipeline:
 
     @cached_property
     def scc_rows(self) -> DataFrame:
-        return IN.assign_scc(self.county_fuel, TF.scc_crosswalk(self.t.source_files))
+        return self.stage("scc_rows", IN.assign_scc(self.county_fuel, TF.scc_crosswalk(self.t.source_files)))
 
     @cached_property
     def yard_weights(self) -> DataFrame:
@@ -97,7 +105,7 @@ class Pipeline:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return self.stage("inventory", IN.emissions_inventory(self.detail))
+        return self.stage("inventory", IN.emissions_inventory_from_activity(self.activity, self.factors))
 
     # Control scenarios.
     @cached_property
