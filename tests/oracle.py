@@ -35,12 +35,32 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
+PUBLISHED_DIGITS = 9
+
+
+def one_unit_apart(a: float, b: float, digits: int = PUBLISHED_DIGITS) -> bool:
+    """True when ``a`` and ``b`` differ by at most one unit in their last published digit.
+
+    Published doubles are rounded to ``digits`` significant digits; two
+    engines that add the same numbers in a different order can land on
+    either side of a rounding boundary, one unit apart.
+    """
+    if a == b:
+        return True
+    m = max(abs(a), abs(b))
+    if m == 0 or math.isinf(m) or math.isnan(m):
+        return False
+    unit = 10.0 ** (math.floor(math.log10(m)) - (digits - 1))
+    return abs(a - b) <= unit * (1 + 1e-9)
+
+
 def close(a, b, rel=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+            fa, fb = float(a), float(b)
+            return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-12) or one_unit_apart(fa, fb)
         except (TypeError, ValueError):
             return False
     if isinstance(a, tuple) and isinstance(b, tuple):
