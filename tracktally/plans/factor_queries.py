@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tracktally.operators import factors as FA
 from tracktally.plans.publish import publish
+from tracktally.session import job_folder
+from tracktally.sources import stage_tables as ST
 from tracktally.sources import text_files as TF
 from tracktally.sources.tables import Tables
 
@@ -112,15 +114,12 @@ def method_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(codes(pols), "pollutant string, method string, error boolean")
 
 
-def projection_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth factors per year and series from the projection file."""
-    t = Tables(spark, data_dir)
-    return publish(TF.scan_projection(t.source_files)[0], "year int, series string, factor double")
-
-
 def scan_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projection CSV read under its declared schema."""
-    return projection_series(spark, data_dir)
+    """The projection CSV read under its declared schema; rejected lines are written as findings."""
+    t = Tables(spark, data_dir)
+    factors, rejected = TF.scan_projection(t.source_files)
+    ST.write_findings(rejected, f"{job_folder(spark, 'findings', data_dir)}/rejected_projection_lines")
+    return publish(factors, "year int, series string, factor double")
 
 
 def programme_county_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tracktally import config as C
 from tracktally.operators import fuel as FU
 from tracktally.plans.publish import publish
+from tracktally.session import job_folder
+from tracktally.sources import stage_tables as ST
 from tracktally.sources.tables import Tables
 
 LINK_FUEL_SCHEMA = (
@@ -41,8 +43,16 @@ def base_link_fuel(t: Tables, links: DataFrame | None = None) -> DataFrame:
 
 
 def ingest_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid links under the declared schema with snake-case headers."""
-    return publish(valid_links(Tables(spark, data_dir)), INGEST_SCHEMA)
+    """Read links under the declared schema, write the valid and quarantined ones, return the valid.
+
+    Both tables are written as new versions under the job's folder; the
+    quarantined rows keep every column and add ``reason``.
+    """
+    valid, quarantined = FU.split_valid_links(Tables(spark, data_dir).rail_links)
+    out = job_folder(spark, "links", data_dir)
+    v = ST.replace_table(valid, f"{out}/valid_links")
+    ST.write_findings(quarantined, f"{out}/quarantined_links")
+    return publish(ST.read_table_version(spark, f"{out}/valid_links", v), INGEST_SCHEMA)
 
 
 def classify_links(spark: SparkSession, data_dir: str) -> DataFrame:

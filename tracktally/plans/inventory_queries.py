@@ -10,6 +10,8 @@ from tracktally.operators import controls as CT
 from tracktally.operators import inventory as IN
 from tracktally.plans.pipeline import Pipeline
 from tracktally.plans.publish import publish
+from tracktally.session import job_folder
+from tracktally.sources import stage_tables as ST
 
 INVENTORY_SCHEMA = (
     "year int, stcntyfips int, county_name string, dat_cat_code string, sector_description string, "
@@ -111,9 +113,15 @@ def emissions_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_programme_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NOX factor per county of the fuel programme."""
+    """NOX factor per county of the fuel programme.
+
+    Listed names that match no county are written as findings.
+    """
+    p = Pipeline(spark, data_dir)
+    unmatched = CT.unmatched_programme_names(p.counties, p.programme_names)
+    ST.write_findings(unmatched, f"{job_folder(spark, 'findings', data_dir)}/unmatched_programme_names")
     return publish(
-        Pipeline(spark, data_dir).programme,
+        p.programme,
         "stcntyfips int, county_name string, pollutant string, listed boolean, txled_fac double",
     )
 

@@ -48,9 +48,10 @@ def nonpoint_staging(
 
 
 def yard_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-state yards with register unit and process ids."""
+    """In-state yards with register unit and process ids; repeated register ids are written as findings."""
     p = Pipeline(spark, data_dir)
-    ids, _ = SB.yard_identifiers(p.yard_weights, p.t.facility_register)
+    ids, repeated = SB.yard_identifiers(p.yard_weights, p.t.facility_register)
+    ST.write_findings(repeated, f"{job_folder(spark, 'findings', data_dir)}/repeated_register_ids")
     return publish(
         ids,
         "eis_facility_id bigint, stcntyfips int, yard_name string, eis_unit_id bigint, "

@@ -82,3 +82,13 @@ def write_report(df: DataFrame, path: str, sheet_cols: list[str], order: list[st
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(
         *sheet_cols
     ).csv(path)
+
+
+def write_findings(df: DataFrame, path: str) -> int:
+    """Write audit findings as a new version of the table at ``path``.
+
+    Findings are small (one row per key found on one side only, per
+    repeated id, per rejected line); writing them keeps the report with
+    the run instead of printing it on the driver.
+    """
+    return replace_table(df, path)
