@@ -244,10 +244,36 @@ def link_fuel(
     the per-carrier branch. ``extra_columns`` are link columns to carry
     along (for example ``yardname_v1`` or ``geometry``).
     """
+    return link_fuel_from_rows(
+        allocation_rows(links, carrier_groups, extra_columns), carrier_groups, fuel_usage, county_shares, extra_columns
+    )
+
+
+def allocation_rows(links: DataFrame, carrier_groups: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+    """The narrow link x carrier rows that both allocation branches start from.
+
+    Carrier rules applied, carriers without a group dropped, only the
+    columns the allocation needs (plus ``extra_columns``).
+    """
     extra = extra_columns or []
     rows = apply_carrier_rules(links, carrier_groups).filter(F.col("rr_group").isNotNull())
-    keep = ["fraarcid", "stcntyfips", "carrier", "rr_group", "rr_netgrp", "friylab", "miles", *extra]
-    rows = rows.select(*keep)
+    return rows.select("fraarcid", "stcntyfips", "carrier", "rr_group", "rr_netgrp", "friylab", "miles", *extra)
+
+
+def link_fuel_from_rows(
+    rows: DataFrame,
+    carrier_groups: DataFrame,
+    fuel_usage: DataFrame,
+    county_shares: DataFrame,
+    extra_columns: list[str] | None = None,
+) -> DataFrame:
+    """Both allocation branches over prepared :func:`allocation_rows`.
+
+    Each branch reads the rows twice (group totals, then the rows joined
+    to the broadcast totals), so a caller that stores the rows once reads
+    the wide link table only once.
+    """
+    extra = extra_columns or []
     totals = county_control_totals(fuel_usage, carrier_groups, county_shares)
     class1 = allocate_class1(mile_mix(rows), totals).select(*LINK_FUEL_COLUMNS, *extra)
     others = allocate_by_carrier(rows, unpivot_fuel(fuel_usage)).withColumn(

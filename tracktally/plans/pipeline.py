@@ -56,11 +56,17 @@ class Pipeline:
     def links(self) -> DataFrame:
         return FU.split_valid_links(self.t.rail_links)[0]
 
+    @cached_property
+    def allocation_rows(self) -> DataFrame:
+        return self.stage("allocation_rows", FU.allocation_rows(self.links, self.t.carrier_groups))
+
     @cached_property
     def link_fuel(self) -> DataFrame:
         return self.stage(
             "link_fuel",
-            FU.link_fuel(self.links, self.t.carrier_groups, self.t.fuel_usage, self.t.county_shares),
+            FU.link_fuel_from_rows(
+                self.allocation_rows, self.t.carrier_groups, self.t.fuel_usage, self.t.county_shares
+            ),
         )
 
     # Factors.

@@ -21,10 +21,6 @@ def rollup_of(p: Pipeline, scenario: str, year: int | None) -> DataFrame:
     return RP.county_scc_rollup(p.scenario(scenario), year).withColumn("scenario", F.lit(scenario))
 
 
-def both_rollups(p: Pipeline, year: int | None) -> DataFrame:
-    return rollup_of(p, "controlled", year).unionByName(rollup_of(p, "uncontrolled", year))
-
-
 def county_scc_rollup(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "controlled"
 ) -> DataFrame:
@@ -179,8 +175,10 @@ def yard_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the link and yard map tables with new versions; returns both read back.
 
-    The returned frame has one row per (layer, pollutant, year) with the
-    rows and tons of the published version.
+    The link table is also written as CSV under its display labels, one
+    folder per pollutant, for map tools. The returned frame has one row per
+    (layer, pollutant, year) with the rows and tons of the published
+    version.
     """
     root = job_folder(spark, "map_layers", data_dir)
     p = Pipeline(spark, data_dir, stage_root=f"{root}/stages")
@@ -188,6 +186,9 @@ def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     yards_v = ST.replace_table(LY.yard_layer(p.controlled), f"{root}/yard_layer")
     links = ST.read_table_version(spark, f"{root}/link_layer", links_v)
     yards = ST.read_table_version(spark, f"{root}/yard_layer", yards_v)
+    ST.write_report(
+        links, f"{root}/link_layer_labelled/version={links_v}", ["pollutant"], ["year", "fraarcid"], LY.LINK_LAYER_LABELS
+    )
     summary = (
         links.groupBy(F.lit("link").alias("layer"), "pollutant", "year")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("tons"))
