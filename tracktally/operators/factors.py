@@ -232,7 +232,7 @@ def emission_factors(speciation: DataFrame, rates: DataFrame, source_files: Data
         template.filter(F.col("pollutant") == "CO")
         .withColumn("pollutant", F.lit("CO2"))
         .withColumn("pol_type", F.lit("GHG"))
-        .crossJoin(F.broadcast(co2_desc.limit(1)))
+        .join(F.broadcast(co2_desc.limit(1)), F.lit(True), "left")
         .withColumn("pol_desc", F.col("__co2_desc"))
         .drop("__co2_desc")
     )

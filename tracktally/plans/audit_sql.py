@@ -117,3 +117,80 @@ WHERE NOT EXISTS (SELECT 1 FROM c1_counties c WHERE c.stcntyfips = county_shares
 UNION ALL
 SELECT 'link_no_county', CAST(fraarcid AS VARCHAR) FROM classified WHERE stcntyfips IS NULL"""
 )
+
+AUDIT_SHARES_SQL = (
+    "WITH"
+    + LINK_FUEL_CTE
+    + f""",
+keyed AS (
+  SELECT CASE WHEN rr_group = 'Class I' AND friylab = 'Fcat' THEN 'county' ELSE 'carrier' END AS group_kind,
+         CASE WHEN rr_group = 'Class I' AND friylab = 'Fcat' THEN CAST(stcntyfips AS VARCHAR) ELSE carrier END
+           AS group_value,
+         friylab, milemx, link_fuel_consmp
+  FROM link_fuel
+),
+sums AS (
+  SELECT group_kind, group_value, friylab, sum(milemx) AS mix_sum, sum(link_fuel_consmp) AS gallons
+  FROM keyed GROUP BY 1, 2, 3
+),
+targets AS (
+  SELECT 'county' AS group_kind, CAST(stcntyfips AS VARCHAR) AS group_value, 'Fcat' AS friylab,
+         county_gallons AS target FROM control
+  UNION ALL
+  SELECT 'carrier', carrier, friylab, st_fuel_consmp FROM fuel
+)
+SELECT s.group_kind, s.group_value, s.friylab, {r('s.mix_sum')} AS mix_sum, {r('s.gallons')} AS gallons,
+       {r('t.target')} AS target,
+       coalesce(abs(s.mix_sum - 1.0) <= 1e-9, false) AND coalesce(abs(s.gallons - t.target) <= 1e-6 * abs(t.target), false)
+         AS ok
+FROM sums s LEFT JOIN targets t
+  ON t.group_kind = s.group_kind AND t.group_value = s.group_value AND t.friylab = s.friylab"""
+)
+
+RECONCILE_YARDS_SQL = """
+WITH fix AS (
+  SELECT fraarcid, net, min(yardname_filled_arcmap) AS name FROM yard_name_fixes GROUP BY 1, 2
+),
+named AS (
+  SELECT l.FRAARCID AS fraarcid, l.STCNTYFIPS AS stcntyfips,
+         lower(regexp_replace(coalesce(f.name, l.YARDNAME), '^\\s+|\\s+$', '', 'g')) AS name_key
+  FROM rail_links l LEFT JOIN fix f ON f.fraarcid = l.FRAARCID AND f.net = l.NET
+  WHERE l.STATEAB = 'TX' AND l.NET = 'Y'
+),
+network AS (
+  SELECT name_key, stcntyfips, fraarcid FROM (
+    SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY fraarcid) AS rn
+    FROM named WHERE name_key IS NOT NULL AND name_key <> ''
+  ) WHERE rn = 1
+),
+external AS (
+  SELECT eis_facility_id, fips AS stcntyfips, lower(regexp_replace(yard_name, '^\\s+|\\s+$', '', 'g')) AS name_key
+  FROM ertac_yards WHERE state_id = 48 AND final_2016_fuel_use IS DISTINCT FROM 0
+)
+SELECT coalesce(n.stcntyfips, e.stcntyfips) AS stcntyfips, coalesce(n.name_key, e.name_key) AS name_key,
+       n.name_key IS NOT NULL AS found_network, e.name_key IS NOT NULL AS found_external,
+       n.fraarcid, e.eis_facility_id
+FROM network n FULL JOIN external e ON e.stcntyfips = n.stcntyfips AND e.name_key = n.name_key"""
+
+
+def _snake(x: str) -> str:
+    s = f"regexp_replace({x}, '([A-Z]+)([A-Z][a-z])', '\\1_\\2', 'g')"
+    s = f"regexp_replace({s}, '([a-z0-9])([A-Z])', '\\1_\\2', 'g')"
+    s = f"lower(replace({s}, '-', '_'))"
+    return f"regexp_replace({s}, '[^a-z0-9_]+', '_', 'g')"
+
+
+SNAKE_CASE_HEADERS_SQL = f"""
+WITH csv_headers AS (
+  SELECT DISTINCT path AS source, unnest(string_split(line, ',')) AS original
+  FROM source_files WHERE line_no = 1 AND path LIKE '%.csv'
+),
+table_headers AS (
+  SELECT 'fuel_usage' AS source, column_name AS original FROM (DESCRIBE fuel_usage)
+  UNION ALL
+  SELECT 'county_shares', column_name FROM (DESCRIBE county_shares)
+  UNION ALL
+  SELECT 'counties', column_name FROM (DESCRIBE counties)
+),
+headers AS (SELECT * FROM csv_headers UNION SELECT * FROM table_headers)
+SELECT source, original, {_snake('original')} AS normalised FROM headers"""

@@ -8,6 +8,7 @@ matrix (the SCC description, never used) is blanked before splitting.
 
 from __future__ import annotations
 
+from tracktally import config as C
 from tracktally.plans.publish import sig_sql as r
 
 # White space removed at both ends (spaces, tabs, line breaks).
@@ -332,3 +333,83 @@ projection AS (
 SCAN_PROJECTION_SQL = "WITH" + PROJECTION_CTE + f"\nSELECT year, series, {r('factor')} AS factor FROM series"
 
 PROJECTION_FACTORS_SQL = "WITH" + PROJECTION_CTE + f"\nSELECT rr_group, year, {r('proj_fac')} AS proj_fac FROM projection"
+
+FACTORS_CTE = (
+    RATE_CELLS_CTE
+    + ","
+    + EXPECTED_CTE
+    + """,
+template AS (
+  SELECT a.scc, a.scc_description_level_4, e.pollutant, e.pol_desc, y.year AS anals_yr
+  FROM attrs a JOIN expected e ON e.scc = a.scc CROSS JOIN years y WHERE e.pol_type = 'CAP'
+),
+closed AS (
+  SELECT t.scc, t.scc_description_level_4, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr FROM template t
+  WHERE t.pollutant IN ('CO', 'NH3', 'SO2')
+  UNION ALL
+  SELECT t.scc, t.scc_description_level_4, 'CO2', 'GHG', (SELECT min(poldesc) FROM labels WHERE pollutant = 'CO2'),
+         t.anals_yr
+  FROM template t WHERE t.pollutant = 'CO'
+),
+closed_valued AS (
+  SELECT *, CASE
+    WHEN pollutant = 'CO2' THEN CAST(2778.0 AS DOUBLE) * CAST(0.99 AS DOUBLE) * (CAST(44.0 AS DOUBLE) / CAST(12.0 AS DOUBLE))
+    WHEN pollutant = 'CO' AND scc IN ('2285002006', '2285002008', '2285002009')
+      THEN CAST(1.28 AS DOUBLE) * CAST(20.8 AS DOUBLE)
+    WHEN pollutant = 'CO' AND scc = '2285002007' THEN CAST(1.28 AS DOUBLE) * CAST(18.2 AS DOUBLE)
+    WHEN pollutant = 'CO' AND scc = '2285002010' THEN CAST(1.83 AS DOUBLE) * CAST(15.2 AS DOUBLE)
+    WHEN pollutant = 'NH3' THEN CAST(1.83e-04 AS DOUBLE) * CAST(453.592 AS DOUBLE)
+    WHEN pollutant = 'SO2' THEN CAST(0.1346 AS DOUBLE) * CAST(23809.5 AS DOUBLE) * CAST(0.97 AS DOUBLE)
+      * (CAST(64.0 AS DOUBLE) / CAST(32.0 AS DOUBLE))
+      * CASE WHEN anals_yr < 2012 THEN CAST(500.0 AS DOUBLE) ELSE CAST(15.0 AS DOUBLE) END * CAST(1e-6 AS DOUBLE)
+  END AS em_fac FROM closed
+),
+rated_valued AS (
+  SELECT t.scc, t.scc_description_level_4, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr, c.em_fac
+  FROM template t JOIN rate_cells c ON c.scc = t.scc AND c.pollutant = t.pollutant AND c.anals_yr = t.anals_yr
+),
+cap AS (SELECT * FROM closed_valued UNION ALL SELECT * FROM rated_valued),
+profiles AS (SELECT DISTINCT * FROM speciation),
+haps AS (
+  SELECT s.scc_assignment AS scc, s.scc_description_level_4, s.output_pollutant_code AS pollutant, 'HAP' AS pol_type,
+         s.output_pollutant_description AS pol_desc, c.anals_yr, c.em_fac * s.multiplication_factor AS em_fac
+  FROM profiles s JOIN cap c ON c.scc = s.scc_assignment AND c.pollutant = s.input_pollutant_code
+       AND c.pol_desc = s.input_pollutant_description
+  WHERE c.pollutant IN ('PM25-PRI', 'VOC')
+),
+lead AS (
+  SELECT c.scc, a.scc_description_level_4, '7439921' AS pollutant, 'CAP' AS pol_type, 'Lead' AS pol_desc, c.anals_yr,
+         c.em_fac * CAST(8.405e-05 AS DOUBLE) AS em_fac
+  FROM cap c JOIN attrs a ON a.scc = c.scc
+  WHERE c.pollutant = 'PM10-PRI' AND c.pol_desc = 'PM10 Primary (Filt + Cond)'
+),
+factors AS (SELECT * FROM cap UNION ALL SELECT * FROM haps UNION ALL SELECT * FROM lead)"""
+)
+
+BUILD_EMISSION_FACTORS_SQL = (
+    "WITH"
+    + FACTORS_CTE
+    + f"""
+SELECT scc, scc_description_level_4, pollutant, pol_type, anals_yr, {r('em_fac')} AS em_fac FROM factors"""
+)
+
+
+def _quoted(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def method_codes_sql(method_13: list[str], method_8: list[str], method_5: list[str]) -> str:
+    """Method code per distinct pollutant of the factor table, for the given code lists."""
+    code = (
+        f"CASE WHEN pollutant IN ({_quoted(method_13)}) THEN '13' "
+        f"WHEN pollutant IN ({_quoted(method_8)}) THEN '8' "
+        f"WHEN pollutant IN ({_quoted(method_5)}) THEN '5' END"
+    )
+    return (
+        "WITH"
+        + FACTORS_CTE
+        + f"""
+SELECT pollutant, {code} AS method, ({code}) IS NULL AS error FROM (SELECT DISTINCT pollutant FROM factors)"""
+    )
+
+METHOD_CODES_SQL = method_codes_sql(C.METHOD_13_POLLUTANTS, C.METHOD_8_POLLUTANTS, C.METHOD_5_POLLUTANTS)
