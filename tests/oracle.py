@@ -51,7 +51,7 @@ def one_unit_apart(a: float, b: float, digits: int = PUBLISHED_DIGITS) -> bool:
     if m == 0 or math.isinf(m) or math.isnan(m):
         return False
     unit = 10.0 ** (math.floor(math.log10(m)) - (digits - 1))
-    return abs(a - b) <= unit * (1 + 1e-9)
+    return abs(a - b) <= unit * 1.001  # slack for the binary representation of decimal units
 
 
 def close(a, b, rel=1e-9) -> bool:

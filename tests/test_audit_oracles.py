@@ -36,6 +36,8 @@ MORE = [
     (FQ2.snake_case_headers, S.SNAKE_CASE_HEADERS_SQL),
     (FQ2.method_codes, FS.METHOD_CODES_SQL),
     (JOBS.build_emission_factors, FS.BUILD_EMISSION_FACTORS_SQL),
+    (AQ.audit_completeness, S.AUDIT_COMPLETENESS_SQL),
+    (AQ.audit_conservation, S.AUDIT_CONSERVATION_SQL),
 ]
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally import config as C
-from tracktally.functions.expressions import name_key, safe_divide
+from tracktally.functions.expressions import name_key, safe_divide, sig_round
 from tracktally.operators.allocate import bounded_broadcast
 
+# Significant digits of published figures (see tracktally.plans.publish).
+SIGNIFICANT_DIGITS = 9
+
 
 class AuditError(AssertionError):
     """An audit found rows that break its rule."""
@@ -89,13 +92,19 @@ def audit_yard_pool(scc_rows: DataFrame, yard_fuel: DataFrame, rel: float = C.RE
 
 
 def _conservation(check: str, before: DataFrame, after: DataFrame, rel: float) -> DataFrame:
+    """Per year: both totals, their difference and whether it is within ``rel``.
+
+    ``diff`` is taken between the totals rounded to their published
+    precision: the raw difference of two equal sums added in different
+    orders is rounding noise, not a finding.
+    """
     out = before.join(after, "year", "full")
     out = out.select(
         F.lit(check).alias("check"),
         "year",
         "before",
         "after",
-        (F.col("after") - F.col("before")).alias("diff"),
+        (sig_round(F.col("after"), SIGNIFICANT_DIGITS) - sig_round(F.col("before"), SIGNIFICANT_DIGITS)).alias("diff"),
     )
     return out.withColumn("ok", within(F.col("after"), F.col("before"), rel))
 

@@ -7,7 +7,9 @@ both and compare.
 
 from __future__ import annotations
 
+from tracktally.plans.factor_sql import AMORTIZED_CTE, FACTORS_CTE, PROGRAMME_FACTORS_CTE, PROJECTION_CTE
 from tracktally.plans.fuel_sql import LINK_FUEL_CTE, RULES_CTE
+from tracktally.plans.inventory_sql import ACTIVITY_CTE
 from tracktally.plans.publish import sig_sql as r
 
 AUDIT_UNIQUE_SQL = """
@@ -194,3 +196,59 @@ table_headers AS (
 ),
 headers AS (SELECT * FROM csv_headers UNION SELECT * FROM table_headers)
 SELECT source, original, {_snake('original')} AS normalised FROM headers"""
+
+AUDIT_COMPLETENESS_SQL = (
+    "WITH"
+    + FACTORS_CTE
+    + ","
+    + PROJECTION_CTE
+    + ","
+    + PROGRAMME_FACTORS_CTE
+    + """,
+checks AS (
+  SELECT 'factor_cells' AS "check", 'all' AS subject,
+         (SELECT count(*) FROM (SELECT DISTINCT scc, pollutant FROM factors)) * 40 AS expected,
+         (SELECT count(em_fac) FROM factors) AS found
+  UNION ALL
+  SELECT 'projection_years', series, 40, count(factor) FROM series GROUP BY series
+  UNION ALL
+  SELECT 'counties', 'all', 254, (SELECT count(*) FROM counties)
+  UNION ALL
+  SELECT 'programme_counties', 'all', 110, (SELECT count(*) FROM programme_factors WHERE listed)
+)
+SELECT "check", subject, CAST(expected AS BIGINT) AS expected, CAST(found AS BIGINT) AS found,
+       expected = found AS ok
+FROM checks"""
+)
+
+AUDIT_CONSERVATION_SQL = (
+    "WITH"
+    + ACTIVITY_CTE
+    + ","
+    + AMORTIZED_CTE
+    + f""",
+pool_before AS (SELECT year, sum(gallons) AS before FROM scc_rows WHERE scc = '2285002010' GROUP BY year),
+pool_after AS (SELECT year, sum(gallons) AS after FROM yard_fuel GROUP BY year),
+yard_keys AS (
+  SELECT DISTINCT lower(regexp_replace(c.CNTY_NM, '^\\s+|\\s+$', '', 'g')) AS key
+  FROM (SELECT DISTINCT stcntyfips FROM weights) w JOIN counties c ON c.FIPS_ST_CNTY_CD = w.stcntyfips
+),
+reached AS (
+  SELECT DISTINCT region FROM members
+  WHERE lower(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g')) IN (SELECT key FROM yard_keys)
+),
+grant_before AS (SELECT year, sum(nox_tons) AS before FROM amortized GROUP BY year),
+grant_after AS (
+  SELECT year, sum(nox_tons) AS after FROM amortized WHERE region IN (SELECT region FROM reached) GROUP BY year
+),
+rows AS (
+  SELECT 'yard_pool' AS "check", coalesce(b.year, a.year) AS year, b.before, a.after
+  FROM pool_before b FULL JOIN pool_after a ON a.year = b.year
+  UNION ALL
+  SELECT 'grant_total', b.year, b.before, coalesce(a.after, 0)
+  FROM grant_before b LEFT JOIN grant_after a ON a.year = b.year
+)
+SELECT "check", year, {r('before')} AS before, {r('after')} AS after, {r(r('after') + ' - ' + r('before'))} AS diff,
+       coalesce(abs(after - before) <= 1e-6 * abs(before), false) AS ok
+FROM rows"""
+)
