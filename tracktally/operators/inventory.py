@@ -220,14 +220,29 @@ def emissions_inventory_from_activity(activity_rows: DataFrame, factors: DataFra
     summed gallons, its mean factor is the factor, and its gallons and
     miles are the cell's sums, repeated on each pollutant row. Summing
     first shrinks the table before it is multiplied by the pollutants.
-    Equal to :func:`emissions_inventory` of :func:`emissions_detail`.
+    Yard rows come one per (year, yard) from the redistribution and are
+    not summed. Equal to :func:`emissions_inventory` of
+    :func:`emissions_detail`.
     """
-    cells = activity_rows.groupBy(*CELL_KEYS).agg(
+    non_yard = activity_rows.filter(F.col("scc") != C.SCC_YARD)
+    yard = activity_rows.filter(F.col("scc") == C.SCC_YARD)
+    summed = non_yard.groupBy(*CELL_KEYS).agg(
         sum_or_zero("gallons").alias("gallons"),
         sum_or_zero("miles").alias("miles"),
         F.min("site_latitude").alias("site_latitude"),
         F.min("site_longitude").alias("site_longitude"),
     )
+    # Redistributed yard rows are already one per (year, yard): no carriers
+    # to sum, so they skip the shuffle (they are the rows that grow with
+    # the number of yards).
+    single = yard.select(
+        *CELL_KEYS,
+        F.coalesce(F.col("gallons"), F.lit(0.0)).alias("gallons"),
+        F.coalesce(F.col("miles"), F.lit(0.0)).alias("miles"),
+        "site_latitude",
+        "site_longitude",
+    )
+    cells = summed.unionByName(single)
     f = factors.withColumnRenamed("anals_yr", "year").drop("scc_description_level_4")
     out = cells.join(bounded_broadcast(f), ["scc", "year"], "inner")
     out = out.withColumn("em_quant", F.coalesce(F.col("em_fac") * F.col("gallons"), F.lit(0.0)))
