@@ -124,3 +124,39 @@ def test_audit_domains_and_completeness_shapes(spark, folder):
     comp = AQ.audit_completeness(spark, folder)
     checks = {(r["check"], r["subject"]) for r in comp.collect()}
     assert ("counties", "all") in checks and ("projection_years", "Freight") in checks
+
+
+def test_link_layer_totals_equal_the_sum_of_its_rows(spark, folder):
+    layer = RQ.link_layer(spark, folder)
+    sums = layer.groupBy("scc_description_level_4", "pollutant", "year").agg(
+        F.sum("tons").alias("s"), F.max("statewide_tons").alias("t"), F.min("statewide_tons").alias("t0")
+    ).collect()
+    assert sums
+    for r in sums:
+        assert r["t"] == r["t0"]
+        assert close(r["s"], r["t"], 1e-7)
+
+
+def test_other_link_tons_equal_per_carrier_spread(spark, folder):
+    from tracktally.operators import layers as LY
+
+    p = Pipeline(spark, folder)
+    got = LY.other_link_emissions(p.link_fuel, p.controlled)
+    # Brute force: each carrier's statewide tons times its mile mix, summed per link.
+    links = p.link_fuel.filter(
+        (F.col("friylab") == C.LINE_HAUL) & F.col("rr_group").isin(*LY.OTHER_LINE_HAUL_GROUPS)
+    )
+    shares = LY.carrier_shares(p.link_fuel)
+    state = LY.other_state_tons(p.controlled)
+    brute = (
+        links.join(shares.select("rr_group", "carrier", "share"), ["rr_group", "carrier"])
+        .join(state, "rr_group")
+        .groupBy("fraarcid", "rr_group", "pollutant", "year")
+        .agg(F.sum(F.col("state_tons") * F.col("share") * F.col("milemx")).alias("b"))
+    )
+    both = got.select("fraarcid", "rr_group", "pollutant", "year", "tons").join(
+        brute, ["fraarcid", "rr_group", "pollutant", "year"], "full"
+    )
+    assert both.count() > 0
+    assert both.filter(F.col("tons").isNull() != F.col("b").isNull()).count() == 0
+    assert both.filter(F.abs(F.col("tons") - F.col("b")) > 1e-9 * F.abs(F.col("b")) + 1e-15).count() == 0

@@ -150,9 +150,7 @@ LINK_LAYER_SCHEMA = (
 
 
 def link_layer_of(p: Pipeline) -> DataFrame:
-    c1 = LY.class1_link_emissions(p.link_fuel, p.controlled)
-    other = LY.other_link_emissions(p.link_fuel, p.controlled)
-    return LY.link_layer(c1, other, p.links, p.counties)
+    return LY.link_layer(p.link_fuel, p.controlled, p.links, p.counties)
 
 
 def link_layer(spark: SparkSession, data_dir: str) -> DataFrame:
