@@ -142,6 +142,23 @@ class Pipeline:
     def uncontrolled(self) -> DataFrame:
         return CT.uncontrolled_emissions(self.inventory, self.county_grants)
 
+    # Submissions.
+    @cached_property
+    def prior_submission(self) -> DataFrame:
+        """Records of the earlier nonpoint submission delivered with the data."""
+        from tracktally import config as C
+        from tracktally.sources import xml_submission as XS
+
+        lines = TF.file_lines(self.t.source_files, C.PRIOR_SUBMISSION_FILE)
+        return self.stage("prior_submission", XS.scan_nonpoint_submission(lines))
+
+    @cached_property
+    def pollutant_periods(self) -> DataFrame:
+        """(period, pollutant, added) lists of a new submission."""
+        from tracktally.operators import submissions as SB
+
+        return self.stage("pollutant_periods", SB.reconcile_pollutants(self.factors, self.prior_submission))
+
     def scenario(self, name: str) -> DataFrame:
         """The inventory of one scenario with its tons as ``tons``."""
         if name == "controlled":

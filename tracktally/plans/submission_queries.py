@@ -15,7 +15,6 @@ from tracktally.plans.publish import publish
 from tracktally.plans.report_queries import SCENARIOS
 from tracktally.session import job_folder
 from tracktally.sources import stage_tables as ST
-from tracktally.sources import text_files as TF
 from tracktally.sources import xml_submission as XS
 
 SCANNED_SCHEMA = (
@@ -25,8 +24,7 @@ SCANNED_SCHEMA = (
 
 def prior_records(p: Pipeline) -> DataFrame:
     """Records of the earlier nonpoint submission delivered with the data."""
-    lines = TF.file_lines(p.t.source_files, C.PRIOR_SUBMISSION_FILE)
-    return XS.scan_nonpoint_submission(lines)
+    return p.prior_submission
 
 
 def scan_prior_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +111,10 @@ def control_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pollutant_periods(p: Pipeline, requested_o3d: list[str] = C.POINT_O3D_POLLUTANTS) -> DataFrame:
+def pollutant_periods(p: Pipeline, requested_o3d: list[str] | None = None) -> DataFrame:
+    """Pollutant lists per period; the pipeline's shared stage for the default request."""
+    if requested_o3d is None:
+        return p.pollutant_periods
     return SB.reconcile_pollutants(p.factors, prior_records(p), requested_o3d)
 
 
