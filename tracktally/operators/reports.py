@@ -120,8 +120,8 @@ def dense_trend_report(
     """Every county x (SCC, pollutant) cell with annual and ozone-day tons.
 
     The grid is the county dimension crossed with the (scc, pollutant)
-    pairs of the factor table; both are bounded by the reference lists,
-    not by the link network, so the smaller side is broadcast. Cells with
+    pairs of the factor table; both are bounded by the county list and the
+    factor table, not by the link network, so the smaller side is broadcast. Cells with
     no emissions are 0. Annual tons are rounded half to even to 2 places;
     ozone-day tons are the *rounded* annual / 365, rounded to 4 places.
     """
