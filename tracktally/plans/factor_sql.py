@@ -339,16 +339,26 @@ FACTORS_CTE = (
     + ","
     + EXPECTED_CTE
     + """,
+scc_attrs AS (
+  SELECT scc_assignment AS scc, min(data_category_code) AS dat_cat_code,
+         min(scc_description_level_1) AS scc_description_level_1,
+         min(scc_description_level_2) AS scc_description_level_2,
+         min(scc_description_level_3) AS scc_description_level_3,
+         min(scc_description_level_4) AS scc_description_level_4, min(sector_description) AS sector_description
+  FROM speciation GROUP BY scc_assignment
+),
 template AS (
-  SELECT a.scc, a.scc_description_level_4, e.pollutant, e.pol_desc, y.year AS anals_yr
-  FROM attrs a JOIN expected e ON e.scc = a.scc CROSS JOIN years y WHERE e.pol_type = 'CAP'
+  SELECT a.*, e.pollutant, e.pol_desc, y.year AS anals_yr
+  FROM scc_attrs a JOIN expected e ON e.scc = a.scc CROSS JOIN years y WHERE e.pol_type = 'CAP'
 ),
 closed AS (
-  SELECT t.scc, t.scc_description_level_4, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr FROM template t
-  WHERE t.pollutant IN ('CO', 'NH3', 'SO2')
+  SELECT t.scc, t.dat_cat_code, t.scc_description_level_1, t.scc_description_level_2, t.scc_description_level_3,
+         t.scc_description_level_4, t.sector_description, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr
+  FROM template t WHERE t.pollutant IN ('CO', 'NH3', 'SO2')
   UNION ALL
-  SELECT t.scc, t.scc_description_level_4, 'CO2', 'GHG', (SELECT min(poldesc) FROM labels WHERE pollutant = 'CO2'),
-         t.anals_yr
+  SELECT t.scc, t.dat_cat_code, t.scc_description_level_1, t.scc_description_level_2, t.scc_description_level_3,
+         t.scc_description_level_4, t.sector_description, 'CO2', 'GHG',
+         (SELECT min(poldesc) FROM labels WHERE pollutant = 'CO2'), t.anals_yr
   FROM template t WHERE t.pollutant = 'CO'
 ),
 closed_valued AS (
@@ -365,22 +375,26 @@ closed_valued AS (
   END AS em_fac FROM closed
 ),
 rated_valued AS (
-  SELECT t.scc, t.scc_description_level_4, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr, c.em_fac
+  SELECT t.scc, t.dat_cat_code, t.scc_description_level_1, t.scc_description_level_2, t.scc_description_level_3,
+         t.scc_description_level_4, t.sector_description, t.pollutant, 'CAP' AS pol_type, t.pol_desc, t.anals_yr,
+         c.em_fac
   FROM template t JOIN rate_cells c ON c.scc = t.scc AND c.pollutant = t.pollutant AND c.anals_yr = t.anals_yr
 ),
 cap AS (SELECT * FROM closed_valued UNION ALL SELECT * FROM rated_valued),
 profiles AS (SELECT DISTINCT * FROM speciation),
 haps AS (
-  SELECT s.scc_assignment AS scc, s.scc_description_level_4, s.output_pollutant_code AS pollutant, 'HAP' AS pol_type,
-         s.output_pollutant_description AS pol_desc, c.anals_yr, c.em_fac * s.multiplication_factor AS em_fac
+  SELECT s.scc_assignment AS scc, s.data_category_code AS dat_cat_code, s.scc_description_level_1,
+         s.scc_description_level_2, s.scc_description_level_3, s.scc_description_level_4, s.sector_description,
+         s.output_pollutant_code AS pollutant, 'HAP' AS pol_type, s.output_pollutant_description AS pol_desc,
+         c.anals_yr, c.em_fac * s.multiplication_factor AS em_fac
   FROM profiles s JOIN cap c ON c.scc = s.scc_assignment AND c.pollutant = s.input_pollutant_code
        AND c.pol_desc = s.input_pollutant_description
   WHERE c.pollutant IN ('PM25-PRI', 'VOC')
 ),
 lead AS (
-  SELECT c.scc, a.scc_description_level_4, '7439921' AS pollutant, 'CAP' AS pol_type, 'Lead' AS pol_desc, c.anals_yr,
+  SELECT a.*, '7439921' AS pollutant, 'CAP' AS pol_type, 'Lead' AS pol_desc, c.anals_yr,
          c.em_fac * CAST(8.405e-05 AS DOUBLE) AS em_fac
-  FROM cap c JOIN attrs a ON a.scc = c.scc
+  FROM cap c JOIN scc_attrs a ON a.scc = c.scc
   WHERE c.pollutant = 'PM10-PRI' AND c.pol_desc = 'PM10 Primary (Filt + Cond)'
 ),
 factors AS (SELECT * FROM cap UNION ALL SELECT * FROM haps UNION ALL SELECT * FROM lead)"""
