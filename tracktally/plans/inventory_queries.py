@@ -9,7 +9,8 @@ from tracktally import config as C
 from tracktally.operators import controls as CT
 from tracktally.operators import inventory as IN
 from tracktally.plans.pipeline import Pipeline
-from tracktally.plans.publish import publish
+from tracktally.functions.expressions import sig_round
+from tracktally.plans.publish import SIGNIFICANT_DIGITS, publish
 from tracktally.session import job_folder
 from tracktally.sources import stage_tables as ST
 
@@ -191,6 +192,12 @@ def nox_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("uncontrolled_em_quant_ton").alias("uncontrolled_tons"))
     )
     out = c.join(u, ["stcntyfips", "year"], "full").join(F.broadcast(p.counties), "stcntyfips", "left")
+    # The difference is taken between the published (rounded) totals: in
+    # counties without programme or grants both sides are the same sum, and
+    # their raw difference would be rounding noise.
+    out = out.withColumn("controlled_tons", sig_round("controlled_tons", SIGNIFICANT_DIGITS)).withColumn(
+        "uncontrolled_tons", sig_round("uncontrolled_tons", SIGNIFICANT_DIGITS)
+    )
     out = out.withColumn("difference", F.col("uncontrolled_tons") - F.col("controlled_tons")).withColumn(
         "pct_difference", F.try_divide(F.col("difference") * 100, F.col("uncontrolled_tons"))
     )

@@ -6,7 +6,7 @@ their own names, what the query of the same name returns.
 
 from __future__ import annotations
 
-from tracktally.plans.factor_sql import PROJECTION_CTE, YEARS_CTE
+from tracktally.plans.factor_sql import AMORTIZED_CTE, FACTORS_CTE, PROGRAMME_FACTORS_CTE, PROJECTION_CTE, YEARS_CTE
 from tracktally.plans.fuel_sql import LINK_FUEL_CTE
 from tracktally.plans.publish import sig_sql as r
 
@@ -125,3 +125,134 @@ SELECT scc, {r('sum(gallons)')} AS gallons FROM (
   SELECT '2285002010', gallons FROM yard_fuel WHERE year = 2019
 ) GROUP BY scc"""
 )
+
+# --- Inventory and control scenarios ---------------------------------------
+
+_STRIP = "'^\\s+|\\s+$'"
+
+EMISSIONS_CTE = (
+    ACTIVITY_CTE
+    + ","
+    + FACTORS_CTE.replace(YEARS_CTE + ",", "", 1)
+    + ","
+    + PROGRAMME_FACTORS_CTE
+    + ","
+    + AMORTIZED_CTE
+    + f""",
+inventory_cells AS (
+  SELECT year, stcntyfips, county_name, scc, scc_description_level_4, CAST(NULL AS BIGINT) AS eis_facility_id,
+         CAST(NULL AS VARCHAR) AS yardname_v1, coalesce(sum(gallons), 0) AS gallons, coalesce(sum(miles), 0) AS miles,
+         CAST(NULL AS DOUBLE) AS site_latitude, CAST(NULL AS DOUBLE) AS site_longitude
+  FROM scc_rows WHERE scc <> '2285002010'
+  GROUP BY year, stcntyfips, county_name, scc, scc_description_level_4
+  UNION ALL
+  SELECT y.year, y.stcntyfips, n.county_name, '2285002010', 'Yard Locomotives', y.eis_facility_id, y.yard_name,
+         coalesce(y.gallons, 0), 0.0, e.site_latitude, e.site_longitude
+  FROM yard_fuel y LEFT JOIN county_names n ON n.stcntyfips = y.stcntyfips
+  JOIN ertac_yards e ON e.eis_facility_id = y.eis_facility_id
+),
+inventory AS (
+  SELECT c.year, c.stcntyfips, c.county_name, f.dat_cat_code, f.sector_description, f.scc_description_level_1,
+         f.scc_description_level_2, f.scc_description_level_3, c.scc, c.scc_description_level_4, c.eis_facility_id,
+         c.yardname_v1, f.pol_type, f.pollutant, f.pol_desc, f.em_fac, coalesce(f.em_fac * c.gallons, 0) AS em_quant,
+         c.gallons, c.miles, c.site_latitude, c.site_longitude
+  FROM inventory_cells c JOIN factors f ON f.scc = c.scc AND f.anals_yr = c.year
+),
+controlled AS (
+  SELECT i.*, coalesce(p.txled_fac, 1.0) AS txled_fac, coalesce(p.txled_fac, 1.0) * i.em_quant AS controlled_em_quant,
+         coalesce(p.txled_fac, 1.0) * i.em_quant / CAST(907185.0 AS DOUBLE) AS controlled_em_quant_ton
+  FROM inventory i LEFT JOIN programme_factors p ON p.stcntyfips = i.stcntyfips AND p.pollutant = i.pollutant
+),
+grant_keys AS (
+  SELECT lower(regexp_replace(m.county_name, {_STRIP}, '', 'g')) AS key, a.year, '2285002010' AS scc,
+         'NOX' AS pollutant, a.region, a.nox_tons
+  FROM amortized a JOIN (SELECT DISTINCT region, county_name FROM members) m ON m.region = a.region
+),
+granted AS (
+  SELECT i.*, g.region, g.nox_tons FROM inventory i
+  LEFT JOIN grant_keys g ON g.key = lower(regexp_replace(i.county_name, {_STRIP}, '', 'g')) AND g.year = i.year
+       AND g.scc = i.scc AND g.pollutant = i.pollutant
+),
+pairs AS (
+  SELECT region, count(yardname_v1) AS no_counties_yards FROM (
+    SELECT DISTINCT region, lower(regexp_replace(county_name, {_STRIP}, '', 'g')) AS key, yardname_v1 FROM granted
+    WHERE em_quant IS NOT NULL AND region IS NOT NULL
+  ) GROUP BY region
+),
+uncontrolled AS (
+  SELECT j.*, p.no_counties_yards, j.nox_tons AS nox_red_tons_per_yr_per_region,
+         coalesce(j.nox_tons / nullif(p.no_counties_yards, 0), 0) AS nox_red_tons_per_yr_per_county_per_yard,
+         j.em_quant / CAST(907185.0 AS DOUBLE) AS em_quant_ton,
+         j.em_quant / CAST(907185.0 AS DOUBLE) + coalesce(j.nox_tons / nullif(p.no_counties_yards, 0), 0)
+           AS uncontrolled_em_quant_ton
+  FROM granted j LEFT JOIN pairs p ON p.region = j.region
+)"""
+)
+
+_INVENTORY_COLUMNS = f"""year, stcntyfips, county_name, dat_cat_code, sector_description, scc_description_level_1,
+       scc_description_level_2, scc_description_level_3, scc, scc_description_level_4, eis_facility_id, yardname_v1,
+       pol_type, pollutant, pol_desc, {r('em_fac')} AS em_fac, {r('em_quant')} AS em_quant, {r('gallons')} AS gallons,
+       {r('miles')} AS miles, {r('site_latitude')} AS site_latitude, {r('site_longitude')} AS site_longitude"""
+
+EMISSIONS_INVENTORY_SQL = "WITH" + EMISSIONS_CTE + f"\nSELECT {_INVENTORY_COLUMNS} FROM inventory"
+
+CONTROLLED_EMISSIONS_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT {_INVENTORY_COLUMNS}, {r('txled_fac')} AS txled_fac, {r('controlled_em_quant')} AS controlled_em_quant,
+       {r('controlled_em_quant_ton')} AS controlled_em_quant_ton
+FROM controlled"""
+)
+
+UNCONTROLLED_EMISSIONS_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT {_INVENTORY_COLUMNS}, region, no_counties_yards,
+       {r('nox_red_tons_per_yr_per_region')} AS nox_red_tons_per_yr_per_region,
+       {r('nox_red_tons_per_yr_per_county_per_yard')} AS nox_red_tons_per_yr_per_county_per_yard,
+       {r('em_quant_ton')} AS em_quant_ton, {r('uncontrolled_em_quant_ton')} AS uncontrolled_em_quant_ton
+FROM uncontrolled"""
+)
+
+NOX_SCENARIO_COMPARISON_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f""",
+c AS (SELECT stcntyfips, year, sum(controlled_em_quant_ton) AS t FROM controlled WHERE pollutant = 'NOX' GROUP BY 1, 2),
+u AS (SELECT stcntyfips, year, sum(uncontrolled_em_quant_ton) AS t FROM uncontrolled WHERE pollutant = 'NOX' GROUP BY 1, 2),
+both_sides AS (
+  SELECT coalesce(c.stcntyfips, u.stcntyfips) AS stcntyfips, coalesce(c.year, u.year) AS year,
+         c.t AS controlled_tons, u.t AS uncontrolled_tons
+  FROM c FULL JOIN u ON u.stcntyfips = c.stcntyfips AND u.year = c.year
+),
+rounded AS (
+  SELECT stcntyfips, year, {r('controlled_tons')} AS controlled_tons, {r('uncontrolled_tons')} AS uncontrolled_tons
+  FROM both_sides
+)
+SELECT x.stcntyfips, n.county_name, x.year, x.controlled_tons, x.uncontrolled_tons,
+       {r('x.uncontrolled_tons - x.controlled_tons')} AS difference,
+       {r('(x.uncontrolled_tons - x.controlled_tons) * 100 / nullif(x.uncontrolled_tons, 0)')} AS pct_difference
+FROM rounded x LEFT JOIN county_names n ON n.stcntyfips = x.stcntyfips"""
+)
+
+COUNTY_EMISSION_TREND_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT 'controlled' AS scenario, stcntyfips, county_name, pollutant, year, {r('sum(controlled_em_quant_ton)')} AS tons
+FROM controlled GROUP BY stcntyfips, county_name, pollutant, year"""
+)
+
+COUNTY_SCC_ROLLUP_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT 'controlled' AS scenario, year, stcntyfips, county_name, scc, scc_description_level_4, pol_type, pollutant,
+       pol_desc, {r('avg(em_fac)')} AS em_fac, {r('coalesce(sum(controlled_em_quant_ton), 0)')} AS tons,
+       {r('coalesce(sum(controlled_em_quant_ton), 0) / 365.0')} AS tons_daily
+FROM controlled WHERE year = 2019
+GROUP BY year, stcntyfips, county_name, dat_cat_code, sector_description, scc_description_level_1,
+         scc_description_level_2, scc_description_level_3, scc, scc_description_level_4, pol_type, pollutant, pol_desc"""
+)
