@@ -32,3 +32,25 @@ def test_grant_summary_matches_reference_sql(spark, data_root):
 
     d = f"{data_root}/sf0.001"
     compare(IQ.grant_summary(spark, d), duck(d), S.GRANT_SUMMARY_SQL)
+
+
+MORE = [
+    (JOBS.build_control_scenarios, S.BUILD_CONTROL_SCENARIOS_SQL),
+    (RQ.county_carrier_report, S.COUNTY_CARRIER_REPORT_SQL),
+    (RQ.yard_layer, S.YARD_LAYER_SQL),
+    (RQ.other_link_emissions, S.OTHER_LINK_EMISSIONS_SQL),
+    (AQ.compare_inventories, S.COMPARE_INVENTORIES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+def test_more_match_reference_sql(spark, data_root, query, sql):
+    d = f"{data_root}/sf0.001"
+    compare(query(spark, d), duck(d), sql)
+
+
+def test_emissions_detail_matches_reference_sql(spark, data_root):
+    from tracktally.plans import inventory_queries as IQ
+
+    d = f"{data_root}/odd"
+    compare(IQ.emissions_detail(spark, d), duck(d), S.EMISSIONS_DETAIL_SQL)

@@ -264,3 +264,137 @@ SELECT year, stcntyfips, scc, pollutant, {r('em_fac')} AS em_fac, {r('grams')} A
 FROM rates"""
 )
 
+
+_KEYS = """year, stcntyfips, county_name, dat_cat_code, sector_description, scc_description_level_1,
+       scc_description_level_2, scc_description_level_3, scc, scc_description_level_4, eis_facility_id, yardname_v1,
+       pol_type, pollutant, pol_desc"""
+
+BUILD_CONTROL_SCENARIOS_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT 'controlled' AS scenario, {_KEYS}, {r('em_fac')} AS em_fac, {r('controlled_em_quant_ton')} AS tons
+FROM controlled
+UNION ALL
+SELECT 'uncontrolled', {_KEYS}, {r('em_fac')}, {r('uncontrolled_em_quant_ton')} FROM uncontrolled"""
+)
+
+_DETAIL_CTE = """
+detail_activity AS (
+  SELECT year, stcntyfips, county_name, carrier, friylab, rr_netgrp, rr_group, scc,
+         CAST(NULL AS BIGINT) AS eis_facility_id, CAST(NULL AS VARCHAR) AS yardname_v1, gallons, miles
+  FROM scc_rows WHERE scc <> '2285002010'
+  UNION ALL
+  SELECT y.year, y.stcntyfips, n.county_name, NULL, 'IYcat', 'Yard', NULL, '2285002010', y.eis_facility_id,
+         y.yard_name, y.gallons, CAST(NULL AS DOUBLE)
+  FROM yard_fuel y LEFT JOIN county_names n ON n.stcntyfips = y.stcntyfips
+),
+detail AS (
+  SELECT a.*, f.pollutant, f.pol_type, f.em_fac, f.em_fac * a.gallons AS em_quant
+  FROM detail_activity a JOIN factors f ON f.scc = a.scc AND f.anals_yr = a.year
+)"""
+
+EMISSIONS_DETAIL_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + _DETAIL_CTE
+    + f"""
+SELECT year, stcntyfips, county_name, carrier, friylab, rr_netgrp, rr_group, scc, eis_facility_id, yardname_v1,
+       pollutant, pol_type, {r('em_fac')} AS em_fac, {r('gallons')} AS gallons, {r('miles')} AS miles,
+       {r('em_quant')} AS em_quant
+FROM detail"""
+)
+
+COUNTY_CARRIER_REPORT_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + _DETAIL_CTE
+    + f""",
+picked AS (
+  SELECT d.*, coalesce(p.txled_fac, 1.0) AS txled_fac FROM detail d
+  LEFT JOIN programme_factors p ON p.stcntyfips = d.stcntyfips AND p.pollutant = d.pollutant
+  WHERE d.stcntyfips = {C.HOT_COUNTY} AND d.pollutant IN ({_quoted(C.CARRIER_REPORT_POLLUTANTS)})
+)
+SELECT year, stcntyfips, county_name, carrier, rr_group, rr_netgrp, scc, eis_facility_id, yardname_v1, pollutant,
+       pol_type, {r('em_fac')} AS em_fac, {r('gallons')} AS gallons, {r('em_quant')} AS em_quant,
+       {r('txled_fac')} AS txled_fac, {r('em_quant * txled_fac')} AS controlled_em_quant,
+       {r('em_quant * txled_fac / CAST(907185.0 AS DOUBLE)')} AS controlled_em_quant_ton
+FROM picked"""
+)
+
+YARD_LAYER_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f"""
+SELECT year, stcntyfips, county_name, scc, eis_facility_id, yardname_v1, pollutant, {r('em_fac')} AS em_fac,
+       {r('site_latitude')} AS site_latitude, {r('site_longitude')} AS site_longitude,
+       {r('controlled_em_quant_ton')} AS tons,
+       CASE WHEN site_longitude IS NOT NULL AND site_latitude IS NOT NULL
+            THEN 'POINT (' || CAST(site_longitude AS VARCHAR) || ' ' || CAST(site_latitude AS VARCHAR) || ')' END
+         AS geometry_wkt
+FROM controlled
+WHERE year IN (2019, 2020) AND pollutant IN ({_LAYER_POLLUTANTS}) AND scc = '2285002010'"""
+)
+
+OTHER_LINK_EMISSIONS_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f""",
+groups(rr_group, scc_description_level_4) AS (
+  VALUES ('Class III', 'Line Haul Locomotives: Class II / III Operations'),
+         ('Passenger', 'Line Haul Locomotives: Passenger Trains (Amtrak)'),
+         ('Commuter', 'Line Haul Locomotives: Commuter Lines')
+),
+other_links AS (
+  SELECT * FROM link_fuel WHERE friylab = 'Fcat' AND rr_group IN ('Class III', 'Passenger', 'Commuter')
+),
+carrier_gallons AS (SELECT rr_group, carrier, sum(link_fuel_consmp) AS gallons FROM other_links GROUP BY 1, 2),
+shares AS (
+  SELECT rr_group, carrier, gallons / nullif(sum(gallons) OVER (PARTITION BY rr_group), 0) AS share
+  FROM carrier_gallons
+),
+state AS (
+  SELECT g.rr_group, c.year, c.scc, c.scc_description_level_4, c.pol_type, c.pollutant, c.pol_desc,
+         sum(c.controlled_em_quant_ton) AS state_tons
+  FROM controlled c JOIN groups g ON g.scc_description_level_4 = c.scc_description_level_4
+  WHERE c.year IN (2019, 2020) AND c.pollutant IN ({_LAYER_POLLUTANTS})
+  GROUP BY g.rr_group, c.year, c.scc, c.scc_description_level_4, c.pol_type, c.pollutant, c.pol_desc
+)
+SELECT l.fraarcid, l.rr_group, l.stcntyfips, t.year, t.scc, t.pollutant, t.pol_type,
+       {r('sum(t.state_tons * s.share * l.milemx)')} AS tons
+FROM other_links l JOIN shares s ON s.rr_group = l.rr_group AND s.carrier = l.carrier
+JOIN state t ON t.rr_group = l.rr_group
+GROUP BY l.fraarcid, l.rr_group, l.stcntyfips, t.year, t.scc, t.scc_description_level_4, t.pol_type, t.pollutant,
+         t.pol_desc"""
+)
+
+COMPARE_INVENTORIES_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + PRIOR_CTE
+    + f""",
+rolled AS (
+  SELECT year, stcntyfips, scc, pollutant, coalesce(sum(uncontrolled_em_quant_ton), 0) AS tons
+  FROM uncontrolled WHERE year IN (SELECT year FROM prior)
+  GROUP BY year, stcntyfips, county_name, dat_cat_code, sector_description, scc_description_level_1,
+           scc_description_level_2, scc_description_level_3, scc, scc_description_level_4, pol_type, pollutant, pol_desc
+),
+current_rows AS (
+  SELECT year, stcntyfips, scc, 'A' AS period, pollutant, tons FROM rolled
+  UNION ALL
+  SELECT year, stcntyfips, scc, 'O3D', pollutant, tons / 365.0 FROM rolled
+  WHERE pollutant IN (SELECT pollutant FROM prior WHERE period = 'O3D')
+),
+cur AS (SELECT year, stcntyfips, scc, period, pollutant, sum(tons) AS current FROM current_rows GROUP BY 1, 2, 3, 4, 5),
+pri AS (SELECT year, stcntyfips, scc, period, pollutant, sum(tons) AS prior FROM prior GROUP BY 1, 2, 3, 4, 5)
+SELECT coalesce(c.year, p.year) AS year, coalesce(c.stcntyfips, p.stcntyfips) AS stcntyfips,
+       coalesce(c.scc, p.scc) AS scc, coalesce(c.period, p.period) AS period,
+       coalesce(c.pollutant, p.pollutant) AS pollutant, {r('c.current')} AS current, {r('p.prior')} AS prior,
+       {r('c.current - p.prior')} AS diff, {r('(c.current - p.prior) * 100 / nullif(p.prior, 0)')} AS pct_diff,
+       coalesce(abs(c.current - p.prior) <= 0.01 * abs(p.prior), false) AS within_tolerance
+FROM cur c FULL JOIN pri p ON p.year = c.year AND p.stcntyfips = c.stcntyfips AND p.scc = c.scc
+     AND p.period = c.period AND p.pollutant = c.pollutant"""
+)
