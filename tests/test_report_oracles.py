@@ -54,3 +54,16 @@ def test_emissions_detail_matches_reference_sql(spark, data_root):
 
     d = f"{data_root}/odd"
     compare(IQ.emissions_detail(spark, d), duck(d), S.EMISSIONS_DETAIL_SQL)
+
+
+JOBS_CASES = [
+    (RQ.publish_county_reports, S.COUNTY_PIVOT_SQL),
+    (SQ.stage_yard_submission, S.STAGE_YARD_SUBMISSION_SQL),
+    (SQ.scan_point_submission, S.SCAN_POINT_SUBMISSION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", JOBS_CASES, ids=[q.__name__ for q, _ in JOBS_CASES])
+def test_written_tables_match_reference_sql(spark, data_root, query, sql):
+    d = f"{data_root}/sf0.001"
+    compare(query(spark, d), duck(d), sql)

@@ -398,3 +398,48 @@ SELECT coalesce(c.year, p.year) AS year, coalesce(c.stcntyfips, p.stcntyfips) AS
 FROM cur c FULL JOIN pri p ON p.year = c.year AND p.stcntyfips = c.stcntyfips AND p.scc = c.scc
      AND p.period = c.period AND p.pollutant = c.pollutant"""
 )
+
+_POINT_BOTH_CTE = f"""
+yard_ids AS (
+  SELECT y.eis_facility_id, f.eis_unit_id, f.eis_process_id
+  FROM (SELECT DISTINCT eis_facility_id FROM weights) y
+  LEFT JOIN facility_register f ON f.eis_facility_id = y.eis_facility_id
+),
+yard_rows AS (
+  SELECT 'controlled' AS scenario, year, stcntyfips, eis_facility_id, pollutant, controlled_em_quant_ton AS tons
+  FROM controlled WHERE year = 2019 AND scc = '2285002010'
+  UNION ALL
+  SELECT 'uncontrolled', year, stcntyfips, eis_facility_id, pollutant, uncontrolled_em_quant_ton
+  FROM uncontrolled WHERE year = 2019 AND scc = '2285002010'
+),
+point_rows AS (
+  SELECT r.*, i.eis_unit_id, i.eis_process_id FROM yard_rows r LEFT JOIN yard_ids i ON i.eis_facility_id = r.eis_facility_id
+),
+point_staged AS (
+  SELECT *, 'A' AS period, tons AS total_emissions FROM point_rows
+  UNION ALL
+  SELECT *, 'O3D', tons / 365.0 FROM point_rows WHERE pollutant IN ({_THREE_O3D})
+)"""
+
+STAGE_YARD_SUBMISSION_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + _POINT_BOTH_CTE
+    + f"""
+SELECT scenario, year, {_fips('stcntyfips')} AS state_and_county_fips, eis_facility_id, eis_unit_id, eis_process_id,
+       period, 'R' AS operating_type, pollutant, {r('total_emissions')} AS total_emissions, 'TON' AS unit,
+       '8' AS method
+FROM point_staged"""
+)
+
+SCAN_POINT_SUBMISSION_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + _POINT_BOTH_CTE
+    + f"""
+SELECT scenario, year, stcntyfips, eis_facility_id, period, pollutant, {r('total_emissions')} AS tons, 'TON' AS unit,
+       '8' AS method
+FROM point_staged"""
+)
