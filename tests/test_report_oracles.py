@@ -67,3 +67,16 @@ JOBS_CASES = [
 def test_written_tables_match_reference_sql(spark, data_root, query, sql):
     d = f"{data_root}/sf0.001"
     compare(query(spark, d), duck(d), sql)
+
+
+LAYERS = [
+    (SQ.produce_nonpoint_submission, S.PRODUCE_NONPOINT_SUBMISSION_SQL),
+    (RQ.link_layer, S.LINK_LAYER_SQL),
+    (RQ.publish_map_layers, S.PUBLISH_MAP_LAYERS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LAYERS, ids=[q.__name__ for q, _ in LAYERS])
+def test_layers_and_documents_match_reference_sql(spark, data_root, query, sql):
+    d = f"{data_root}/sf0.001"
+    compare(query(spark, d), duck(d), sql)

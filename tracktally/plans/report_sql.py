@@ -443,3 +443,107 @@ SELECT scenario, year, stcntyfips, eis_facility_id, period, pollutant, {r('total
        '8' AS method
 FROM point_staged"""
 )
+
+PRODUCE_NONPOINT_SUBMISSION_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + ","
+    + PRIOR_CTE
+    + f""",
+periods AS (
+  SELECT 'A' AS period, pollutant FROM (SELECT DISTINCT pollutant FROM factors)
+  UNION ALL
+  SELECT DISTINCT 'O3D', pollutant FROM prior WHERE period = 'O3D' AND pollutant IN ({_THREE_O3D})
+),
+sccs(scc) AS (VALUES ('2285002006'), ('2285002007'), ('2285002008'), ('2285002009'), ('2285002010')),
+both_rows AS (
+  SELECT 'controlled' AS scenario, stcntyfips, scc, pollutant, controlled_em_quant_ton AS tons FROM controlled
+  WHERE year = 2019
+  UNION ALL
+  SELECT 'uncontrolled', stcntyfips, scc, pollutant, uncontrolled_em_quant_ton FROM uncontrolled WHERE year = 2019
+),
+rollup AS (SELECT scenario, stcntyfips, scc, pollutant, sum(tons) AS tons FROM both_rows GROUP BY 1, 2, 3, 4),
+grid AS (
+  SELECT x.scenario, c.FIPS_ST_CNTY_CD AS stcntyfips, s.scc, p.period, p.pollutant
+  FROM (VALUES ('controlled'), ('uncontrolled')) x(scenario), counties c, sccs s, periods p
+)
+SELECT g.scenario, 2019 AS year, g.stcntyfips, g.scc, g.period, g.pollutant,
+       {r("CASE WHEN g.period = 'A' THEN coalesce(x.tons, 0) ELSE coalesce(x.tons, 0) / 365.0 END")} AS tons,
+       'TON' AS unit, coalesce({_METHOD.replace('pollutant', 'g.pollutant')}, '') AS method
+FROM grid g LEFT JOIN rollup x ON x.scenario = g.scenario AND x.stcntyfips = g.stcntyfips AND x.scc = g.scc
+     AND x.pollutant = g.pollutant"""
+)
+
+LINK_LAYER_CTE = (
+    EMISSIONS_CTE
+    + f""",
+layer_groups(rr_group, scc_description_level_4) AS (
+  VALUES ('Class III', 'Line Haul Locomotives: Class II / III Operations'),
+         ('Passenger', 'Line Haul Locomotives: Passenger Trains (Amtrak)'),
+         ('Commuter', 'Line Haul Locomotives: Commuter Lines')
+),
+layer_county AS (
+  SELECT stcntyfips, year, scc, scc_description_level_4, pollutant, avg(em_fac) AS em_fac,
+         sum(controlled_em_quant_ton) AS county_tons
+  FROM controlled
+  WHERE year IN (2019, 2020) AND pollutant IN ({_LAYER_POLLUTANTS})
+    AND scc_description_level_4 = 'Line Haul Locomotives: Class I Operations'
+  GROUP BY stcntyfips, county_name, year, scc, scc_description_level_4, pol_type, pollutant, pol_desc
+),
+layer_c1 AS (
+  SELECT l.fraarcid, l.stcntyfips, 'Class I' AS rr_group, l.carrier, l.milemx, t.year, t.scc,
+         t.scc_description_level_4, t.pollutant, t.em_fac, t.county_tons * l.milemx AS tons
+  FROM link_fuel l JOIN layer_county t ON t.stcntyfips = l.stcntyfips
+  WHERE l.rr_group = 'Class I' AND l.friylab = 'Fcat'
+),
+layer_other_links AS (
+  SELECT * FROM link_fuel WHERE friylab = 'Fcat' AND rr_group IN ('Class III', 'Passenger', 'Commuter')
+),
+layer_shares AS (
+  SELECT rr_group, carrier, gallons / nullif(sum(gallons) OVER (PARTITION BY rr_group), 0) AS share
+  FROM (SELECT rr_group, carrier, sum(link_fuel_consmp) AS gallons FROM layer_other_links GROUP BY 1, 2)
+),
+layer_state AS (
+  SELECT g.rr_group, c.year, c.scc, c.scc_description_level_4, c.pollutant, sum(c.controlled_em_quant_ton) AS state_tons
+  FROM controlled c JOIN layer_groups g ON g.scc_description_level_4 = c.scc_description_level_4
+  WHERE c.year IN (2019, 2020) AND c.pollutant IN ({_LAYER_POLLUTANTS})
+  GROUP BY g.rr_group, c.year, c.scc, c.scc_description_level_4, c.pol_type, c.pollutant, c.pol_desc
+),
+layer_other AS (
+  SELECT l.fraarcid, l.stcntyfips, l.rr_group, CAST(NULL AS VARCHAR) AS carrier, CAST(NULL AS DOUBLE) AS milemx,
+         t.year, t.scc, t.scc_description_level_4, t.pollutant, CAST(NULL AS DOUBLE) AS em_fac,
+         sum(t.state_tons * s.share * l.milemx) AS tons
+  FROM layer_other_links l JOIN layer_shares s ON s.rr_group = l.rr_group AND s.carrier = l.carrier
+  JOIN layer_state t ON t.rr_group = l.rr_group
+  GROUP BY l.fraarcid, l.stcntyfips, l.rr_group, t.year, t.scc, t.scc_description_level_4, t.pollutant
+),
+layer AS (
+  SELECT x.*, v.NET AS net, v.MILES AS miles, v.GEOMETRY AS geometry, n.county_name,
+         x.tons / nullif(v.MILES, 0) AS tons_per_mile,
+         sum(x.tons) OVER (PARTITION BY x.scc_description_level_4, x.pollutant, x.year) AS statewide_tons
+  FROM (SELECT * FROM layer_c1 UNION ALL SELECT * FROM layer_other) x
+  JOIN valid_links v ON v.FRAARCID = x.fraarcid
+  LEFT JOIN county_names n ON n.stcntyfips = x.stcntyfips
+)"""
+)
+
+LINK_LAYER_SQL = (
+    "WITH"
+    + LINK_LAYER_CTE
+    + f"""
+SELECT fraarcid, stcntyfips, county_name, rr_group, carrier, net, {r('miles')} AS miles, {r('milemx')} AS milemx,
+       year, scc, scc_description_level_4, pollutant, {r('em_fac')} AS em_fac, {r('tons')} AS tons,
+       {r('tons_per_mile')} AS tons_per_mile, {r('statewide_tons')} AS statewide_tons, geometry
+FROM layer"""
+)
+
+PUBLISH_MAP_LAYERS_SQL = (
+    "WITH"
+    + LINK_LAYER_CTE
+    + f"""
+SELECT 'link' AS layer, pollutant, year, count(*) AS n_rows, {r('sum(tons)')} AS tons FROM layer GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'yard', pollutant, year, count(*), {r('sum(controlled_em_quant_ton)')} FROM controlled
+WHERE year IN (2019, 2020) AND pollutant IN ({_LAYER_POLLUTANTS}) AND scc = '2285002010'
+GROUP BY 1, 2, 3"""
+)
