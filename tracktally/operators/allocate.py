@@ -11,8 +11,10 @@ Broadcasts. A table is broadcast explicitly only when its size is bounded
 by fixed domains rather than by the data: its key is made of counties of
 one state, carriers, fuel categories, analysis years, source categories,
 pollutants or grant regions, so it has at most the product of those
-domain sizes in rows (for example 254 counties x 40 years x 54
-pollutants, about 550,000 small rows) whatever the size of the network.
+domain sizes in rows whatever the size of the network. The largest are
+the factor table (5 SCCs x 54 pollutants x 40 years, at most 10,800
+rows) and the county grant table (6 regions x 254 counties x 40 years,
+at most 60,960 rows).
 Tables that grow with the data (links, yards, register rows) are joined
 without a hint; adaptive execution measures the materialised side at run
 time and turns the join into a broadcast only when it is under
