@@ -263,9 +263,3 @@ def emissions_inventory(detail: DataFrame) -> DataFrame:
         F.min("site_latitude").alias("site_latitude"),
         F.min("site_longitude").alias("site_longitude"),
     )
-
-
-def with_scc_attributes(df: DataFrame, factors: DataFrame) -> DataFrame:
-    """Attach the SCC attributes carried by the factor table."""
-    attrs = factors.select(*SCC_ATTRIBUTES).dropDuplicates(["scc"])
-    return df.join(F.broadcast(attrs.drop("scc_description_level_4")), "scc", "left")

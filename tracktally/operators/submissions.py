@@ -43,17 +43,6 @@ def method_codes(pollutants: DataFrame) -> DataFrame:
     )
 
 
-def strict_method_codes(pollutants: DataFrame) -> DataFrame:
-    """As :func:`method_codes`, failing the job on an unknown pollutant."""
-    code = method_code(F.col("pollutant"))
-    return pollutants.select(
-        "pollutant",
-        F.when(code.isNull(), F.raise_error(F.concat(F.lit("no method code for pollutant "), F.col("pollutant"))))
-        .otherwise(code)
-        .alias("method"),
-    )
-
-
 def _periods(o3d_pollutants: list[str]) -> F.Column:
     """Annual period always; ozone-day (annual / 365) for the listed pollutants."""
     return F.filter(
@@ -377,23 +366,6 @@ def document_rows(
     return header.unionByName(body).unionByName(footer)
 
 
-def document_lines(rows: DataFrame, doc_keys: list[str]) -> DataFrame:
-    """Split document rows into numbered lines (for scanning them back).
-
-    ``line_no`` orders the lines of a document: (part, sort_key, line in
-    row) are packed into one sortable number via a dense rank of the row
-    keys within the document; the rank window is partitioned by document
-    and holds only one row per county, so no task holds more than one
-    document's row keys.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*doc_keys).orderBy("part", "sort_key")
-    ranked = rows.withColumn("__row", F.dense_rank().over(w))
-    lines = ranked.select(*doc_keys, "__row", F.posexplode(F.split("text", "\n")).alias("__pos", "line"))
-    return lines.select(*doc_keys, (F.col("__row") * 1_000_000 + F.col("__pos")).cast("long").alias("line_no"), "line")
-
-
 def write_documents(rows: DataFrame, doc_keys: list[str], path: str, mode: str = "append") -> None:
     """Write each document as one text file under ``path/<key>=<value>/``.
 

@@ -169,6 +169,17 @@ def submission_grid(
 DOC_KEYS = ["scenario", "year"]
 
 
+def report_unknown_methods(p: Pipeline, path: str) -> None:
+    """Write the submission's pollutants that have no calculation method code.
+
+    Their records are written with an empty method code, so a document is
+    never left incomplete; the regulator's intake rejects them, and this
+    table says which.
+    """
+    unknown = SB.method_codes(p.pollutant_periods.select("pollutant").distinct()).filter("error")
+    ST.write_findings(unknown, f"{path}/pollutants_without_method")
+
+
 def _documents(grid: DataFrame, created: str) -> DataFrame:
     docs = grid.select(*DOC_KEYS).distinct().withColumn(
         "doc_id", F.concat(F.lit("nonpoint-"), F.col("scenario"), F.lit("-"), F.col("year").cast("string"))
@@ -199,7 +210,9 @@ def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int =
     p = Pipeline(spark, data_dir)
     grids = [grid_of(p, s, year) for s in SCENARIOS]
     grid = grids[0].unionByName(grids[1])
-    path = f"{job_folder(spark, 'nonpoint_submission', data_dir)}/run={ST.new_version()}"
+    root = job_folder(spark, "nonpoint_submission", data_dir)
+    report_unknown_methods(p, f"{root}/findings")
+    path = f"{root}/run={ST.new_version()}"
     SB.write_documents(_documents(grid, _now()), DOC_KEYS, path, mode="error")
     return publish(_scan_written(spark, path).drop("doc_year"), "scenario string, " + SCANNED_SCHEMA)
 
@@ -229,8 +242,10 @@ def produce_trend_submissions(
     missing ones are written in one job, appended beside them. Returns one
     row per document: (scenario, year, locations, records, written_now).
     """
-    root = path or f"{job_folder(spark, 'trend_submissions', data_dir)}/documents"
+    job = job_folder(spark, "trend_submissions", data_dir)
+    root = path or f"{job}/documents"
     p = Pipeline(spark, data_dir)
+    report_unknown_methods(p, f"{job}/findings")
     done = finished_documents(spark, root)
     grids = [grid_of(p, s, None) for s in SCENARIOS]
     grid = grids[0].unionByName(grids[1]).filter(F.col("year").between(first_year, last_year))
