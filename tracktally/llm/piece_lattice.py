@@ -1,6 +1,7 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-Every different word is exploded into its substrings, which an equi-join with
+Words are cut where no piece has the two characters next to each other, which
+leaves fewer and shorter ones. Every different one is exploded into its substrings, which an equi-join with
 the piece table turns into the edges of the word's lattice. The edges are
 grouped by word, and a fold with Spark's higher-order functions picks the path:
 
@@ -55,6 +56,7 @@ class Pieces:
             raise ValueError("pieces reach from one word into the next")
         if processor.decode(processor.encode(" x  y ")) != " x  y ":
             raise ValueError("the model changes white space before it encodes")
+        self.pairs = {p[i : i + 2] for p, _, _ in self.rows for i in range(len(p) - 1)}
         scores = [s for _, _, s in self.rows]
         self.merges = all(s == int(s) for s in scores)  # ranks of merges are whole numbers
 
@@ -63,6 +65,12 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
 
 
+def _parts(word: str, pairs: set[str]) -> list[str]:
+    """The word, cut between characters that are together in no piece."""
+    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in pairs), len(word)]
+    return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """Adds ``ids`` to rows of ``bucket`` and ``word``, which must be distinct and at most ``LONGEST_WORD`` long."""
     ranked = sorted(pieces.rows, key=lambda r: (-r[2], r[1]))
@@ -126,19 +134,25 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     key = [c for c in ("doc_id", "text") if c in docs.columns]
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
 
-    def packed(texts: pa.ChunkedArray) -> dict[int, list[str]]:
-        """The different words of a block by bucket, in order."""
+    pairs = pieces.pairs
+
+    def divided(texts: pa.ChunkedArray) -> dict[str, list[str]]:
+        """The parts of each different word of a block."""
         found: set[str] = set()
         for text in texts:
             found.update(_words(text.as_py()))
+        return {w: _parts(w, pairs) for w in found}
+
+    def packed(words: dict[str, list[str]]) -> dict[int, list[str]]:
+        """The different parts by bucket, in order."""
         out: dict[int, list[str]] = {}
-        for word in sorted(found):
+        for word in sorted({p for parts in words.values() for p in parts}):
             if len(word) <= LONGEST_WORD:
                 out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
         return out
 
     def send(table: pa.Table) -> pa.Table:
-        lists = packed(table["text"])
+        lists = packed(divided(table["text"]))
         block = table["_block"][0].as_py()
         return pa.table({"block": pa.array([block] * len(lists), pa.int32()), "bucket": pa.array(lists, pa.int32()), "words": pa.array(map(" ".join, lists.values()), pa.string())})
 
@@ -153,16 +167,18 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         import sentencepiece
 
-        lists, known = packed(texts["text"]), {}
+        words, known = divided(texts["text"]), {}
+        lists = packed(words)
         for bucket, ids in zip(answers["bucket"].to_pylist(), answers["ids"], strict=True):
             known.update(zip(lists[bucket], ids.as_py(), strict=True))
         library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         lead = len(library.encode("\n"))
 
-        def ids_of(word: str) -> list[int]:
-            return known[word] if len(word) <= LONGEST_WORD else library.encode("\n" + word)[lead:]
+        def ids_of(part: str) -> list[int]:
+            return known[part] if len(part) <= LONGEST_WORD else library.encode("\n" + part)[lead:]
 
-        rows = ([i for w in _words(text.as_py()) for i in ids_of(w)] for text in texts["text"])
+        coded = {w: [i for p in parts for i in ids_of(p)] for w, parts in words.items()}
+        rows = ([i for w in _words(text.as_py()) for i in coded[w]] for text in texts["text"])
         return texts.select(fields).append_column("piece_ids", pa.array(rows, pa.list_(pa.int32())))
 
     lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition("bucket")
