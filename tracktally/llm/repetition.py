@@ -69,7 +69,7 @@ def _measure(piece: Piece) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(piece.data == 10)
     line_start = np.union1d(breaks + 1, piece.bounds[:-1])
     line_start = line_start[line_start < len(piece.data)]
-    line_end = np.append(line_start[1:], len(piece.data))
+    line_end = np.append(line_start[1:], len(piece.data))[: len(line_start)]
     line_end -= piece.data[line_end - 1] == 10
     full = np.searchsorted(piece.start, line_end) > np.searchsorted(piece.start, line_start)
     line_start, line_end = line_start[full], line_end[full]
