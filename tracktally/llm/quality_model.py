@@ -8,13 +8,14 @@ function of them is the probability of good quality.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tracktally.llm.words import pieces
+
 #: Bytes that a filter sees, filters, bytes between two looks, and bytes in a chunk.
 WIDTH, FILTERS, STRIDE, CHUNK = 8, 16, 2, 256
 #: Most labelled documents of each class to learn from, and their longest text in bytes.
@@ -117,21 +118,23 @@ def held_out(doc_id: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learns from labelled documents that are not held out.
 
-    At most ``SAMPLE`` documents of each class, of at most ``SAMPLE_BYTES``
-    bytes each, come to the driver: the first by a hash of the id.
+    Of each class the first ``SAMPLE`` ids by their hash are taken; those of
+    their texts that have at most ``SAMPLE_BYTES`` bytes come to the driver.
+    Rows without an id or a label of 0 or 1, and ids with both labels, teach
+    nothing. Without any labels the model gives every text the same score.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most").drop("most")
-    known = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES).join(labels, "doc_id")
     share = labels.agg(F.avg("quality")).first()[0]
-    rows = [r for q in (0, 1) for r in known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE).collect()]
+    bad, good = (labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(SAMPLE) for q in (0, 1))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    known = texts.join(F.broadcast(bad.union(good)), "doc_id").dropDuplicates(["doc_id"])  # at most 2 * SAMPLE ids
+    rows = sorted(known.collect(), key=lambda r: r["doc_id"])
     return train([r["text"].encode() for r in rows], np.array([r["quality"] for r in rows], np.float32), 0.5 if share is None else share)
 
 
 def quality_score(spark: SparkSession, model: Model, text: Column) -> Column:
     """The model's score of each text, from 0 to 1. A null text counts as empty."""
-    from tracktally.llm.words import pieces
-
     shared = spark.sparkContext.broadcast(model)
 
     def run(texts: pa.Array) -> pa.Array:
