@@ -153,7 +153,7 @@ def audit_coverage(
     carrier_groups: DataFrame,
     fuel_usage: DataFrame,
     county_shares: DataFrame,
-    classified: DataFrame,
+    links: DataFrame,
 ) -> DataFrame:
     """Keys found on one side only, as (kind, value) findings.
 
@@ -188,7 +188,8 @@ def audit_coverage(
         .join(c1_counties, "stcntyfips", "left_anti")
         .select(F.lit("share_no_track").alias("kind"), F.col("stcntyfips").cast("string").alias("value"))
     )
-    link_no_county = classified.filter(F.col("stcntyfips").isNull()).select(
+    in_state = F.col("stateab") == C.STATE_AB  # of any network group
+    link_no_county = links.filter(in_state & F.col("stcntyfips").isNull()).select(
         F.lit("link_no_county").alias("kind"), F.col("fraarcid").cast("string").alias("value")
     )
     return no_group.unionByName(no_fuel).unionByName(no_track).unionByName(share_no_track).unionByName(link_no_county)

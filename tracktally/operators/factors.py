@@ -225,14 +225,14 @@ def emission_factors(speciation: DataFrame, rates: DataFrame, source_files: Data
     expected = expected_pollutants(source_files)
     template = _with_years(factor_template(attrs, expected)).withColumn("pol_type", F.lit("CAP"))
     labels = TF.pollutant_labels(source_files)
-    co2_desc = labels.filter(F.col("pollutant") == "CO2").select(F.col("poldesc").alias("__co2_desc"))
+    co2_desc = labels.filter(F.col("pollutant") == "CO2").groupBy("pollutant").agg(F.min("poldesc").alias("__co2_desc"))
 
     closed = template.filter(F.col("pollutant").isin("CO", "NH3", "SO2"))
     co2 = (
         template.filter(F.col("pollutant") == "CO")
         .withColumn("pollutant", F.lit("CO2"))
         .withColumn("pol_type", F.lit("GHG"))
-        .join(F.broadcast(co2_desc.limit(1)), F.lit(True), "left")
+        .join(F.broadcast(co2_desc), "pollutant", "left")
         .withColumn("pol_desc", F.col("__co2_desc"))
         .drop("__co2_desc")
     )
@@ -247,6 +247,9 @@ def emission_factors(speciation: DataFrame, rates: DataFrame, source_files: Data
     )
 
 
-def missing_factor_cells(factors: DataFrame) -> DataFrame:
-    """Cells of the factor grid whose factor is null."""
-    return factors.filter(F.col("em_fac").isNull()).select("scc", "pollutant", "anals_yr")
+def missing_factor_cells(factors: DataFrame, expected: DataFrame) -> DataFrame:
+    """Cells (SCC, pollutant, year) without a factor: expected but absent, or null."""
+    grid = _with_years(expected.select("scc", "pollutant").distinct()).select("scc", "pollutant", "anals_yr")
+    found = factors.filter(F.col("em_fac").isNotNull()).select("scc", "pollutant", "anals_yr")
+    null = factors.filter(F.col("em_fac").isNull()).select("scc", "pollutant", "anals_yr")
+    return grid.unionByName(null).distinct().join(found, ["scc", "pollutant", "anals_yr"], "left_anti")

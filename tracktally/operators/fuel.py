@@ -285,12 +285,11 @@ def link_fuel_from_rows(
 def fuel_per_mile(carrier_rows: DataFrame, fuel: DataFrame) -> DataFrame:
     """Statewide gallons per track mile by fuel category (ratio of sums).
 
-    Miles are summed per (carrier, fuel category) and matched to carriers
-    with a surveyed amount; both sides are then summed per category.
+    Miles are summed per (carrier, fuel category) of the surveyed carriers,
+    also where the amount is missing; both sides are then summed per category.
     """
     miles = carrier_rows.groupBy("carrier", "friylab").agg(F.sum("miles").alias("miles"))
-    amounts = fuel.filter(F.col("st_fuel_consmp").isNotNull())
-    both = miles.join(amounts, ["carrier", "friylab"], "inner")
+    both = miles.join(fuel, ["carrier", "friylab"], "inner")
     out = both.groupBy("friylab").agg(
         F.sum("st_fuel_consmp").alias("gallons"), F.sum("miles").alias("miles")
     )

@@ -229,14 +229,15 @@ def xml_escape(col: F.Column) -> F.Column:
 
 
 def decimal_text(col: F.Column) -> F.Column:
-    """A double as plain decimal text (no exponent), trailing zeros removed.
+    """A double as text in full precision: plain decimals, trailing zeros removed.
 
-    Java's ``%f`` prints the shortest digits that identify the double and
+    Values below a millionth have an exponent, which keeps all their digits. Java's ``%f`` prints the shortest digits that identify the double and
     pads with zeros, so stripping the zeros leaves the value's own digits.
     """
     plain = F.format_string("%.18f", col)
     trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", "")
-    return F.when(col.isNull(), F.lit(None)).when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+    tiny = (F.abs(col) < 1e-6) & (col != 0)
+    return F.when(col.isNull(), F.lit(None)).when(tiny, col.cast("string")).when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
 
 
 def _el(tag: str, value: F.Column, indent: int) -> F.Column:

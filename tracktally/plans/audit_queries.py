@@ -38,7 +38,7 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     rows = FU.apply_carrier_rules(p.t.rail_links, p.t.carrier_groups)
     out = AU.audit_coverage(
-        rows, p.t.carrier_groups, p.t.fuel_usage, p.t.county_shares, FU.classify_links(p.t.rail_links)
+        rows, p.t.carrier_groups, p.t.fuel_usage, p.t.county_shares, p.t.rail_links
     )
     return publish(out, "kind string, value string")
 

@@ -117,7 +117,7 @@ UNION ALL
 SELECT 'share_no_track', CAST(FIPS AS VARCHAR) FROM county_shares
 WHERE NOT EXISTS (SELECT 1 FROM c1_counties c WHERE c.stcntyfips = county_shares.FIPS)
 UNION ALL
-SELECT 'link_no_county', CAST(fraarcid AS VARCHAR) FROM classified WHERE stcntyfips IS NULL"""
+SELECT 'link_no_county', CAST(fraarcid AS VARCHAR) FROM grouped WHERE stcntyfips IS NULL"""
 )
 
 AUDIT_SHARES_SQL = (

@@ -34,6 +34,7 @@ def speciation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "scc string, data_category_code string, scc_description_level_4 string, "
         "sector_description string, input_pollutant_code string, input_pollutant_description string, "
         "output_pollutant_code string, output_pollutant_description string, multiplication_factor double",
+        digits=None,
     )
 
 

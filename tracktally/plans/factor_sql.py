@@ -79,11 +79,11 @@ SELECT a.scc, a.scc_description_level_4, e.pollutant, e.pol_desc
 FROM attrs a JOIN expected e ON e.scc = a.scc WHERE e.pol_type = 'CAP'"""
 )
 
-SPECIATION_PROFILES_SQL = f"""
+SPECIATION_PROFILES_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM speciation)
 SELECT scc_assignment AS scc, data_category_code, scc_description_level_4, sector_description,
        input_pollutant_code, input_pollutant_description, output_pollutant_code,
-       output_pollutant_description, {r('multiplication_factor')} AS multiplication_factor
+       output_pollutant_description, multiplication_factor
 FROM rows"""
 
 LEAD_PROFILE_SQL = f"""

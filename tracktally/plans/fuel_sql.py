@@ -236,7 +236,6 @@ carrier_miles AS (SELECT carrier, friylab, sum(miles) AS miles FROM rules GROUP
 matched AS (
   SELECT m.friylab, m.miles, f.st_fuel_consmp FROM carrier_miles m
   JOIN fuel f ON f.carrier = m.carrier AND f.friylab = m.friylab
-  WHERE f.st_fuel_consmp IS NOT NULL
 )
 SELECT friylab, {r('sum(st_fuel_consmp)')} AS gallons, {r('sum(miles)')} AS miles,
        {r('sum(st_fuel_consmp) / nullif(sum(miles), 0)')} AS gal_per_mile

@@ -41,7 +41,7 @@ def link_fuel_job(spark: SparkSession, data_dir: str, out: str, run_date: str |
     ST.write_snapshot(AU.lost_fuel(written, totals, fuel), f"{out}/lost_fuel", day)
     rows = FU.apply_carrier_rules(p.t.rail_links, p.t.carrier_groups)
     coverage = AU.audit_coverage(
-        rows, p.t.carrier_groups, p.t.fuel_usage, p.t.county_shares, FU.classify_links(p.t.rail_links)
+        rows, p.t.carrier_groups, p.t.fuel_usage, p.t.county_shares, p.t.rail_links
     )
     ST.write_snapshot(coverage, f"{out}/coverage", day)
     return day
@@ -61,7 +61,7 @@ def build_emission_factors(spark: SparkSession, data_dir: str, run_date: str | N
     p = Pipeline(spark, data_dir)
     day = ST.write_snapshot(p.factors, f"{out}/factors", run_date)
     back = spark.read.parquet(f"{out}/factors").filter(F.col("run_date") == day)
-    ST.write_snapshot(FA.missing_factor_cells(back), f"{out}/missing_factors", day)
+    ST.write_snapshot(FA.missing_factor_cells(back, FA.expected_pollutants(p.t.source_files)), f"{out}/missing_factors", day)
     return publish(
         back,
         "scc string, scc_description_level_4 string, pollutant string, pol_type string, anals_yr int, em_fac double",

@@ -16,13 +16,16 @@ from tracktally.functions.expressions import sig_round
 SIGNIFICANT_DIGITS = 9
 
 
-def publish(df: DataFrame, columns: str, digits: int = SIGNIFICANT_DIGITS) -> DataFrame:
-    """Select ``columns`` ("name type, ...") in order, cast, and round doubles."""
+def publish(df: DataFrame, columns: str, digits: int | None = SIGNIFICANT_DIGITS) -> DataFrame:
+    """Select ``columns`` ("name type, ...") in order, cast, and round doubles.
+
+    Delivered values are not sums: tables of them pass ``digits=None`` and keep every digit.
+    """
     out = []
     for spec in columns.split(","):
         name, typ = spec.strip().rsplit(" ", 1)
         c = F.col(f"`{name}`").cast(typ)
-        if typ == "double":
+        if typ == "double" and digits is not None:
             c = sig_round(c, digits)
         out.append(c.alias(name))
     return df.select(*out)

@@ -46,11 +46,14 @@ def work_root(spark: SparkSession) -> str:
     This is the checkpoint folder the cluster configures
     (``spark.checkpoint.dir``). Only when none is configured, as in local
     runs and tests, a fresh local folder is created and set as the
-    checkpoint folder.
+    checkpoint folder. On a cluster a missing setting is an error, since
+    executors would not see each other's files.
     """
     found = checkpoint_dir(spark)
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.partition("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tracktally-work-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -1,8 +1,8 @@
 """Written stage tables: dated snapshots, replaceable tables and reports.
 
-* Snapshots: a stage output is written under ``run_date=<date>`` with
-  dynamic partition overwrite, so publishing a date replaces only that
-  date; readers take the latest date.
+* Snapshots: a stage output is written under ``run_date=<date>``, so
+  publishing a date replaces only that date, also by an empty result;
+  readers take the latest date that has rows.
 * Replaceable tables: every write goes to a new ``version=<n>`` folder in
   one job; a version becomes visible only when its job commits, and
   readers take the highest committed version, so a reader never sees a
@@ -30,14 +30,7 @@ def write_snapshot(df: DataFrame, path: str, run_date: str | None = None, fmt: s
     the run date used.
     """
     day = run_date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
-    (
-        df.withColumn("run_date", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .format(fmt)
-        .save(path)
-    )
+    df.write.mode("overwrite").format(fmt).save(f"{path}/run_date={day}")
     return day
 
 
