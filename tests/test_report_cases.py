@@ -6,8 +6,11 @@ Every table here is made up for the test.
 from pyspark.sql import functions as F
 
 from tracktally import config as C
+from tracktally.operators import factors as FA
+from tracktally.operators import fuel as FU
 from tracktally.operators import reports as RP
 from tracktally.operators import submissions as SB
+from tracktally.sources import stage_tables as ST
 
 ROLLUP = (
     "year int, stcntyfips int, county_name string, scc string, scc_description_level_4 string, "
@@ -62,14 +65,11 @@ def test_nonpoint_staging_rows(spark):
     assert {r["unit"] for r in out.collect()} == {"TON"}
 
 
-def test_point_staging_rows_per_register_unit(spark):
+def test_point_staging_reports_a_yard_once(spark):
     ids = spark.createDataFrame([(7, 70, 700), (7, 71, 701)], "eis_facility_id bigint, eis_unit_id bigint, eis_process_id bigint")
     out = SB.point_staging(_scenario_rows(spark), ids, 2019)
     got = sorted((r["eis_unit_id"], r["period"], r["pollutant"], r["total_emissions"]) for r in out.collect())
-    assert got == [
-        (70, "A", "NOX", 730.0), (70, "A", "SO2", 1.0), (70, "O3D", "NOX", 2.0),
-        (71, "A", "NOX", 730.0), (71, "A", "SO2", 1.0), (71, "O3D", "NOX", 2.0),
-    ]
+    assert got == [(70, "A", "NOX", 730.0), (70, "A", "SO2", 1.0), (70, "O3D", "NOX", 2.0)]
     assert {r["operating_type"] for r in out.collect()} == {"R"}
 
 
@@ -94,3 +94,24 @@ def test_submission_grid_fills_absent_cells_with_zero(spark):
     assert got[(1, "2285002006", "O3D", "NOX")] == (1.0, False)
     assert got[(2, "2285002010", "A", "CO")] == (0.0, True)
     assert out.filter(F.col("method").isNull()).count() == 0
+
+
+def test_fuel_per_mile_keeps_miles_of_a_carrier_without_an_amount(spark):
+    rows = spark.createDataFrame([("A", "Fcat", 3.0), ("B", "Fcat", 1.0)], "carrier string, friylab string, miles double")
+    fuel = spark.createDataFrame([("A", "Fcat", 8.0), ("B", "Fcat", None)], "carrier string, friylab string, st_fuel_consmp double")
+    assert [tuple(r) for r in FU.fuel_per_mile(rows, fuel).collect()] == [("Fcat", 8.0, 4.0, 2.0)]
+
+
+def test_expected_factor_without_any_row_is_reported(spark):
+    factors = spark.createDataFrame([("1", "CO", 2011, 2.0), ("1", "CO", 2012, None)], "scc string, pollutant string, anals_yr int, em_fac double")
+    expected = spark.createDataFrame([("1", "CO"), ("1", "PB")], "scc string, pollutant string")
+    missing = {(r.pollutant, r.anals_yr) for r in FA.missing_factor_cells(factors, expected).collect()}
+    years = range(C.FIRST_YEAR, C.LAST_YEAR + 1)
+    assert missing == {("PB", y) for y in years} | {("CO", y) for y in years if y != 2011}
+
+
+def test_empty_snapshot_replaces_its_date(spark, tmp_path):
+    rows = spark.createDataFrame([(1,)], "a int")
+    ST.write_snapshot(rows, f"{tmp_path}/t", "2020-01-01")
+    ST.write_snapshot(rows.limit(0), f"{tmp_path}/t", "2020-01-01")
+    assert spark.read.parquet(f"{tmp_path}/t/run_date=2020-01-01").count() == 0

@@ -118,11 +118,12 @@ def point_staging(
 ) -> DataFrame:
     """Yard staging rows of one year with register ids: A, plus O3D for three.
 
-    Operating type R, unit TON, method 8. A yard listed twice in the
-    register gives a row per unit.
+    Operating type R, unit TON, method 8. A yard listed more than once in the
+    register reports its tons once, on its first unit and process.
     """
     rows = scenario_rows.filter((F.col("year") == year) & (F.col("scc") == C.SCC_YARD))
-    ids = identifiers.select("eis_facility_id", "eis_unit_id", "eis_process_id")
+    first = F.min(F.struct("eis_unit_id", "eis_process_id")).alias("first")
+    ids = identifiers.groupBy("eis_facility_id").agg(first).select("eis_facility_id", "first.*")
     rows = rows.join(ids, "eis_facility_id", "left")
     out = rows.select(
         "year", "stcntyfips", "eis_facility_id", "eis_unit_id", "eis_process_id", "pollutant", "tons",

@@ -62,7 +62,10 @@ POINT_STAGING_SQL = (
 yard_ids AS (
   SELECT y.eis_facility_id, f.eis_unit_id, f.eis_process_id
   FROM (SELECT DISTINCT eis_facility_id FROM weights) y
-  LEFT JOIN facility_register f ON f.eis_facility_id = y.eis_facility_id
+  LEFT JOIN (
+    SELECT DISTINCT ON (eis_facility_id) eis_facility_id, eis_unit_id, eis_process_id FROM facility_register
+    ORDER BY eis_facility_id, eis_unit_id NULLS FIRST, eis_process_id NULLS FIRST
+  ) f ON f.eis_facility_id = y.eis_facility_id
 ),
 yard_rows AS (
   SELECT c.year, c.stcntyfips, c.eis_facility_id, i.eis_unit_id, i.eis_process_id, c.pollutant,
@@ -403,7 +406,10 @@ _POINT_BOTH_CTE = f"""
 yard_ids AS (
   SELECT y.eis_facility_id, f.eis_unit_id, f.eis_process_id
   FROM (SELECT DISTINCT eis_facility_id FROM weights) y
-  LEFT JOIN facility_register f ON f.eis_facility_id = y.eis_facility_id
+  LEFT JOIN (
+    SELECT DISTINCT ON (eis_facility_id) eis_facility_id, eis_unit_id, eis_process_id FROM facility_register
+    ORDER BY eis_facility_id, eis_unit_id NULLS FIRST, eis_process_id NULLS FIRST
+  ) f ON f.eis_facility_id = y.eis_facility_id
 ),
 yard_rows AS (
   SELECT 'controlled' AS scenario, year, stcntyfips, eis_facility_id, pollutant, controlled_em_quant_ton AS tons
