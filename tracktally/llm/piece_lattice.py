@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Text bytes in a block, on average.
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 12 << 20
 #: Longest word, in code points, whose substrings become rows. Longer ones, such as
 #: embedded data, are encoded where they stand by the library, to the same result.
 LONGEST_WORD = 48
@@ -130,7 +130,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
     docs = docs.drop("piece_ids")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, buckets = total // BLOCK_BYTES + 1, total // (BLOCK_BYTES // 4) + 8
+    blocks, buckets = total // BLOCK_BYTES + 1, total // (BLOCK_BYTES // 2) + 8
     key = [c for c in ("doc_id", "text") if c in docs.columns]
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
 
@@ -182,7 +182,9 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         return texts.select(fields).append_column("piece_ids", pa.array(rows, pa.list_(pa.int32())))
 
     lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition("bucket")
-    words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", " ")).alias("word")).distinct()
+    words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", " ")).alias("word"), "block")
+    # Asking for the block keeps this reader's columns equal to the other's, so Spark makes and deals the lists once.
+    words = words.groupBy("bucket", "word").agg(F.min("block").alias("block")).where("block >= 0").select("bucket", "word")
     answers = lists.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket")).applyInArrow(answer, "block int, bucket int, ids array<array<int>>")
     schema = docs.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
     return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
