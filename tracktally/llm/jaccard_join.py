@@ -248,11 +248,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("parts").alias("parts"))
 
     postings = _postings(docs, "text", size, percent, order)
-    hub = F.max(F.struct("common", "node", "n", "place")).alias("hub")
-    shared = postings.groupBy("gram").agg(hub, F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram", "hub")
-    listed = postings.join(shared, "gram").drop("common").checkpoint()
+    shared = postings.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram")
+    listed = postings.join(shared, "gram", "left_semi").checkpoint()
 
-    near = listed.where("node != hub.node").where(_can_reach(percent, "n", "place", "hub.n", "hub.place"))
+    hubs = listed.groupBy("gram").agg(F.max(F.struct("common", "node", "n", "place")).alias("hub"))
+    near = listed.join(hubs, "gram").where("node != hub.node").where(_can_reach(percent, "n", "place", "hub.n", "hub.place"))
     near = near.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
     found = _links(near, nodes, docs, "text", size, percent, order).checkpoint()
     groups = connected_components(found)
