@@ -83,8 +83,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document, and whether they decode to its text."""
+    """Piece ids of every document; ``piece_lattice.decode`` turns them back into its text."""
     pieces = piece_lattice.Pieces(_tokenizer("piece_bpe_32k.model"))
     coded = piece_lattice.encode(_table(spark, folder, "documents").select("doc_id", "text"), pieces)
-    restored = piece_lattice.decode(spark, pieces, F.col("piece_ids")) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", restored.alias("restored"))
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
