@@ -103,12 +103,16 @@ def test_piece_encoding_equals_the_library(spark):
 
     pieces = piece_lattice.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces.model)
-    docs = _docs(spark, 20)
+    spaces = [(1, t, "a") for t in (" ", "a  ", " b" + " " * 90 + "c", "\n", " \n\n x\ty ", "日本語 と 😀😀", "Q9z" * 40, "\x00 end")]
+    docs = _docs(spark, 20).drop("shard").union(spark.createDataFrame(spaces))
     coded = piece_lattice.encode(docs, pieces)
     rows = coded.withColumn("again", piece_lattice.decode(spark, pieces, F.col("piece_ids"))).collect()
     assert len(rows) == docs.count()
     for r in rows:
         assert r.piece_ids == library.encode(r.text or "") and r.again == (r.text or "")
+    bars = spark.createDataFrame([("a▁b ▁ c",), ("▁",)], "text string")  # the model's own sign for a space
+    assert all(r.piece_ids == library.encode(r.text) for r in piece_lattice.encode(bars, pieces).collect())
+    assert piece_lattice.encode(docs.limit(0), pieces).count() == 0
 
 
 def test_best_scoring_path(spark):

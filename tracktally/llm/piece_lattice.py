@@ -1,44 +1,47 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-Words are cut where no piece has the two characters next to each other, which
-leaves fewer and shorter ones. Every different one is exploded into its substrings, which an equi-join with
-the piece table turns into the edges of the word's lattice. The edges are
-grouped by word, and a fold with Spark's higher-order functions picks the path:
+Texts are cut where no piece has the two characters next to each other, so no
+piece reaches from one part into the next. Every different part is exploded
+into its substrings, which an equi-join with the piece table turns into the
+edges of the part's lattice. The edges are grouped by part, and a fold with
+Spark's higher-order functions picks the path:
 
 * for a unigram model the path with the highest total score (Viterbi);
 * for a BPE model the path that its merges lead to, best score first, leftmost
   among equals. Total scores say nothing there, since they are merge ranks.
 
-Texts are dealt into blocks of bounded size. A block sends its different words
-once, packed by a checksum, and gets their ids back, so words are encoded once
-for the whole corpus and texts move once.
+Texts are dealt into blocks of bounded size. A block sends its different parts
+once, packed by a hash, and gets their ids back, so parts are encoded once for
+the whole corpus and texts move once. Blocks are handled as Arrow and numpy
+arrays; no Python string is made for a part.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tracktally.llm.words import span_hashes
+
 #: Text bytes in a block, on average.
 BLOCK_BYTES = 8 << 20
-#: Longest word, in code points, whose substrings become rows. Longer ones, such as
+#: Longest part, in code points, whose substrings become rows. Longer ones, such as
 #: embedded data, are encoded where they stand by the library, to the same result.
-LONGEST_WORD = 48
+LONGEST_PART = 48
 #: What an unknown character costs below the worst piece.
 UNKNOWN = 10.0
+#: Bytes of text that are cut at a time.
+_STEP = 1 << 20
 
 _SPACE = "▁"
-#: No piece reaches over the beginning of a run of spaces or over a line break.
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
 
 
 class Pieces:
-    """The piece table of a model file."""
+    """The piece table of a model file, with plain spaces."""
 
     def __init__(self, model_file: str) -> None:
         import sentencepiece
@@ -47,48 +50,87 @@ class Pieces:
             self.model = file.read()
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         ids = range(processor.get_piece_size())
-        self.names = [processor.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))]
-        self.rows = [(self.names[i], i, float(processor.get_score(i))) for i in plain]
+        self.rows = [(processor.id_to_piece(i).replace(_SPACE, " "), i, float(processor.get_score(i))) for i in plain]
         self.first_byte = next((i for i in ids if processor.is_byte(i)), None)
         self.unknown = processor.unk_id()
-        if any(_SPACE in p.lstrip(_SPACE) or "\n" in p for p, _, _ in self.rows):
-            raise ValueError("pieces reach from one word into the next")
+        if any("\n" in p for p, _, _ in self.rows):
+            raise ValueError("pieces reach over line breaks")
         if processor.decode(processor.encode(" x  y ")) != " x  y ":
             raise ValueError("the model changes white space before it encodes")
-        self.pairs = {p[i : i + 2] for p, _, _ in self.rows for i in range(len(p) - 1)}
         scores = [s for _, _, s in self.rows]
         self.merges = all(s == int(s) for s in scores)  # ranks of merges are whole numbers
 
-
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
-
-
-def _parts(word: str, pairs: set[str]) -> list[str]:
-    """The word, cut between characters that are together in no piece."""
-    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in pairs), len(word)]
-    return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, and whether two numbers are next to each other in a piece."""
+        pairs = {p[i : i + 2] for p, _, _ in self.rows for i in range(len(p) - 1)}
+        number = np.zeros(0x110000, np.uint16)
+        points = sorted({ord(c) for pair in pairs for c in pair})
+        number[points] = np.arange(1, len(points) + 1)
+        together = np.zeros((len(points) + 1, len(points) + 1), bool)
+        for a, b in pairs:
+            together[number[ord(a)], number[ord(b)]] = True
+        return number, together
+
+
+def _parts(texts: pa.ChunkedArray, number: np.ndarray, together: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts in order, and the place of each text's first one, and the end."""
+    text = pc.replace_substring(texts.combine_chunks().cast(pa.large_string()).fill_null(""), _SPACE, " ")
+    lead = pc.if_else(pc.equal(text, ""), "", " ").cast(pa.large_string())
+    text = pc.binary_join_element_wise(lead, text, pa.scalar("", pa.large_string()))
+    _, offsets, data = text.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[text.offset : text.offset + len(text) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[bounds] = True
+    at, before = 0, 0
+    while at < len(data):
+        stop = min(at + _STEP, len(data))
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        step = data[at:stop]
+        kind = number[np.frombuffer(step.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        apart = ~together[np.concatenate([[before], kind[:-1]]), kind]
+        begins[at + np.flatnonzero((step & 0xC0) != 0x80)[apart]] = True
+        at, before = stop, kind[-1]
+    cuts = np.flatnonzero(begins)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return parts.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _packed(parts: pa.LargeStringArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the parts that the lattice encodes, by bucket and then by text, and their buckets."""
+    _, offsets, data = parts.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    bucket = (span_hashes(np.frombuffer(data or b"", np.uint8), cuts[:-1], cuts[1:]) % np.uint64(buckets)).astype(np.int32)
+    related = pc.and_(pc.less_equal(pc.utf8_length(parts), LONGEST_PART), pc.not_equal(parts, "\n")).to_numpy(zero_copy_only=False)
+    order = pc.sort_indices(parts).to_numpy().astype(np.int64)
+    order = order[related[order]]
+    order = order[np.argsort(bucket[order], kind="stable")]
+    return order, bucket[order]
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Adds ``ids`` to rows of ``bucket`` and ``word``, which must be distinct and at most ``LONGEST_WORD`` long."""
+    """Adds ``ids`` to rows of ``bucket`` and ``word``, which must be distinct and at most ``LONGEST_PART`` long."""
     ranked = sorted(pieces.rows, key=lambda r: (-r[2], r[1]))
     table = [(p, (rank << 32) + i, s) for rank, (p, i, s) in enumerate(ranked)]
     table = words.sparkSession.createDataFrame(table, "piece string, code bigint, score double")
     longest = max(len(p) for p, _, _ in pieces.rows)
+    # The explosion keeps the order of these numbers, so sorting its rows by them to group them is one pass.
+    words = words.withColumn("number", F.monotonically_increasing_id())
     spans = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("s"))
     spans = spans.select("*", F.explode(F.expr(f"sequence(s + 1, least(s + {longest}, length(word)))")).alias("t"))
     spans = spans.withColumn("piece", F.expr("substring(word, s + 1, t - s)"))
     edges = spans.join(F.broadcast(table), "piece", "left").where("code is not null or t = s + 1")  # the table is as large as the model
     code = F.expr(f"coalesce(code, {_NO_PIECE}) + shiftleft(cast(s * 64 + t as bigint), 20)")
     if pieces.merges:
-        lattice = edges.groupBy("bucket", "word").agg(F.collect_list(code).alias("edges"))
+        lattice = edges.groupBy("number", "bucket").agg(F.first("word").alias("word"), F.collect_list(code).alias("edges"))
         path = f"transform(array({_BY_MERGES}), cuts -> {_EDGES_BETWEEN})[0]"
     else:
         cost = -F.coalesce("score", F.lit(ranked[-1][2] - UNKNOWN))
         edge = F.struct(cost.alias("cost"), F.col("s"), F.col("t"), code.alias("code"))
-        lattice = edges.groupBy("bucket", "word").agg(F.collect_list(edge).alias("edges"))
+        lattice = edges.groupBy("number", "bucket").agg(F.first("word").alias("word"), F.collect_list(edge).alias("edges"))
         path = _BY_SCORE
     if pieces.first_byte is None:
         fallback = f"array({pieces.unknown})"
@@ -133,59 +175,60 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     blocks, buckets = total // BLOCK_BYTES + 1, total // (BLOCK_BYTES // 2) + 8
     key = [c for c in ("doc_id", "text") if c in docs.columns]
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
-
-    pairs = pieces.pairs
-
-    def divided(texts: pa.ChunkedArray) -> dict[str, list[str]]:
-        """The parts of each different word of a block."""
-        found: set[str] = set()
-        for text in texts:
-            found.update(_words(text.as_py()))
-        return {w: _parts(w, pairs) for w in found}
-
-    def packed(words: dict[str, list[str]]) -> dict[int, list[str]]:
-        """The different parts by bucket, in order."""
-        out: dict[int, list[str]] = {}
-        for word in sorted({p for parts in words.values() for p in parts}):
-            if len(word) <= LONGEST_WORD:
-                out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-        return out
+    shared = docs.sparkSession.sparkContext.broadcast((pieces.model, *pieces.neighbours()))
+    kind = np.dtype(np.uint16 if max(i for _, i, _ in pieces.rows) < 1 << 16 else np.uint32)
+    fields = [f.name for f in docs.schema]
 
     def send(table: pa.Table) -> pa.Table:
-        lists = packed(divided(table["text"]))
-        block = table["_block"][0].as_py()
-        return pa.table({"block": pa.array([block] * len(lists), pa.int32()), "bucket": pa.array(lists, pa.int32()), "words": pa.array(map(" ".join, lists.values()), pa.string())})
+        """The different parts of a block, a line each, in a row for each bucket."""
+        parts = _parts(table["text"], *shared.value[1:])[0].dictionary
+        order, bucket = _packed(parts, buckets)
+        own, first = np.unique(bucket, return_index=True)
+        words = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), parts.take(pa.array(order)).cast(pa.string()))
+        lines = pc.binary_join(words, "\n")
+        return pa.table({"block": pa.array(np.full(len(own), table["_block"][0].as_py(), np.int32)), "bucket": pa.array(own), "words": lines})
 
     def answer(lists: pa.Table, encoded: pa.Table) -> pa.Table:
-        known = dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist(), strict=True))
-        ids = [[known[w] for w in words.split(" ")] for words in lists["words"].to_pylist()]
-        return pa.table({"block": lists["block"], "bucket": lists["bucket"], "ids": pa.array(ids, pa.list_(pa.list_(pa.int32())))})
-
-    model = docs.sparkSession.sparkContext.broadcast(pieces.model)
-    fields = [f.name for f in docs.schema]
+        """For each row of parts, how many ids each part has, and all ids."""
+        words = pc.split_pattern(lists["words"].combine_chunks(), "\n")
+        found = pc.index_in(words.flatten(), value_set=encoded["word"].combine_chunks())
+        ids = encoded["ids"].combine_chunks().take(found)
+        bounds, ends = words.offsets.to_numpy(), ids.offsets.to_numpy()
+        sizes, values = np.diff(ends).astype(np.uint8), ids.flatten().to_numpy().astype(kind)
+        packed = [
+            pa.BinaryArray.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
+            for at, data in ((bounds, sizes), (ends[bounds] * kind.itemsize, values))
+        ]
+        return pa.table({"block": lists["block"], "bucket": lists["bucket"], "sizes": packed[0], "ids": packed[1]})
 
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         import sentencepiece
 
-        words, known = divided(texts["text"]), {}
-        lists = packed(words)
-        for bucket, ids in zip(answers["bucket"].to_pylist(), answers["ids"], strict=True):
-            known.update(zip(lists[bucket], ids.as_py(), strict=True))
-        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        lead = len(library.encode("\n"))
+        model, number, together = shared.value
+        parts, first = _parts(texts["text"], number, together)
+        order, _ = _packed(parts.dictionary, buckets)
+        answers = answers.sort_by("bucket")
+        sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.uint8)
+        ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), kind).astype(np.int32)
 
-        def ids_of(part: str) -> list[int]:
-            return known[part] if len(part) <= LONGEST_WORD else library.encode("\n" + part)[lead:]
+        rest = np.setdiff1d(np.arange(len(parts.dictionary)), order)
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        lead = len(library.encode("\n"))
+        others = [library.encode("\n" + parts.dictionary[i].as_py())[lead:] for i in rest]
 
-        coded = {w: [i for p in parts for i in ids_of(p)] for w, parts in words.items()}
-        rows = ([i for w in _words(text.as_py()) for i in coded[w]] for text in texts["text"])
-        return texts.select(fields).append_column("piece_ids", pa.array(rows, pa.list_(pa.int32())))
+        ends = np.cumsum([0, *sizes, *map(len, others)], dtype=np.int32)
+        coded = pa.ListArray.from_arrays(ends, np.concatenate([ids, *(np.array(x, np.int32) for x in others)]))
+        place = np.empty(len(coded), np.int32)
+        place[np.concatenate([order, rest])] = np.arange(len(coded))
+        coded = coded.take(pa.array(place[parts.indices.to_numpy()]))
+        rows = pa.ListArray.from_arrays(coded.offsets.take(pa.array(first)), coded.flatten())
+        return texts.select(fields).append_column("piece_ids", rows)
 
     lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition("bucket")
-    words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", " ")).alias("word"), "block")
+    words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", "\n")).alias("word"), "block")
     # Asking for the block keeps this reader's columns equal to the other's, so Spark makes and deals the lists once.
     words = words.groupBy("bucket", "word").agg(F.min("block").alias("block")).where("block >= 0").select("bucket", "word")
-    answers = lists.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket")).applyInArrow(answer, "block int, bucket int, ids array<array<int>>")
+    answers = lists.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket")).applyInArrow(answer, "block int, bucket int, sizes binary, ids binary")
     schema = docs.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
     return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
