@@ -58,6 +58,7 @@ class Pieces:
             raise ValueError("pieces reach over line breaks")
         if processor.decode(processor.encode(" x  y ")) != " x  y ":
             raise ValueError("the model changes white space before it encodes")
+        self.line_break = processor.encode("\n\n")[len(processor.encode("\n")) :]
         scores = [s for _, _, s in self.rows]
         self.merges = all(s == int(s) for s in scores)  # ranks of merges are whole numbers
 
@@ -96,7 +97,10 @@ def _parts(texts: pa.ChunkedArray, number: np.ndarray, together: np.ndarray) ->
         at, before = stop, kind[-1]
     cuts = np.flatnonzero(begins)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return parts.dictionary_encode(), np.searchsorted(cuts, bounds)
+    coded = parts.dictionary_encode()
+    del text, parts
+    pa.default_memory_pool().release_unused()  # an idle worker keeps no copy of its last block
+    return coded, np.searchsorted(cuts, bounds)
 
 
 def _packed(parts: pa.LargeStringArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +181,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
     shared = docs.sparkSession.sparkContext.broadcast((pieces.model, *pieces.neighbours()))
     kind = np.dtype(np.uint16 if max(i for _, i, _ in pieces.rows) < 1 << 16 else np.uint32)
-    fields = [f.name for f in docs.schema]
+    fields, line_break = [f.name for f in docs.schema], pieces.line_break
 
     def send(table: pa.Table) -> pa.Table:
         """The different parts of a block, a line each, in a row for each bucket."""
@@ -201,20 +205,23 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         ]
         return pa.table({"block": lists["block"], "bucket": lists["bucket"], "sizes": packed[0], "ids": packed[1]})
 
-    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def by_library(parts: list[str]) -> list[list[int]]:
         import sentencepiece
 
-        model, number, together = shared.value
-        parts, first = _parts(texts["text"], number, together)
+        library = sentencepiece.SentencePieceProcessor(model_proto=shared.value[0])
+        lead = len(library.encode("\n"))
+        return [library.encode("\n" + part)[lead:] for part in parts]
+
+    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, first = _parts(texts["text"], *shared.value[1:])
         order, _ = _packed(parts.dictionary, buckets)
         answers = answers.sort_by("bucket")
         sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.uint8)
         ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), kind).astype(np.int32)
 
         rest = np.setdiff1d(np.arange(len(parts.dictionary)), order)
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        lead = len(library.encode("\n"))
-        others = [library.encode("\n" + parts.dictionary[i].as_py())[lead:] for i in rest]
+        others = parts.dictionary.take(pa.array(rest)).to_pylist()
+        others = [line_break] if others == ["\n"] else by_library(others) if others else []
 
         ends = np.cumsum([0, *sizes, *map(len, others)], dtype=np.int32)
         coded = pa.ListArray.from_arrays(ends, np.concatenate([ids, *(np.array(x, np.int32) for x in others)]))
