@@ -28,7 +28,9 @@ from pyspark.sql.functions import arrow_udf
 from tracktally.llm.words import span_hashes
 
 #: Text bytes in a block, on average.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Most lists that a block sends. The different parts of a corpus grow much more slowly than its texts.
+MOST_BUCKETS = 10_000
 #: Longest part, in code points, whose substrings become rows. Longer ones, such as
 #: embedded data, are encoded where they stand by the library, to the same result.
 LONGEST_PART = 48
@@ -176,7 +178,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
     docs = docs.drop("piece_ids")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, buckets = total // BLOCK_BYTES + 1, total // (BLOCK_BYTES // 2) + 8
+    blocks, buckets = total // BLOCK_BYTES + 1, min(total // BLOCK_BYTES + 8, MOST_BUCKETS)
     key = [c for c in ("doc_id", "text") if c in docs.columns]
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
     shared = docs.sparkSession.sparkContext.broadcast((pieces.model, *pieces.neighbours()))
@@ -231,7 +233,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         rows = pa.ListArray.from_arrays(coded.offsets.take(pa.array(first)), coded.flatten())
         return texts.select(fields).append_column("piece_ids", rows)
 
-    lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition("bucket")
+    lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition(buckets, "bucket")
     words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", "\n")).alias("word"), "block")
     # Asking for the block keeps this reader's columns equal to the other's, so Spark makes and deals the lists once.
     words = words.groupBy("bucket", "word").agg(F.min("block").alias("block")).where("block >= 0").select("bucket", "word")
