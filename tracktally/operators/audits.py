@@ -400,6 +400,30 @@ def compare_networks(new: DataFrame, old: DataFrame, tolerance: float = C.NETWOR
     )
 
 
+def network_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Links that were added, retired or changed between two deliveries.
+
+    Compares the columns that both have; two nulls are equal, and text and
+    numbers are compared exactly. ``changed_columns`` is empty for added and
+    retired links.
+    """
+    shared = sorted(set(new.columns) & set(old.columns) - {"fraarcid"})
+    n = new.select("fraarcid", F.struct(*shared).alias("new"))
+    o = old.select("fraarcid", F.struct(*shared).alias("old"))
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in shared])
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "retired").otherwise("changed")
+    out = n.join(o, "fraarcid", "full").filter(~F.col("new").eqNullSafe(F.col("old"))).withColumn("change", change)
+    return out.select(
+        "fraarcid",
+        "change",
+        F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.col("old.miles").alias("miles_old"),
+        F.col("new.miles").alias("miles_new"),
+    )
+
+
 # --- V11 carrier x county matrix ------------------------------------------------
 
 
@@ -457,3 +481,23 @@ def reconcile_yards(network_yards: DataFrame, external_yards: DataFrame) -> Data
         "fraarcid",
         "eis_facility_id",
     )
+
+
+def reconcile_register(yards: DataFrame, register: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each yard beside the county and position that the facility register has for it.
+
+    A yard listed twice gives two rows, one that is not listed gives null
+    register columns. ``county_agrees`` ignores case and surrounding white space.
+    """
+    listed = register.filter(F.col("state") == C.STATE_AB).select(
+        "eis_facility_id",
+        "eis_unit_id",
+        F.lit(True).alias("found"),
+        F.col("county").alias("register_county"),
+        F.col("site_latitude").alias("register_latitude"),
+        F.col("site_longitude").alias("register_longitude"),
+    )
+    out = yards.select("eis_facility_id", "stcntyfips", "yard_name").join(listed, "eis_facility_id", "left")
+    out = out.join(F.broadcast(counties.select("stcntyfips", "county_name")), "stcntyfips", "left")
+    agrees = name_key("register_county") == name_key("county_name")
+    return out.withColumn("found", F.col("found").isNotNull()).withColumn("county_agrees", agrees)

@@ -152,3 +152,38 @@ def reconcile_yards(spark: SparkSession, data_dir: str) -> DataFrame:
         "stcntyfips int, name_key string, found_network boolean, found_external boolean, "
         "fraarcid bigint, eis_facility_id bigint",
     )
+
+
+def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link fuel of today's network beside that of the earlier delivery, per carrier and fuel category."""
+    t = Pipeline(spark, data_dir).t
+    new, old = (
+        FU.link_fuel(FU.split_valid_links(links)[0], t.carrier_groups, t.fuel_usage, t.county_shares)
+        for links in (t.rail_links.drop("geometry"), t.rail_links_prior)
+    )
+    return publish(
+        AU.compare_networks(new, old),
+        "carrier string, friylab string, gal_new double, gal_old double, miles_new double, miles_old double, "
+        "mix_new double, mix_old double, equal boolean",
+    )
+
+
+def network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links added, retired or changed since the earlier delivery of the network."""
+    t = Pipeline(spark, data_dir).t
+    return publish(
+        AU.network_changes(t.rail_links, t.rail_links_prior),
+        "fraarcid bigint, change string, changed_columns array<string>, miles_old double, miles_new double",
+        digits=None,
+    )
+
+
+def reconcile_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yards beside the facility register's county and position, to find wrong matches."""
+    p = Pipeline(spark, data_dir)
+    return publish(
+        AU.reconcile_register(p.yard_weights, p.t.facility_register, p.counties),
+        "eis_facility_id bigint, stcntyfips int, yard_name string, eis_unit_id bigint, found boolean, "
+        "register_county string, register_latitude double, register_longitude double, county_agrees boolean",
+        digits=None,
+    )

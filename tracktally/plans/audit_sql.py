@@ -252,3 +252,34 @@ SELECT "check", year, {r('before')} AS before, {r('after')} AS after, {r(r('afte
        coalesce(abs(after - before) <= 1e-6 * abs(before), false) AS ok
 FROM rows"""
 )
+
+
+def _network_side(links: str) -> str:
+    return (
+        "(WITH"
+        + LINK_FUEL_CTE.replace("SELECT * FROM rail_links", f"SELECT * FROM {links}", 1)
+        + """
+SELECT carrier, friylab, avg(link_fuel_consmp) AS gal, avg(totnetmiles) AS miles, sum(milemx) AS mix
+FROM link_fuel GROUP BY carrier, friylab)"""
+    )
+
+
+COMPARE_NETWORKS_SQL = f"""
+WITH new_side AS {_network_side('rail_links')}, old_side AS {_network_side('rail_links_prior')}
+SELECT coalesce(n.carrier, o.carrier) AS carrier, coalesce(n.friylab, o.friylab) AS friylab,
+       {r('n.gal')} AS gal_new, {r('o.gal')} AS gal_old, {r('n.miles')} AS miles_new, {r('o.miles')} AS miles_old,
+       {r('n.mix')} AS mix_new, {r('o.mix')} AS mix_old, coalesce(abs(n.mix - o.mix) <= 0.2, false) AS equal
+FROM new_side n FULL JOIN old_side o ON o.carrier = n.carrier AND o.friylab = n.friylab"""
+
+LINK_FLOWS_SQL = """
+SELECT FRAARCID AS fraarcid, STCNTYFIPS AS stcntyfips, NET AS net, MILES AS miles, AB_FLOW AS ab_flow,
+       BA_FLOW AS ba_flow, ID1 IS NOT NULL AS has_flow
+FROM rail_links LEFT JOIN freight_flows ON ID1 = FRAARCID"""
+
+RECONCILE_REGISTER_SQL = r"""
+SELECT y.eis_facility_id, y.fips AS stcntyfips, y.yard_name, f.eis_unit_id, f.eis_facility_id IS NOT NULL AS found,
+       f.county AS register_county, f.site_latitude AS register_latitude, f.site_longitude AS register_longitude,
+       lower(regexp_replace(f.county, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(c.CNTY_NM, '^\s+|\s+$', '', 'g')) AS county_agrees
+FROM ertac_yards y LEFT JOIN facility_register f ON f.eis_facility_id = y.eis_facility_id AND f.state = 'TX'
+LEFT JOIN counties c ON c.FIPS_ST_CNTY_CD = y.fips
+WHERE y.state_id = 48 AND y.final_2016_fuel_use IS DISTINCT FROM 0"""

@@ -197,3 +197,14 @@ def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return publish(summary, "layer string, pollutant string, year int, n_rows bigint, tons double")
+
+
+def link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled freight flow of every link, and whether the model covers it."""
+    t = Pipeline(spark, data_dir).t
+    links = t.rail_links.select("fraarcid", "stcntyfips", "net", "miles")
+    return publish(
+        LY.link_flows(links, t.freight_flows),
+        "fraarcid bigint, stcntyfips int, net string, miles double, ab_flow double, ba_flow double, has_flow boolean",
+        digits=None,
+    )
