@@ -93,6 +93,31 @@ def test_prior_submission_decodes_entities(spark, data_root):
 
     t = Tables(spark, f"{data_root}/sf0.001")
     lines = TF.file_lines(t.source_files, "prior_submission_2019.xml")
-    rec = XS.flatten_records(lines, "ReportingPeriodEmissions", {}, {"comment": "EmissionsComment"})
+    rec = XS.scan_nonpoint_submission(lines)
     comments = {r.comment for r in rec.select("comment").distinct().collect()}
     assert comments and all("&amp;" not in (c or "") for c in comments)
+
+
+def test_submission_layout_does_not_matter(spark):
+    from tracktally.sources import xml_submission as XS
+
+    def location(i):
+        return (
+            f"<c:Location><c:StateAndCountyFIPSCode>{48001 + i}</c:StateAndCountyFIPSCode><c:LocationEmissionsProcess>"
+            "<c:ReportingPeriod><c:ReportingPeriodEmissions><c:PollutantCode>NOX</c:PollutantCode>"
+            f"<c:TotalEmissions>{i}</c:TotalEmissions></c:ReportingPeriodEmissions></c:ReportingPeriod>"
+            "</c:LocationEmissionsProcess></c:Location>"
+        )
+
+    # A document made up for this test: two years, and an element that is commented out.
+    blocks = [
+        f"<c:CERS><c:EmissionsYear>{year}</c:EmissionsYear><!-- {location(999)} -->"
+        + "".join(location(i) for i in range(400)) + "</c:CERS>"
+        for year in (2018, 2019)
+    ]
+    text = "<h:Document>" + "".join(blocks) + "</h:Document>"
+    want = sorted((year, 48001 + i, float(i)) for year in (2018, 2019) for i in range(400))
+    for lines in ([text], text.replace(">", ">\n").replace("</", "\n</").split("\n")):
+        df = spark.createDataFrame([("a.xml", i, line) for i, line in enumerate(lines, 1)], "path string, line_no int, line string")
+        got = XS.scan_nonpoint_submission(df.repartition(3)).select("year", "stcntyfips", "tons").collect()
+        assert sorted(map(tuple, got)) == want

@@ -192,14 +192,6 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def _scan_written(spark: SparkSession, path: str, point: bool = False) -> DataFrame:
-    """Scan the documents written under ``path``; the year comes from each document."""
-    lines = XS.read_xml_lines(spark, path).withColumnRenamed("year", "doc_year")
-    scan = XS.scan_point_submission if point else XS.scan_nonpoint_submission
-    out = scan(lines, keys=["path", "scenario", "doc_year"]).drop("path")
-    return out if not point else out.withColumnRenamed("doc_year", "year")
-
-
 def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """Render and write one nonpoint XML document per scenario for ``year``.
 
@@ -214,7 +206,8 @@ def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int =
     report_unknown_methods(p, f"{root}/findings")
     path = f"{root}/run={ST.new_version()}"
     SB.write_documents(_documents(grid, _now()), DOC_KEYS, path, mode="error")
-    return publish(_scan_written(spark, path).drop("doc_year"), "scenario string, " + SCANNED_SCHEMA)
+    written = XS.written_elements(spark, path, "Location", XS.LOCATION)
+    return publish(XS.nonpoint_records(written), "scenario string, " + SCANNED_SCHEMA)
 
 
 def finished_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -266,11 +259,10 @@ def produce_trend_submissions(
 
 
 def scan_point_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
-    """Write the yard (facility) documents of ``year`` and flatten them back.
+    """Write the yard (facility) documents of ``year``, one per scenario, and read them back.
 
-    The point documents (one per scenario) are built from the point
-    staging rows and written as files; scanning the files returns tons by
-    county, facility, period and pollutant, which equal the staging rows
+    The documents are built from the point staging rows; the result is tons
+    by county, facility, period and pollutant, which equal the staging rows
     summed per facility.
     """
     p = Pipeline(spark, data_dir)
@@ -285,7 +277,7 @@ def scan_point_submission(spark: SparkSession, data_dir: str, year: int = C.BASE
     path = f"{job_folder(spark, 'point_submission', data_dir)}/run={ST.new_version()}"
     SB.write_documents(doc_rows, DOC_KEYS, path, mode="error")
     return publish(
-        _scan_written(spark, path, point=True),
+        XS.point_records(XS.written_elements(spark, path, "FacilitySite", XS.FACILITY_SITE)),
         "scenario string, year int, stcntyfips int, eis_facility_id bigint, period string, pollutant string, "
         "tons double, unit string, method string",
     )

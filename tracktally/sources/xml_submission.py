@@ -1,194 +1,158 @@
-"""Flatten regulator XML submissions held as lines.
-
-A submission is one XML document; its emission records sit several levels
-below the county, SCC and reporting period that qualify them. Rather than
-parsing the document as one value, the lines are tokenised into tags in
-parallel and every record picks up the latest qualifying value before it
-with a segmented scan:
-
-1. within fixed-size blocks of lines, a running "last value" window
-   (each window partition is one block, so no task holds more than a
-   block);
-2. the last value of every block, carried across blocks by a window over
-   the block summaries (one row per block);
-3. the block's own running value, else the value carried in.
-
-Records are then grouped by their start position. Namespace prefixes are
-ignored and the five predefined XML entities are decoded. Each tag must
-start and end on one line, as it does in the delivered documents.
+"""Flatten regulator XML submissions into emission records.
+
+A submission is one XML document of many ``Location`` or ``FacilitySite``
+elements. Each element is parsed on its own by Spark's XML parser, so no
+task holds a document:
+
+* documents delivered as lines are cut into elements first. The cut only
+  looks for where elements start and end, wherever that is within a line;
+* documents on disk are read with Spark's XML reader, one row per element.
+
+Namespace prefixes are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_LINES = 8192
 
-_TOKEN = r"<[^>]+>[^<]*"
-_NAME = r"^</?(?:[\w.-]+:)?([\w.-]+)"
+#: A malformed element is an error: it would otherwise be a row of nulls.
+XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "true", "mode": "FAILFAST"}
 
+_PROCESSES = (
+    "array<struct<SourceClassificationCode: string, ReportingPeriod: array<struct<ReportingPeriodTypeCode: string, "
+    "ReportingPeriodEmissions: array<struct<PollutantCode: string, TotalEmissions: string, "
+    "EmissionsUnitofMeasureCode: string, EmissionCalculationMethodCode: string, EmissionsComment: string>>>>>>"
+)
+LOCATION = f"StateAndCountyFIPSCode string, LocationEmissionsProcess {_PROCESSES}"
+#: Identification and processes stand in elements of their own or directly in the site.
+FACILITY_SITE = (
+    "FacilityIdentification struct<FacilitySiteIdentifier: string, StateAndCountyFIPSCode: string>, "
+    "FacilitySiteIdentifier string, StateAndCountyFIPSCode string, "
+    f"EmissionsUnit array<struct<UnitEmissionsProcess: {_PROCESSES}>>, UnitEmissionsProcess {_PROCESSES}"
+)
 
-def decode_entities(col: F.Column) -> F.Column:
-    """Decode the predefined XML entities (``&amp;`` last)."""
-    out = col
-    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")]:
-        out = F.regexp_replace(out, ent, ch)
-    return out
 
+def _with_latest(pieces: DataFrame, marks: dict[str, F.Column]) -> DataFrame:
+    """Add, for each mark, the place of the latest marked piece at or before each piece of a document.
 
-def tokens(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
-    """(keys..., ord, block, closing, name, text) for every tag of every line."""
-    keys = keys or []
-    t = lines.select(
-        *keys,
-        F.col(order).cast("long").alias("__line"),
-        F.posexplode(F.regexp_extract_all(F.col("line"), F.lit(_TOKEN), 0)).alias("pos", "tok"),
-    )
-    return t.select(
-        *keys,
-        (F.col("__line") * 1000 + F.col("pos")).alias("ord"),
-        (F.col("__line") / BLOCK_LINES).cast("long").alias("block"),
-        F.col("tok").startswith("</").alias("closing"),
-        F.regexp_extract("tok", _NAME, 1).alias("name"),
-        F.regexp_replace(decode_entities(F.regexp_extract("tok", ">([^<]*)$", 1)), r"^\s+|\s+$", "").alias("text"),
-    )
+    Windows run over blocks of lines, and over one row per block.
+    """
+    out = pieces.withColumns({name: F.when(mark, F.col("at")) for name, mark in marks.items()})
+    blocks = out.groupBy("path", "block").agg(*[F.max(name).alias(f"__{name}") for name in marks])
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("path", "block", *[F.max(f"__{name}").over(earlier).alias(f"__{name}") for name in marks])
+    within = Window.partitionBy("path", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumns({name: F.max(name).over(within) for name in marks}).join(carried, ["path", "block"])
+    return out.withColumns({name: F.coalesce(name, f"__{name}") for name in marks}).drop(*[f"__{name}" for name in marks])
 
 
-def carry_forward(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
-    """Replace each column by its last non-null value at or before ``ord``.
+def elements(lines: DataFrame, tag: str) -> DataFrame:
+    """(path, year, xml): each ``tag`` element of the documents as text, with the emissions year stated before it.
 
-    ``keys`` identify documents; values never carry from one document to
-    another.
+    ``lines`` has (path, line_no, line). Tags in comments and CDATA sections do not count.
     """
-    keys = keys or []
-    within = Window.partitionBy(*keys, "block").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    for c in columns:
-        out = out.withColumn(c, F.last(c, ignorenulls=True).over(within))
-    summary = out.groupBy(*keys, "block").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ord"))).alias(f"__last_{c}") for c in columns]
-    )
-    before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *keys, "block", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__in_{c}") for c in columns]
+    name = rf"(?:[\w.-]+:)?(?:{tag}|EmissionsYear)(?=[\s/>]|$)"
+    cuts = rf"(?=</?{name}|<!--|-->|<!\[CDATA\[|\]\]>)"
+    text = F.col("text")
+    pieces = lines.select(
+        "path", F.col("line_no").cast("long").alias("line_no"), F.posexplode(F.split("line", cuts)).alias("pos", "text")
+    ).select("path", F.struct("line_no", "pos").alias("at"), (F.col("line_no") / BLOCK_LINES).cast("long").alias("block"), "text")
+    pieces = _with_latest(pieces, {"hidden": text.rlike(r"^<!(--|\[CDATA\[)"), "shown": text.rlike(r"^(-->|\]\]>)")})
+    seen = ~F.coalesce(F.col("hidden") > F.col("shown"), F.col("hidden").isNotNull())
+    pieces = _with_latest(pieces, {
+        "start": seen & text.rlike(f"^<{name}"),
+        "end": seen & text.rlike(f"^</{name}"),
+        "year_at": seen & text.rlike(r"^<(?:[\w.-]+:)?EmissionsYear(?=[\s/>]|$)"),
+    })
+    closing = F.col("end") == F.col("at")
+    inside = pieces.where(F.col("start").isNotNull() & (F.col("end").isNull() | (F.col("end") < F.col("start")) | closing))
+    # What follows an end tag is not part of the element.
+    part = F.when(closing, F.concat(F.regexp_extract("text", r"^</[\w.:-]+", 0), F.lit(">"))).otherwise(text)
+    part = F.when(F.col("at.pos") == 0, F.concat(F.lit("\n"), part)).otherwise(part)
+    parts = F.array_sort(F.collect_list(F.struct("at", part.alias("part"))))
+    found = inside.groupBy("path", "start").agg(
+        F.max("year_at").alias("year_at"), F.trim(F.array_join(F.transform(parts, lambda p: p["part"]), ""), F.lit("\n")).alias("xml")
     )
-    out = out.join(carried, [*keys, "block"], "left")
-    for c in columns:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__in_{c}"))).drop(f"__in_{c}")
-    return out
-
-
-def flatten_records(
-    lines: DataFrame,
-    record_tag: str,
-    context_tags: dict[str, str],
-    field_tags: dict[str, str],
-    order: str = "line_no",
-    keys: list[str] | None = None,
-) -> DataFrame:
-    """One row per ``record_tag`` element with its context and field values.
-
-    ``context_tags`` maps output names to tags that qualify later records
-    (the latest one before the record wins); ``field_tags`` maps output
-    names to child tags of the record. ``keys`` identify documents when
-    ``lines`` holds several.
+    is_year = F.coalesce(F.col("start") == F.col("year_at"), F.lit(False))
+    year = F.from_xml("xml", "_VALUE string", XML_OPTIONS)["_VALUE"].try_cast("int")
+    years = found.where(is_year).select("path", "year_at", year.alias("year"))
+    return found.where(~is_year).join(years, ["path", "year_at"], "left").select("path", "year", "xml")
+
+
+def written_elements(spark: SparkSession, path: str, tag: str, schema: str) -> DataFrame:
+    """(partition columns..., year, element): each ``tag`` element of the documents under ``path``.
+
+    Each document has one emissions year; it is taken from the document, not from its folder.
     """
-    keys = keys or []
-    tok = tokens(lines, order, keys).filter(~F.col("closing"))
-    ctx_cols = list(context_tags)
-    tok = tok.select(
+    read = spark.read.options(**XML_OPTIONS)
+    file = F.col("_metadata.file_path").alias("__file")
+    years = read.schema("_VALUE string").option("rowTag", "EmissionsYear").xml(path)
+    years = years.select(file, F.col("_VALUE").try_cast("int").alias("year"))
+    found = read.schema(schema).option("rowTag", tag).xml(path)
+    fields = StructType.fromDDL(schema).names
+    folders = [c for c in found.columns if c not in (*fields, "year")]
+    return found.select(*folders, file, F.struct(*fields).alias("element")).join(years, "__file", "left").drop("__file")
+
+
+def _records(found: DataFrame, keys: list[str], processes: F.Column) -> DataFrame:
+    """One row per emission record of the elements' processes."""
+    out = found.select(*keys, F.explode(processes).alias("p"))
+    out = out.select(*keys, F.col("p.SourceClassificationCode").alias("scc"), F.explode("p.ReportingPeriod").alias("r"))
+    keys = [*keys, "scc"]
+    out = out.select(*keys, F.col("r.ReportingPeriodTypeCode").alias("period"), F.explode("r.ReportingPeriodEmissions").alias("e"))
+    return out.select(
         *keys,
-        "ord",
-        "block",
-        "name",
-        "text",
-        F.when(F.col("name") == record_tag, F.col("ord")).alias("__record"),
-        *[F.when(F.col("name") == tag, F.col("text")).alias(c) for c, tag in context_tags.items()],
-    )
-    tok = tok.filter(F.col("name").isin(record_tag, *context_tags.values(), *field_tags.values()))
-    carried = carry_forward(tok, ["__record", *ctx_cols], keys)
-    fields = carried.filter(F.col("__record").isNotNull() & F.col("name").isin(record_tag, *field_tags.values()))
-    return fields.groupBy(*keys, "__record").agg(
-        *[F.min(c).alias(c) for c in ctx_cols],
-        *[F.max(F.when(F.col("name") == tag, F.col("text"))).alias(c) for c, tag in field_tags.items()],
-    ).drop("__record")
-
-
-def scan_nonpoint_submission(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
-    """(year, stcntyfips, scc, period, pollutant, tons, unit, method) records."""
-    rec = flatten_records(
-        lines,
-        "ReportingPeriodEmissions",
-        {
-            "year": "EmissionsYear",
-            "stcntyfips": "StateAndCountyFIPSCode",
-            "scc": "SourceClassificationCode",
-            "period": "ReportingPeriodTypeCode",
-        },
-        {
-            "pollutant": "PollutantCode",
-            "tons": "TotalEmissions",
-            "unit": "EmissionsUnitofMeasureCode",
-            "method": "EmissionCalculationMethodCode",
-        },
-        order,
-        keys,
-    )
-    return rec.select(
-        *(keys or []),
-        F.expr("try_cast(year AS INT)").alias("year"),
-        F.expr("try_cast(stcntyfips AS INT)").alias("stcntyfips"),
-        "scc",
         "period",
-        "pollutant",
-        F.expr("try_cast(tons AS DOUBLE)").alias("tons"),
-        "unit",
-        "method",
+        F.col("e.PollutantCode").alias("pollutant"),
+        F.col("e.TotalEmissions").try_cast("double").alias("tons"),
+        F.col("e.EmissionsUnitofMeasureCode").alias("unit"),
+        F.col("e.EmissionCalculationMethodCode").alias("method"),
+        F.col("e.EmissionsComment").alias("comment"),
     )
 
 
-def scan_point_submission(lines: DataFrame, order: str = "line_no", keys: list[str] | None = None) -> DataFrame:
-    """(stcntyfips, eis_facility_id, period, pollutant, tons, unit, method) records."""
-    rec = flatten_records(
-        lines,
-        "ReportingPeriodEmissions",
-        {
-            "eis_facility_id": "FacilitySiteIdentifier",
-            "stcntyfips": "StateAndCountyFIPSCode",
-            "period": "ReportingPeriodTypeCode",
-        },
-        {
-            "pollutant": "PollutantCode",
-            "tons": "TotalEmissions",
-            "unit": "EmissionsUnitofMeasureCode",
-            "method": "EmissionCalculationMethodCode",
-        },
-        order,
-        keys,
-    )
-    return rec.select(
-        *(keys or []),
-        F.expr("try_cast(stcntyfips AS INT)").alias("stcntyfips"),
-        F.expr("try_cast(eis_facility_id AS BIGINT)").alias("eis_facility_id"),
-        "period",
-        "pollutant",
-        F.expr("try_cast(tons AS DOUBLE)").alias("tons"),
-        "unit",
-        "method",
-    )
+def nonpoint_records(found: DataFrame) -> DataFrame:
+    """(..., year, stcntyfips, scc, period, pollutant, tons, unit, method, comment) of ``Location`` elements."""
+    keys = [c for c in found.columns if c != "element"]
+    county = F.col("element.StateAndCountyFIPSCode").try_cast("int").alias("stcntyfips")
+    return _records(found.select(*keys, county, "element"), [*keys, "stcntyfips"], F.col("element.LocationEmissionsProcess"))
 
 
-def read_xml_lines(spark, path: str) -> DataFrame:
-    """Lines of XML files on disk as (path, line_no, line), for the scanners.
+def point_records(found: DataFrame) -> DataFrame:
+    """(..., year, stcntyfips, eis_facility_id, scc, period, pollutant, tons, unit, method, comment) of ``FacilitySite`` elements.
 
-    Each file is read whole by one task (``wholetext``), which keeps line
-    order without a global sort; a submission document is bounded by
-    counties x SCCs x pollutants. Partition folders (``key=value``) of
-    ``path`` come back as columns.
+    A site with several units has a record for each; a site without units has none.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
-    others = [c for c in files.columns if c not in ("value", "path")]
-    return files.select(
-        *others, "path", F.posexplode(F.split("value", "\n")).alias("pos", "line")
-    ).select(*others, "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    keys = [c for c in found.columns if c != "element"]
+
+    def identity(name: str) -> F.Column:
+        return F.coalesce(F.col(f"element.FacilityIdentification.{name}"), F.col(f"element.{name}"))
+
+    none = F.from_json(F.lit("[]"), _PROCESSES)
+    in_units = F.flatten(F.transform("element.EmissionsUnit", lambda u: F.coalesce(u["UnitEmissionsProcess"], none)))
+    return _records(
+        found.select(
+            *keys,
+            identity("StateAndCountyFIPSCode").try_cast("int").alias("stcntyfips"),
+            identity("FacilitySiteIdentifier").try_cast("bigint").alias("eis_facility_id"),
+            "element",
+        ),
+        [*keys, "stcntyfips", "eis_facility_id"],
+        F.concat(F.coalesce(in_units, none), F.coalesce("element.UnitEmissionsProcess", none)),
+    )
+
+
+def scan_nonpoint_submission(lines: DataFrame) -> DataFrame:
+    """Emission records of nonpoint documents held as (path, line_no, line)."""
+    found = elements(lines, "Location")
+    return nonpoint_records(found.select("path", "year", F.from_xml("xml", LOCATION, XML_OPTIONS).alias("element")))
+
+
+def scan_point_submission(lines: DataFrame) -> DataFrame:
+    """Emission records of point documents held as (path, line_no, line)."""
+    found = elements(lines, "FacilitySite")
+    return point_records(found.select("path", "year", F.from_xml("xml", FACILITY_SITE, XML_OPTIONS).alias("element")))
