@@ -71,7 +71,7 @@ def test_trend_submissions_resume_without_rewriting(spark, data_root):
 
 def test_point_documents_scan_back_to_staging(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    scanned = SQ.scan_point_submission(spark, folder)
+    scanned = SQ.produce_point_submission(spark, folder)
     staged = SQ.point_staging(spark, folder, 2019, "controlled").groupBy("eis_facility_id", "period", "pollutant").agg(
         F.sum("total_emissions").alias("g")
     )

@@ -439,7 +439,7 @@ SELECT scenario, year, {_fips('stcntyfips')} AS state_and_county_fips, eis_facil
 FROM point_staged"""
 )
 
-SCAN_POINT_SUBMISSION_SQL = (
+PRODUCE_POINT_SUBMISSION_SQL = (
     "WITH"
     + EMISSIONS_CTE
     + ","

@@ -258,7 +258,21 @@ def produce_trend_submissions(
     return publish(summary, "scenario string, year int, locations bigint, records bigint, written_now boolean")
 
 
-def scan_point_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
+def scan_point_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier yard (facility) submission as tons by county, facility, SCC, period and pollutant.
+
+    One row per emission record: a yard with two units has two rows for a pollutant.
+    """
+    lines = Pipeline(spark, data_dir).t.yard_submission_files.dropDuplicates(["path", "line_no"])
+    return publish(
+        XS.scan_point_submission(lines),
+        "year int, stcntyfips int, eis_facility_id bigint, scc string, period string, pollutant string, "
+        "tons double, unit string, method string",
+        digits=None,
+    )
+
+
+def produce_point_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """Write the yard (facility) documents of ``year``, one per scenario, and read them back.
 
     The documents are built from the point staging rows; the result is tons

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) of the queries that read the earlier nonpoint submission.
+"""Reference SQL (DuckDB) of the queries that read the earlier submissions.
 
-The submission's lines are split into tags with regular expressions, and
+The nonpoint submission's lines are split into tags with regular expressions, and
 each record takes the latest county, SCC, period and year seen before it
 (``last_value ... IGNORE NULLS`` over the document order).
 """
@@ -70,6 +70,31 @@ SCAN_PRIOR_SUBMISSION_SQL = (
 SELECT year, stcntyfips, scc, period, pollutant, {r('tons')} AS tons, unit, method FROM prior"""
 )
 
+
+
+def _each(text: str, tag: str) -> str:
+    return f"unnest(regexp_extract_all({text}, '(?s)<(?:\\w+:)?{tag}>.*?</(?:\\w+:)?{tag}>'))"
+
+
+def _value(text: str, tag: str) -> str:
+    return f"nullif(regexp_extract({text}, '<(?:\\w+:)?{tag}>\\s*([^<]*?)\\s*</', 1), '')"
+
+
+SCAN_POINT_SUBMISSION_SQL = f"""WITH
+yard_lines AS (SELECT DISTINCT path, line_no, line FROM yard_submission_files),
+docs AS (SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS doc FROM yard_lines GROUP BY path),
+sites AS (SELECT {_value('doc', 'EmissionsYear')} AS year, {_each('doc', 'FacilitySite')} AS site FROM docs),
+processes AS (SELECT year, site, {_each('site', 'UnitEmissionsProcess')} AS process FROM sites),
+periods AS (SELECT year, site, process, {_each('process', 'ReportingPeriod')} AS period FROM processes),
+records AS (SELECT year, site, process, period, {_each('period', 'ReportingPeriodEmissions')} AS record FROM periods)
+SELECT CAST(year AS INTEGER) AS year, CAST({_value('site', 'StateAndCountyFIPSCode')} AS INTEGER) AS stcntyfips,
+       CAST({_value('site', 'FacilitySiteIdentifier')} AS BIGINT) AS eis_facility_id,
+       {_value('process', 'SourceClassificationCode')} AS scc, {_value('period', 'ReportingPeriodTypeCode')} AS period,
+       {_value('record', 'PollutantCode')} AS pollutant, CAST({_value('record', 'TotalEmissions')} AS DOUBLE) AS tons,
+       {_value('record', 'EmissionsUnitofMeasureCode')} AS unit,
+       {_value('record', 'EmissionCalculationMethodCode')} AS method
+FROM records"""
+
 FUEL_FROM_SUBMISSION_SQL = (
     "WITH"
     + PRIOR_CTE

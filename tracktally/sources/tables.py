@@ -99,6 +99,7 @@ SCHEMAS: dict[str, StructType] = {
         ("multiplication_factor", D),
     ),
     "source_files": _schema(("path", S), ("line_no", I), ("line", S)),
+    "yard_submission_files": _schema(("path", S), ("line_no", I), ("line", S)),
     "freight_flows": _schema(("ID1", L), ("AB_FLOW", D), ("BA_FLOW", D)),
 }
 SCHEMAS["rail_links_prior"] = StructType([f for f in SCHEMAS["rail_links"] if f.name != "GEOMETRY"])
