@@ -59,6 +59,15 @@ def test_secrets(spark):
     assert clean[0].text is None and clean[7].text == texts[7]
 
 
+def test_short_keys_with_separators_are_measured():
+    # Keys invented for this test: no letters and digits in a row reach 20.
+    allowed = re.compile("|".join(f"(?:{p})" for p in secret_spans.ALLOWED))
+    for key in ("Zk9Qw3Lx7V-2Nm5Rt8Yp", "Zk9Qw3Lx7V_2Nm5Rt8Yp1", "Zk9Qw3L-7Vb2Nm_Rt8Yp1G", "Zk9Qw3Lx7Vb+Nm5Rt8/p1Gh"):
+        assert secret_spans.find_spans(f"see {key} here", allowed) == [(4, 4 + len(key), "entropy")]
+    for words in ("_remove_unsupported_archs", "/modules/source/connection"):
+        assert secret_spans.find_spans(f"see {words} here", allowed) == []
+
+
 def test_window_entropy_by_counts():
     text = "aaaaaaaaaabcdefghijklmnop"
     for window in (4, 10, 16):

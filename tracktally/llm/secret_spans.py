@@ -31,17 +31,19 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Character class: characters, window, and bits per character from which a window is random.
-#: A window of n characters has at most log2(min(n, class size)) bits.
+#: A window of n characters has at most log2(min(n, class size)) bits. The shortest candidate fills a window of base64;
+#: the longer window also finds keys whose repeated characters stand close together.
 CLASSES = {
     "hexadecimal": (re.compile(r"[0-9A-Fa-f]+"), 20, 3.0),
     "alphanumeric": (re.compile(r"[0-9A-Za-z]+"), 20, 3.7),
-    "base64": (re.compile(r"[0-9A-Za-z+/_=-]+"), 24, 4.0),
+    "base64": (re.compile(r"[0-9A-Za-z+/_=-]+"), 20, 3.7),
+    "long base64": (re.compile(r"[0-9A-Za-z+/_=-]+"), 24, 4.0),
 }
 
 #: Harmless strings: UUIDs, plain words in one case or capitalised, joined words, paths of words, and plain numbers.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"([A-Z]?[a-z]+|[A-Z]+)([-_/=+]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/=+]*",
+    r"[-_/=+]*([A-Z]?[a-z]+|[A-Z]+)([-_/=+]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/=+]*",
     r"[-+_/=0-9]+",
 )
 
