@@ -44,6 +44,14 @@ def test_near_duplicates(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Texts made up for this test: near copies without an id, near copies that share one, and two texts without words.
+    words = [" ".join(f"{name}{i}" for i in range(80)) for name in ("a", "b", "c")]
+    rows = [(None, words[0]), (None, words[0] + " end"), (7, words[1]), (7, words[1] + " end"), (None, words[2]), (9, words[2] + " end"), (1, ""), (2, "")]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text[:1], r.doc_id or 0) for r in kept) == [("", 1), ("", 2), ("a", 0), ("b", 7), ("c", 9)]
+
+
 def test_connected_components(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(100 + i, 101 + i) for i in range(40)] + [(7, 7), (None, 3)]

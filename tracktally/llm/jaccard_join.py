@@ -230,7 +230,7 @@ def _row_key(docs: DataFrame, text: str) -> Column:
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """One row per document: ``id``, ``n_shingles``, ``component_id`` and ``row``.
+    """One row per document: ``id``, ``n_shingles``, ``component_id``, ``row`` and ``group``.
 
     Words are compared with A-Z in lower case. Two documents link when their
     sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` / 100
@@ -238,7 +238,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     smallest id reachable by links. A null text or one without words has
     ``n_shingles`` 0 and links with nothing. Rows with a null or repeated id are
     rows like any other; a group of null ids alone has a null component.
-    ``row`` is a hash of id and text.
+    ``row`` is a hash of id and text; ``group`` tells groups apart whatever their
+    ids, and is null for a text without words.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -269,16 +270,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     member = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     named = member.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     out = member.select("doc_id", "n", "row", "group").join(named, "group", "left")
-    return out.select(F.col("doc_id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row")
+    return out.select(F.col("doc_id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest ``doc_id``, with all its columns.
 
-    Rows with the same id and text are one document. Documents without words
+    Of several with that id, or without any id, the one with the smallest hash stays. Rows with the same id and text are one document. Documents without words
     are no duplicates of each other.
     """
     found = near_duplicates(docs, size, percent)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row").alias("_row")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    alone = F.when(F.col("group").isNull(), F.col("row"))
+    keep = found.groupBy("group", alone.alias("alone")).agg(first.alias("first")).select(F.col("first.row").alias("_row"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     return keyed.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

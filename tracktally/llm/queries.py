@@ -55,7 +55,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths or more."""
-    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90).drop("row")
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90).drop("row", "group")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
