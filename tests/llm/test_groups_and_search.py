@@ -78,6 +78,12 @@ def test_vector_search(spark):
     assert set(got) == {i for i, _ in vectors if i % 50 == 0}
 
 
+def test_vectors_of_one_id_take_one_place():
+    ids, data = np.array([5] * 5 + [6, 7, 8, 9]), np.array([[float(x)] for x in (90, 91, 92, 93, 94, 4, 3, 2, 1)])
+    score, found = vector_search.search(np.array([1]), np.array([[1.0]]), ids, data, 4)
+    assert found.tolist() == [[5, 6, 7, 8]] and score.tolist() == [[94, 4, 3, 2]]
+
+
 def test_url_rules(spark):
     link = '<html><LINK rel="canonical" href="{}"></html>'.format
     pages = [

@@ -65,9 +65,10 @@ def _distances(vectors: np.ndarray, members: np.ndarray, centre: np.ndarray) ->
 
 
 class _Best:
-    """The k best (score, id) of each query; ties go to the smaller id."""
+    """The k best (score, id) of each query; ties go to the smaller id. An id takes one place, with its best score."""
 
-    def __init__(self, queries: int, k: int) -> None:
+    def __init__(self, queries: int, k: int, repeated: bool) -> None:
+        self.repeated = repeated  # whether several vectors share an id
         self.score = np.full((queries, k), -np.inf)
         self.id = np.full((queries, k), np.iinfo(np.int64).max)
 
@@ -78,6 +79,10 @@ class _Best:
             return
         scores = np.concatenate([self.score[queries], scores], axis=1)
         ids = np.concatenate([self.id[queries], np.broadcast_to(ids, (len(queries), len(ids)))], axis=1)
+        if self.repeated:
+            order = np.lexsort((-scores, ids), axis=1)
+            scores, ids = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+            scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
         order = np.lexsort((ids, -scores), axis=1)[:, : self.score.shape[1]]
         self.score[queries] = np.take_along_axis(scores, order, 1)
         self.id[queries] = np.take_along_axis(ids, order, 1)
@@ -88,7 +93,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np
 
     Vectors hold whole numbers; scores are exact below 2**53. Missing places score minus infinity.
     """
-    best = _Best(len(queries), k)
+    best = _Best(len(queries), k, len(np.unique(ids)) < len(ids))
 
     def bound(q: _Node, d: _Node) -> float:
         return float(q.centre @ d.centre) + q.length * d.radius + d.length * q.radius + q.radius * d.radius
