@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.llm import jaccard_join, mixing, piece_lattice, quality_model, repetition, secret_spans, sharding, token_store, url_rules, vector_search
+from tracktally.llm import jaccard_join, lexical_search, mixing, piece_lattice, quality_model, repetition, secret_spans, sharding, token_store, url_rules, vector_search
 from tracktally.session import work_root
 
 #: The id that ends a document in written token files.
@@ -87,3 +87,8 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     pieces = piece_lattice.Pieces(_tokenizer("piece_bpe_32k.model"))
     coded = piece_lattice.encode(_table(spark, folder, "documents").select("doc_id", "text"), pieces)
     return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)

@@ -79,10 +79,10 @@ class Piece:
         return span_hashes(self.data, self.start, self.end)
 
 
-def pieces(column: pa.Array, lower: bool = False) -> Iterator[Piece]:
+def pieces(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Iterator[Piece]:
     """The column's texts in order, in pieces of bounded size; a null text is empty.
 
-    ``lower`` maps A-Z to a-z.
+    ``lower`` maps A-Z to a-z. ``between`` tells for each of the 256 bytes whether it separates words.
     """
     binary = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = binary.buffers()
@@ -93,12 +93,12 @@ def pieces(column: pa.Array, lower: bool = False) -> Iterator[Piece]:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
         bounds = offsets[row : stop + 1] - offsets[row]
         part = data[offsets[row] : offsets[stop]]
-        yield _piece(_LOWER[part] if lower else part, bounds)
+        yield _piece(_LOWER[part] if lower else part, bounds, between)
         row = stop
 
 
-def _piece(data: np.ndarray, bounds: np.ndarray) -> Piece:
-    inside = ~_SPACE[data]
+def _piece(data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> Piece:
+    inside = ~between[data]
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
     after = np.concatenate([inside[1:], [False]]) if len(data) else inside
     before, after = before.copy(), after.copy()
