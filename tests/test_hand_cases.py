@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracktally import config as C
+from tracktally.operators import audits as AU
 from tracktally.operators import controls as CT
 from tracktally.operators import fuel as FU
 from tracktally.operators import inventory as IN
@@ -141,12 +142,31 @@ def test_controlled_and_uncontrolled_yards(spark):
     programme = spark.createDataFrame([(1, "NOX", C.PROGRAMME_FACTOR)], "stcntyfips int, pollutant string, txled_fac double")
     controlled = CT.controlled_emissions(inv, programme)
     assert [round(x, 12) for _, x in _rows(controlled, "yardname_v1", "controlled_em_quant_ton")] == [0.938, 0.938]
-    county_grants = spark.createDataFrame(
-        [("R", "travis ", 2019, "NOX", C.SCC_YARD, 10.0)],
-        "region string, county_name string, year int, pollutant string, scc string, nox_tons double",
+
+
+def test_yards_of_one_name_share_the_grants_once(spark):
+    # Two regions, one of them without yards; Travis has two yards of one name, Bexar one that burns fuel in 2019 only.
+    counties = spark.createDataFrame([(1, "Travis"), (2, "Bexar "), (3, "Hays")], "stcntyfips int, county_name string")
+    yards = [(2019, 1, 11), (2019, 1, 12), (2019, 2, 13), (2020, 1, 11), (2020, 1, 12)]
+    yard_fuel = spark.createDataFrame(yards, "year int, stcntyfips int, eis_facility_id bigint")
+    regions = spark.createDataFrame([("R", "travis"), ("R", "Bexar"), ("Q", "Hays")], "region string, county_name string")
+    granted = spark.createDataFrame([("R", 2019, 12.0), ("R", 2020, 10.0), ("Q", 2019, 5.0)], "region string, year int, nox_tons double")
+    credits = CT.yard_credits(CT.grants_by_county(granted, regions), yard_fuel, counties)
+    inventory = yard_fuel.join(counties, "stcntyfips").selectExpr(
+        "*", f"'{C.SCC_YARD}' AS scc", "explode(array('NOX', 'CO')) AS pollutant", "'Main' AS yardname_v1", "907185.0 AS em_quant"
     )
-    un = CT.uncontrolled_emissions(inv, county_grants)
-    assert _rows(un, "yardname_v1", "uncontrolled_em_quant_ton") == [("Y1", 6.0), ("Y2", 6.0)]
+    out = CT.uncontrolled_emissions(inventory, credits)
+    assert _rows(out.filter("pollutant = 'NOX'"), "year", "eis_facility_id", "uncontrolled_em_quant_ton") == [
+        (2019, 11, 5.0), (2019, 12, 5.0), (2019, 13, 5.0), (2020, 11, 6.0), (2020, 12, 6.0)
+    ]
+    assert out.filter("pollutant = 'CO' AND uncontrolled_em_quant_ton <> 1").count() == 0
+    audit = AU.audit_grant_credit(granted, regions, counties, out)
+    assert _rows(audit, "region", "year", "credited", "n_yards", "ok") == [
+        ("Q", 2019, 0.0, 0, False), ("R", 2019, 12.0, 3, True), ("R", 2020, 10.0, 2, True)
+    ]
+    twice = AU.audit_grant_credit(granted, regions, counties, out.withColumn("uncontrolled_em_quant_ton", F.col("uncontrolled_em_quant_ton") * 2))
+    assert twice.filter("ok").count() == 0
+    assert len(_rows(CT.grant_summary(out, credits), "eis_facility_id")) == 5
 
 
 def test_dense_report_rounding(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tracktally.operators import reports as RP
 from tracktally.plans.pipeline import Pipeline
 from tracktally.plans import report_queries as RQ
 
@@ -36,3 +37,19 @@ def test_link_fuel_plan_has_no_python_and_no_window(pipeline, capsys):
 def test_inventory_and_layers_have_no_python(pipeline, spark, data_root, capsys):
     for df in (pipeline.inventory, pipeline.uncontrolled, RQ.link_layer(spark, f"{data_root}/sf0.001")):
         assert not any(p in _plan(df, capsys) for p in PYTHON_EVAL)
+
+
+def test_a_one_year_report_computes_one_year(spark, data_root):
+    p = Pipeline(spark, f"{data_root}/sf0.001", years=[2020], pollutants=["NOX"])
+    every = Pipeline(spark, f"{data_root}/sf0.001")
+    every.__dict__["link_fuel"], every.__dict__["factors"] = p.link_fuel, p.factors
+    assert [tuple(r) for r in p.scc_rows.select("year").distinct().collect()] == [(2020,)]
+    wanted = every.inventory.filter("year = 2020 AND pollutant = 'NOX'")
+    assert p.inventory.exceptAll(wanted).count() == wanted.exceptAll(p.inventory).count() == 0 < wanted.count()
+
+
+def test_stored_years_are_read_alone(spark, data_root, tmp_path, capsys):
+    p = Pipeline(spark, f"{data_root}/sf0.001", stage_root=str(tmp_path), years=[2019, 2020], pollutants=["NOX"])
+    plan = _plan(RP.county_scc_rollup(p.scenario("controlled"), 2020), capsys)
+    inventory = next(part for part in plan.split("\n\n") if "/inventory/version=" in part and "PartitionFilters" in part)
+    assert "(year#" in inventory and "= 2020)" in inventory

@@ -3,6 +3,7 @@
 Every table here is made up for the test.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracktally import config as C
@@ -112,6 +113,34 @@ def test_expected_factor_without_any_row_is_reported(spark):
 
 def test_empty_snapshot_replaces_its_date(spark, tmp_path):
     rows = spark.createDataFrame([(1,)], "a int")
+    ST.write_snapshot(rows, f"{tmp_path}/t", "2019-12-31")
     ST.write_snapshot(rows, f"{tmp_path}/t", "2020-01-01")
     ST.write_snapshot(rows.limit(0), f"{tmp_path}/t", "2020-01-01")
-    assert spark.read.parquet(f"{tmp_path}/t/run_date=2020-01-01").count() == 0
+    assert ST.read_snapshot(spark, f"{tmp_path}/t", "2020-01-01").count() == 0
+    assert ST.read_snapshot(spark, f"{tmp_path}/t").columns == ["a"]
+    assert ST.read_snapshot(spark, f"{tmp_path}/t").count() == 0  # not the rows of an older date
+    assert ST.read_snapshot(spark, f"{tmp_path}/t", "2019-12-31").count() == 1
+
+
+def test_versions_of_stopped_jobs_are_never_read(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2019), (2, 2020)], "a int, year int")
+    path = f"{tmp_path}/t"
+    with pytest.raises(ValueError):
+        ST.read_table_version(spark, path)
+    ST.replace_table(rows, path, 1, partition_by=["year"])
+    rows.union(rows).write.parquet(f"{path}/version=2")  # complete files, but the job was stopped before it said so
+    assert sorted(map(tuple, ST.read_table_version(spark, path).select("a", "year").collect())) == [(1, 2019), (2, 2020)]
+    with pytest.raises(ValueError):
+        ST.read_table_version(spark, path, 2)
+
+
+def test_large_sheets_have_many_files_in_order(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("IF(id < 2800, 'a', 'b') AS sheet", "CAST(hash(id) AS int) AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ST.write_report(rows, f"{tmp_path}/r", ["sheet"], ["key"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted((tmp_path / "r" / "sheet=a").glob("*.csv"))
+    keys = [int(line) for f in files for line in f.read_text().splitlines()[1:]]
+    assert len(files) > 1 and len(keys) == 2800 and keys == sorted(keys)

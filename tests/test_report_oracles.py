@@ -17,6 +17,7 @@ CASES = [
     (RQ.dense_trend_report, S.DENSE_TREND_REPORT_SQL),
     (RQ.class1_link_emissions, S.CLASS1_LINK_EMISSIONS_SQL),
     (AQ.implied_rates, S.IMPLIED_RATES_SQL),
+    (AQ.audit_grant_credit, S.AUDIT_GRANT_CREDIT_SQL),
 ]
 
 

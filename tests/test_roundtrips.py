@@ -20,8 +20,8 @@ def test_snapshot_replaces_only_its_date(spark):
     ST.write_snapshot(a, root, "2024-01-01")
     ST.write_snapshot(a, root, "2024-01-02")
     ST.write_snapshot(b, root, "2024-01-02")
-    assert sorted(r.x for r in ST.read_latest_snapshot(spark, root).collect()) == [3]
-    old = spark.read.parquet(root).filter(F.col("run_date") == "2024-01-01")
+    assert sorted(r.x for r in ST.read_snapshot(spark, root).collect()) == [3]
+    old = ST.read_snapshot(spark, root, "2024-01-01")
     assert sorted(r.x for r in old.collect()) == [1, 2]
 
 

@@ -145,6 +145,40 @@ def audit_conservation(
     return pool.unionByName(grants)
 
 
+def audit_grant_credit(
+    amortized: DataFrame,
+    regions: DataFrame,
+    county_dim: DataFrame,
+    uncontrolled: DataFrame,
+    rel: float = C.RELATIVE_TOLERANCE,
+) -> DataFrame:
+    """Per region and year: granted NOX tons against those that the finished inventory adds to yards.
+
+    The credited tons are read from the inventory as uncontrolled tons less
+    the grams in tons, over the yards of the region's member counties. A
+    region without yards is credited 0.
+    """
+    yards = uncontrolled.filter((F.col("scc") == C.SCC_YARD) & (F.col("pollutant") == "NOX"))
+    added = F.col("uncontrolled_em_quant_ton") - F.col("em_quant") / F.lit(C.GRAMS_PER_US_TON)
+    member = name_key("county_name").alias("member")
+    members = regions.select("region", member).distinct().join(F.broadcast(county_dim.select("stcntyfips", member)), "member")
+    credited = (
+        yards.select("stcntyfips", "year", "eis_facility_id", added.alias("added"))
+        .join(F.broadcast(members), "stcntyfips")
+        .groupBy("region", "year")
+        .agg(F.sum("added").alias("credited"), F.countDistinct("eis_facility_id").alias("n_yards"))
+    )
+    out = amortized.join(credited, ["region", "year"], "left").select(
+        "region",
+        "year",
+        F.col("nox_tons").alias("granted"),
+        F.coalesce("credited", F.lit(0.0)).alias("credited"),
+        F.coalesce("n_yards", F.lit(0)).alias("n_yards"),
+    )
+    diff = sig_round(F.col("credited"), SIGNIFICANT_DIGITS) - sig_round(F.col("granted"), SIGNIFICANT_DIGITS)
+    return out.withColumn("diff", diff).withColumn("ok", within(F.col("credited"), F.col("granted"), rel))
+
+
 # --- V3 coverage --------------------------------------------------------------
 
 

@@ -13,6 +13,8 @@ one row per county group and year instead of one per link and year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,20 @@ def project_fuel(link_fuel: DataFrame, proj: DataFrame) -> DataFrame:
     )
 
 
-def county_fuel(link_fuel: DataFrame, proj: DataFrame, counties: DataFrame) -> DataFrame:
+def county_fuel(
+    link_fuel: DataFrame, proj: DataFrame, counties: DataFrame, years: Sequence[int] | None = None
+) -> DataFrame:
     """Projected gallons and miles per year, county, carrier, category and groups.
 
-    Links are summed to county groups first, then expanded over the years
-    and scaled (see the module note). Sums of nulls give 0.
+    Links are summed to county groups first, then expanded over the given
+    years (all analysis years by default) and scaled (see the module note).
+    Sums of nulls give 0.
     """
     base = link_fuel.groupBy(*GROUP_KEYS).agg(
         sum_or_zero("link_fuel_consmp").alias("base_gallons"), sum_or_zero("miles").alias("miles")
     )
-    yearly = expand_years(base).join(F.broadcast(proj), ["rr_group", "year"], "left")
+    expanded = expand_years(base) if years is None else base.withColumn("year", F.explode(F.lit(list(years))))
+    yearly = expanded.join(F.broadcast(proj), ["rr_group", "year"], "left")
     yearly = yearly.withColumn(
         "gallons", F.col("base_gallons") * F.coalesce(F.col("proj_fac"), F.lit(0.0))
     )
@@ -182,8 +188,7 @@ def activity(scc_rows: DataFrame, yards: DataFrame, counties: DataFrame) -> Data
 def emissions_detail(activity_rows: DataFrame, factors: DataFrame) -> DataFrame:
     """Activity rows x the factors of their SCC and year; grams = factor x gallons.
 
-    The factor table is bounded by SCCs x pollutants x years and is
-    broadcast after a size check.
+    The factor table is bounded by SCCs x pollutants x years, so it is broadcast.
     """
     f = factors.withColumnRenamed("anals_yr", "year").drop("scc_description_level_4")
     out = activity_rows.join(bounded_broadcast(f), ["scc", "year"], "inner")

@@ -33,6 +33,15 @@ def audit_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(out, "check string, year int, before double, after double, diff double, ok boolean")
 
 
+def audit_grant_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether yards are credited exactly the tons that grants gave their region, by region and year."""
+    p = Pipeline(spark, data_dir, pollutants=["NOX"])
+    out = AU.audit_grant_credit(p.amortized, p.regions, p.counties, p.uncontrolled)
+    return publish(
+        out, "region string, year int, granted double, credited double, n_yards bigint, diff double, ok boolean"
+    )
+
+
 def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys found on one side only: carriers, share counties, links."""
     p = Pipeline(spark, data_dir)

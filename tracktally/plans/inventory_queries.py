@@ -95,7 +95,7 @@ def statewide_fuel_of(p: Pipeline, year: int) -> DataFrame:
 
 def statewide_fuel(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """Statewide gallons per source category for one year."""
-    return publish(statewide_fuel_of(Pipeline(spark, data_dir), year), "scc string, gallons double")
+    return publish(statewide_fuel_of(Pipeline(spark, data_dir, years=[year]), year), "scc string, gallons double")
 
 
 def emissions_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +153,17 @@ def uncontrolled_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(
         Pipeline(spark, data_dir).uncontrolled,
         INVENTORY_SCHEMA
-        + ", region string, no_counties_yards bigint, nox_red_tons_per_yr_per_region double, "
-        "nox_red_tons_per_yr_per_county_per_yard double, em_quant_ton double, uncontrolled_em_quant_ton double",
+        + ", grant_tons double, em_quant_ton double, uncontrolled_em_quant_ton double",
     )
 
 
 def grant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yard rows that receive a grant add-back."""
+    """The yards that grant regions credit in each year, with region and yard tons."""
+    p = Pipeline(spark, data_dir, pollutants=["NOX"])
     return publish(
-        CT.grant_summary(Pipeline(spark, data_dir).uncontrolled),
-        "year int, region string, no_counties_yards bigint, stcntyfips int, county_name string, "
-        "scc string, scc_description_level_4 string, yardname_v1 string, eis_facility_id bigint, "
-        "pol_type string, pollutant string, pol_desc string, site_latitude double, "
-        "site_longitude double, nox_red_tons_per_yr_per_region double, "
-        "nox_red_tons_per_yr_per_county_per_yard double",
+        CT.grant_summary(p.uncontrolled, p.yard_credits).orderBy("year", "region", "stcntyfips", "yardname_v1", "eis_facility_id"),
+        "year int, region string, stcntyfips int, county_name string, yardname_v1 string, eis_facility_id bigint, "
+        "n_yards bigint, region_tons double, yard_tons double, uncontrolled_em_quant_ton double",
     )
 
 
@@ -180,7 +177,7 @@ def scenario_tons(p: Pipeline) -> DataFrame:
 
 def nox_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Controlled against uncontrolled NOX tons by county and year."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, pollutants=["NOX"])
     c = (
         p.controlled.filter(F.col("pollutant") == "NOX")
         .groupBy("stcntyfips", "year")

@@ -163,29 +163,22 @@ controlled AS (
          coalesce(p.txled_fac, 1.0) * i.em_quant / CAST(907185.0 AS DOUBLE) AS controlled_em_quant_ton
   FROM inventory i LEFT JOIN programme_factors p ON p.stcntyfips = i.stcntyfips AND p.pollutant = i.pollutant
 ),
-grant_keys AS (
-  SELECT lower(regexp_replace(m.county_name, {_STRIP}, '', 'g')) AS key, a.year, '2285002010' AS scc,
-         'NOX' AS pollutant, a.region, a.nox_tons
-  FROM amortized a JOIN (SELECT DISTINCT region, county_name FROM members) m ON m.region = a.region
+member_counties AS (
+  SELECT DISTINCT m.region, n.stcntyfips FROM members m
+  JOIN county_names n ON lower(regexp_replace(n.county_name, {_STRIP}, '', 'g')) = lower(regexp_replace(m.county_name, {_STRIP}, '', 'g'))
 ),
-granted AS (
-  SELECT i.*, g.region, g.nox_tons FROM inventory i
-  LEFT JOIN grant_keys g ON g.key = lower(regexp_replace(i.county_name, {_STRIP}, '', 'g')) AND g.year = i.year
-       AND g.scc = i.scc AND g.pollutant = i.pollutant
-),
-pairs AS (
-  SELECT region, count(yardname_v1) AS no_counties_yards FROM (
-    SELECT DISTINCT region, lower(regexp_replace(county_name, {_STRIP}, '', 'g')) AS key, yardname_v1 FROM granted
-    WHERE em_quant IS NOT NULL AND region IS NOT NULL
-  ) GROUP BY region
+yard_parts AS (
+  SELECT a.region, a.year, a.nox_tons AS region_tons, m.stcntyfips, y.eis_facility_id,
+         count(*) OVER (PARTITION BY a.region, a.year) AS n_yards
+  FROM amortized a JOIN member_counties m ON m.region = a.region
+  JOIN yard_fuel y ON y.stcntyfips = m.stcntyfips AND y.year = a.year
 ),
 uncontrolled AS (
-  SELECT j.*, p.no_counties_yards, j.nox_tons AS nox_red_tons_per_yr_per_region,
-         coalesce(j.nox_tons / nullif(p.no_counties_yards, 0), 0) AS nox_red_tons_per_yr_per_county_per_yard,
-         j.em_quant / CAST(907185.0 AS DOUBLE) AS em_quant_ton,
-         j.em_quant / CAST(907185.0 AS DOUBLE) + coalesce(j.nox_tons / nullif(p.no_counties_yards, 0), 0)
-           AS uncontrolled_em_quant_ton
-  FROM granted j LEFT JOIN pairs p ON p.region = j.region
+  SELECT i.*, coalesce(c.grant_tons, 0) AS grant_tons, i.em_quant / CAST(907185.0 AS DOUBLE) AS em_quant_ton,
+         i.em_quant / CAST(907185.0 AS DOUBLE) + coalesce(c.grant_tons, 0) AS uncontrolled_em_quant_ton
+  FROM inventory i LEFT JOIN (
+    SELECT eis_facility_id, year, sum(region_tons / n_yards) AS grant_tons FROM yard_parts GROUP BY ALL
+  ) c ON c.eis_facility_id = i.eis_facility_id AND c.year = i.year AND i.scc = '2285002010' AND i.pollutant = 'NOX'
 )"""
 )
 
@@ -209,10 +202,8 @@ UNCONTROLLED_EMISSIONS_SQL = (
     "WITH"
     + EMISSIONS_CTE
     + f"""
-SELECT {_INVENTORY_COLUMNS}, region, no_counties_yards,
-       {r('nox_red_tons_per_yr_per_region')} AS nox_red_tons_per_yr_per_region,
-       {r('nox_red_tons_per_yr_per_county_per_yard')} AS nox_red_tons_per_yr_per_county_per_yard,
-       {r('em_quant_ton')} AS em_quant_ton, {r('uncontrolled_em_quant_ton')} AS uncontrolled_em_quant_ton
+SELECT {_INVENTORY_COLUMNS}, {r('grant_tons')} AS grant_tons, {r('em_quant_ton')} AS em_quant_ton,
+       {r('uncontrolled_em_quant_ton')} AS uncontrolled_em_quant_ton
 FROM uncontrolled"""
 )
 

@@ -37,7 +37,7 @@ def link_fuel_job(spark: SparkSession, data_dir: str, out: str, run_date: str |
     fuel = FU.unpivot_fuel(p.t.fuel_usage)
     totals = FU.county_control_totals(p.t.fuel_usage, p.t.carrier_groups, p.t.county_shares)
     day = ST.write_snapshot(p.link_fuel, f"{out}/link_fuel", run_date)
-    written = ST.read_latest_snapshot(spark, f"{out}/link_fuel")
+    written = ST.read_snapshot(spark, f"{out}/link_fuel", day)
     ST.write_snapshot(AU.lost_fuel(written, totals, fuel), f"{out}/lost_fuel", day)
     rows = FU.apply_carrier_rules(p.t.rail_links, p.t.carrier_groups)
     coverage = AU.audit_coverage(
@@ -51,7 +51,7 @@ def build_link_fuel(spark: SparkSession, data_dir: str, run_date: str | None = N
     """Allocate base-year fuel to links, publish it under a run date, read it back."""
     out = job_folder(spark, "link_fuel", data_dir)
     day = link_fuel_job(spark, data_dir, out, run_date)
-    back = spark.read.parquet(f"{out}/link_fuel").filter(F.col("run_date") == day)
+    back = ST.read_snapshot(spark, f"{out}/link_fuel", day)
     return publish(back, LINK_FUEL_SCHEMA)
 
 
@@ -60,7 +60,7 @@ def build_emission_factors(spark: SparkSession, data_dir: str, run_date: str | N
     out = job_folder(spark, "emission_factors", data_dir)
     p = Pipeline(spark, data_dir)
     day = ST.write_snapshot(p.factors, f"{out}/factors", run_date)
-    back = spark.read.parquet(f"{out}/factors").filter(F.col("run_date") == day)
+    back = ST.read_snapshot(spark, f"{out}/factors", day)
     ST.write_snapshot(FA.missing_factor_cells(back, FA.expected_pollutants(p.t.source_files)), f"{out}/missing_factors", day)
     return publish(
         back,
@@ -91,13 +91,13 @@ def snapshot_stage_output(spark: SparkSession, data_dir: str, run_date: str | No
     out = job_folder(spark, "snapshots", data_dir)
     p = Pipeline(spark, data_dir)
     ST.write_snapshot(p.link_fuel, f"{out}/link_fuel", run_date)
-    return publish(ST.read_latest_snapshot(spark, f"{out}/link_fuel"), LINK_FUEL_SCHEMA)
+    return publish(ST.read_snapshot(spark, f"{out}/link_fuel"), LINK_FUEL_SCHEMA)
 
 
 def replace_table(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Replace the nonpoint staging table with a new version and read it back."""
     out = job_folder(spark, "staging", data_dir)
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=[year or C.BASE_YEAR])
     staging = SB.nonpoint_staging(p.scenario("controlled"), year or C.BASE_YEAR)
     v = ST.replace_table(staging, f"{out}/nonpoint_emissions")
     back = ST.read_table_version(spark, f"{out}/nonpoint_emissions", v)

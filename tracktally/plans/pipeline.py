@@ -2,20 +2,27 @@
 
 :class:`Pipeline` builds each stage lazily from the delivered tables and
 keeps it, so every query and job that needs a stage shares one logical
-plan for it. Nothing is computed until a result is used.
-
-With ``stage_root`` the large shared stages (link fuel, factors,
-inventory) are written there as tables and read back. That cuts the
-logical plan: a job that derives several outputs from the inventory
-reads it from storage instead of recomputing the allocation, and a lost
-executor re-reads a file instead of re-running the upstream stages.
+plan for it. Stages that several others read are computed when they are
+first used, and stored: the link rows, link fuel, factors and county rows.
+The inventory itself is not, so that a query's own filters reach it.
+
+``years`` and ``pollutants`` say what a query needs. Fuel is projected to
+those years only, and multiplied by the factors of those pollutants only.
+
+With ``stage_root`` the stored stages and the inventory are written there as
+tables and read back, those with years in one folder a year. A job that
+derives several outputs from the inventory reads the years it needs from
+storage, and a lost executor re-reads a file instead of re-running the
+upstream stages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracktally.operators import controls as CT
 from tracktally.operators import factors as FA
@@ -30,10 +37,19 @@ from tracktally.sources.tables import Tables
 class Pipeline:
     """Lazily built stages of the inventory for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage_root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        stage_root: str | None = None,
+        years: Sequence[int] | None = None,
+        pollutants: Sequence[str] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.stage_root = stage_root
+        self.years = years
+        self.pollutants = pollutants
         self.t = Tables(spark, data_dir)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -48,7 +64,7 @@ class Pipeline:
             work_root(self.spark)
             return df.checkpoint(eager=True)
         path = f"{self.stage_root}/{name}"
-        version = ST.replace_table(df, path)
+        version = ST.replace_table(df, path, partition_by=["year"] if "year" in df.columns else [])
         return ST.read_table_version(self.spark, path, version)
 
     # Fuel allocation.
@@ -87,7 +103,7 @@ class Pipeline:
 
     @cached_property
     def county_fuel(self) -> DataFrame:
-        return IN.county_fuel(self.link_fuel, self.projection, self.t.counties)
+        return IN.county_fuel(self.link_fuel, self.projection, self.t.counties, self.years)
 
     @cached_property
     def scc_rows(self) -> DataFrame:
@@ -105,13 +121,20 @@ class Pipeline:
     def activity(self) -> DataFrame:
         return IN.activity(self.scc_rows, self.yard_fuel, self.t.counties)
 
+    @cached_property
+    def wanted_factors(self) -> DataFrame:
+        if self.pollutants is None:
+            return self.factors
+        return self.factors.filter(F.col("pollutant").isin(*self.pollutants))
+
     @cached_property
     def detail(self) -> DataFrame:
-        return IN.emissions_detail(self.activity, self.factors)
+        return IN.emissions_detail(self.activity, self.wanted_factors)
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return self.stage("inventory", IN.emissions_inventory_from_activity(self.activity, self.factors))
+        rows = IN.emissions_inventory_from_activity(self.activity, self.wanted_factors)
+        return self.stage("inventory", rows) if self.stage_root else rows
 
     # Control scenarios.
     @cached_property
@@ -138,9 +161,13 @@ class Pipeline:
     def county_grants(self) -> DataFrame:
         return CT.grants_by_county(self.amortized, self.regions)
 
+    @cached_property
+    def yard_credits(self) -> DataFrame:
+        return CT.yard_credits(self.county_grants, self.yard_fuel, self.counties)
+
     @cached_property
     def uncontrolled(self) -> DataFrame:
-        return CT.uncontrolled_emissions(self.inventory, self.county_grants)
+        return CT.uncontrolled_emissions(self.inventory, self.yard_credits)
 
     # Submissions.
     @cached_property

@@ -25,7 +25,7 @@ def county_scc_rollup(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "controlled"
 ) -> DataFrame:
     """Tons per county, SCC and pollutant of one year and scenario, with daily tons."""
-    out = rollup_of(Pipeline(spark, data_dir), scenario, year)
+    out = rollup_of(Pipeline(spark, data_dir, years=[year]), scenario, year)
     return publish(
         out,
         "scenario string, year int, stcntyfips int, county_name string, scc string, "
@@ -34,6 +34,12 @@ def county_scc_rollup(
     )
 
 
+def _report_pipeline(spark: SparkSession, data_dir: str, year: int) -> Pipeline:
+    """What the pivot reports show: one year and their pollutants (lead is named, not coded, in the report)."""
+    codes = [C.LEAD_CODE if p == "Lead" else p for p in C.REPORT_POLLUTANTS]
+    return Pipeline(spark, data_dir, years=[year], pollutants=codes)
+
+
 PIVOT_SCHEMA = ", ".join(f"{c} double" for c in POLLUTANT_COLUMNS)
 
 
@@ -47,7 +53,7 @@ def county_pivot_of(p: Pipeline, year: int) -> DataFrame:
 def county_pivot(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """County x SCC x eight pollutants, annual and daily, both scenarios."""
     return publish(
-        county_pivot_of(Pipeline(spark, data_dir), year),
+        county_pivot_of(_report_pipeline(spark, data_dir, year), year),
         "scenario string, period string, year int, stcntyfips int, county_name string, scc string, "
         "scc_description_level_4 string, " + PIVOT_SCHEMA,
     )
@@ -61,7 +67,7 @@ def statewide_pivot_of(p: Pipeline, year: int) -> DataFrame:
 def statewide_pivot(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """Source category x eight pollutants statewide, in report order, both scenarios."""
     return publish(
-        statewide_pivot_of(Pipeline(spark, data_dir), year),
+        statewide_pivot_of(_report_pipeline(spark, data_dir, year), year),
         "scenario string, year int, category_order int, scc_description_level_4 string, " + PIVOT_SCHEMA,
     )
 
@@ -70,7 +76,7 @@ def dense_trend_report(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "uncontrolled"
 ) -> DataFrame:
     """Full county x SCC x pollutant grid, annual tons to 2 places and ozone-day tons."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=[year])
     rollup = RP.county_scc_rollup(p.scenario(scenario), year)
     out = RP.dense_trend_report(rollup, p.counties, p.factors)
     out = out.withColumn("scenario", F.lit(scenario)).withColumn("year", F.lit(year))
@@ -101,7 +107,7 @@ def publish_county_reports(spark: SparkSession, data_dir: str, year: int = C.BAS
     the statewide one. Returns the written county report read back.
     """
     root = job_folder(spark, "county_reports", data_dir)
-    p = Pipeline(spark, data_dir)
+    p = _report_pipeline(spark, data_dir, year)
     county = county_pivot_of(p, year)
     ST.write_report(county, f"{root}/county", ["scenario", "period"], ["stcntyfips", "scc"])
     ST.write_report(statewide_pivot_of(p, year), f"{root}/statewide", ["scenario"], ["year", "category_order"])

@@ -124,11 +124,27 @@ GRANT_SUMMARY_SQL = (
     "WITH"
     + EMISSIONS_CTE
     + f"""
-SELECT year, region, no_counties_yards, stcntyfips, county_name, scc, scc_description_level_4, yardname_v1,
-       eis_facility_id, pol_type, pollutant, pol_desc, {r('site_latitude')} AS site_latitude,
-       {r('site_longitude')} AS site_longitude, {r('nox_red_tons_per_yr_per_region')} AS nox_red_tons_per_yr_per_region,
-       {r('nox_red_tons_per_yr_per_county_per_yard')} AS nox_red_tons_per_yr_per_county_per_yard
-FROM uncontrolled WHERE nox_red_tons_per_yr_per_county_per_yard <> 0"""
+SELECT i.year, p.region, i.stcntyfips, i.county_name, i.yardname_v1, i.eis_facility_id, p.n_yards,
+       {r('p.region_tons')} AS region_tons, {r('p.region_tons / p.n_yards')} AS yard_tons,
+       {r('i.uncontrolled_em_quant_ton')} AS uncontrolled_em_quant_ton
+FROM uncontrolled i JOIN yard_parts p ON p.eis_facility_id = i.eis_facility_id AND p.year = i.year
+WHERE i.pollutant = 'NOX' AND p.region_tons <> 0"""
+)
+
+AUDIT_GRANT_CREDIT_SQL = (
+    "WITH"
+    + EMISSIONS_CTE
+    + f""",
+credited AS (
+  SELECT m.region, u.year, sum(u.uncontrolled_em_quant_ton - u.em_quant / 907185.0) AS credited,
+         count(DISTINCT u.eis_facility_id) AS n_yards
+  FROM uncontrolled u JOIN member_counties m ON m.stcntyfips = u.stcntyfips
+  WHERE u.scc = '2285002010' AND u.pollutant = 'NOX' GROUP BY ALL
+)
+SELECT a.region, a.year, {r('a.nox_tons')} AS granted, {r('coalesce(c.credited, 0)')} AS credited,
+       coalesce(c.n_yards, 0) AS n_yards, {r('coalesce(c.credited, 0)')} - {r('a.nox_tons')} AS diff,
+       abs(coalesce(c.credited, 0) - a.nox_tons) <= 1e-6 * abs(a.nox_tons) AS ok
+FROM amortized a LEFT JOIN credited c ON c.region = a.region AND c.year = a.year"""
 )
 
 _REPORT = [("VOC", "voc"), ("CO", "co"), ("NOX", "nox"), ("SO2", "so2"), ("NH3", "nh3"), ("PM10-PRI", "pm10_pri"),

@@ -36,7 +36,7 @@ def nonpoint_staging(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "controlled"
 ) -> DataFrame:
     """Nonpoint staging rows for one year and scenario."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=[year])
     out = SB.nonpoint_staging(p.scenario(scenario), year).withColumn("scenario", F.lit(scenario))
     return publish(
         out,
@@ -83,7 +83,7 @@ def point_staging(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "controlled"
 ) -> DataFrame:
     """Yard emission staging rows with register ids for one year and scenario."""
-    return publish(point_staging_of(Pipeline(spark, data_dir), year, scenario), POINT_SCHEMA)
+    return publish(point_staging_of(Pipeline(spark, data_dir, years=[year]), year, scenario), POINT_SCHEMA)
 
 
 def stage_yard_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
@@ -93,7 +93,7 @@ def stage_yard_submission(spark: SparkSession, data_dir: str, year: int = C.BASE
     written beside them as findings. Returns the yard emissions read back.
     """
     root = job_folder(spark, "yard_submission", data_dir)
-    p = Pipeline(spark, data_dir, stage_root=f"{root}/stages")
+    p = Pipeline(spark, data_dir, stage_root=f"{root}/stages", years=[year])
     ids, repeated = SB.yard_identifiers(p.yard_weights, p.t.facility_register)
     ST.replace_table(SB.facility_sites(p.yard_weights), f"{root}/facility_sites")
     ST.replace_table(repeated, f"{root}/repeated_register_ids")
@@ -163,7 +163,7 @@ def submission_grid(
     spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR, scenario: str = "controlled"
 ) -> DataFrame:
     """Every county x five SCCs x submission pollutant, absent cells 0."""
-    return publish(grid_of(Pipeline(spark, data_dir), scenario, year), GRID_SCHEMA)
+    return publish(grid_of(Pipeline(spark, data_dir, years=[year]), scenario, year), GRID_SCHEMA)
 
 
 DOC_KEYS = ["scenario", "year"]
@@ -199,7 +199,7 @@ def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int =
     result is the written documents scanned back, so it can be compared
     with the submission grid.
     """
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=[year])
     grids = [grid_of(p, s, year) for s in SCENARIOS]
     grid = grids[0].unionByName(grids[1])
     root = job_folder(spark, "nonpoint_submission", data_dir)
@@ -279,7 +279,7 @@ def produce_point_submission(spark: SparkSession, data_dir: str, year: int = C.B
     by county, facility, period and pollutant, which equal the staging rows
     summed per facility.
     """
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=[year])
     rows = [point_staging_of(p, year, s) for s in SCENARIOS]
     staging = rows[0].unionByName(rows[1])
     sites = SB.facility_sites(p.yard_weights)
