@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tracktally.operators import submissions as SB
 from tracktally.plans import submission_queries as SQ
 from tracktally.sources import stage_tables as ST
 
@@ -51,22 +52,64 @@ def test_nonpoint_documents_scan_back_to_the_grid(spark, data_root):
     assert scanned.filter(F.col("unit") != "TON").count() == 0
 
 
-def test_trend_submissions_resume_without_rewriting(spark, data_root):
+def _written(rows):
+    return sorted((r["scenario"], r["year"]) for r in rows if r["written_now"])
+
+
+def test_trend_submissions_resume_and_notice_changed_data(spark, data_root, tmp_path):
+    data, path = tmp_path / "data", str(tmp_path / "docs")
+    data.mkdir()
+    for table in os.listdir(f"{data_root}/sf0.001"):
+        os.symlink(f"{data_root}/sf0.001/{table}", data / table)
+    # What a stopped run leaves behind: a document that no record names.
+    stopped = tmp_path / "docs" / "run=1" / "scenario=controlled" / "year=2019"
+    stopped.mkdir(parents=True)
+    (stopped / "part-0.txt").write_text("<hdr:Document>")
+    every = [(s, y) for s in ("controlled", "uncontrolled") for y in (2019, 2020)]
+    first = SQ.produce_trend_submissions(spark, str(data), 2019, 2020, path=path).collect()
+    assert _written(first) == every and len({r["locations"] for r in first}) == 1
+
+    again = SQ.produce_trend_submissions(spark, str(data), 2019, 2021, path=path).collect()
+    assert _written(again) == [("controlled", 2021), ("uncontrolled", 2021)]
+    assert {r["location"] for r in first} < {r["location"] for r in again}
+
+    # A corrected growth factor of 2021 reaches the documents of that year only.
+    line = "CASE WHEN path LIKE '%projection.csv' AND line LIKE '2021,%' THEN '2021,2.5,2.5' ELSE line END"
+    spark.read.parquet(str(data / "source_files.parquet")).withColumn("line", F.expr(line)).write.parquet(str(tmp_path / "files"))
+    os.unlink(data / "source_files.parquet")
+    os.symlink(tmp_path / "files", data / "source_files.parquet")
+    third = SQ.produce_trend_submissions(spark, str(data), 2019, 2021, path=path).collect()
+    assert _written(third) == [("controlled", 2021), ("uncontrolled", 2021)]
+    assert len(third) == 6
+
+
+def test_combined_blocks_equal_the_documents_of_their_years(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
-    path = os.path.join(_scratch(), "docs")
-    first = SQ.produce_trend_submissions(spark, folder, 2019, 2020, path=path).collect()
-    assert len(first) == 4 and all(r["written_now"] for r in first)
-    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.startswith("part-"))
-    again = SQ.produce_trend_submissions(spark, folder, 2019, 2021, path=path).collect()
-    assert sorted((r["year"], r["written_now"]) for r in again if r["scenario"] == "controlled") == [
-        (2019, False),
-        (2020, False),
-        (2021, True),
-    ]
-    for f in files:
-        assert os.path.exists(f)
-    by_doc = {(r["scenario"], r["year"]): r["locations"] for r in again}
-    assert len(set(by_doc.values())) == 1  # every document has every county
+    combined = SQ.produce_combined_submission(spark, folder, 2019, 2021).collect()
+    single = SQ.produce_trend_submissions(spark, folder, 2019, 2021, path=str(tmp_path)).collect()
+    assert sorted((r["scenario"], r["year"]) for r in combined) == sorted((r["scenario"], r["year"]) for r in single)
+    text = {(r["scenario"], r["year"]): r["location"].removeprefix("file:") for r in single}
+    for r in combined:
+        with open(r["location"].removeprefix("file:")) as both, open(text[r["scenario"], r["year"]]) as one:
+            blocks, alone = (f.read().split("<cer:CERS>")[1:] for f in (both, one))
+        assert len(blocks) == 3
+        assert blocks[r["year"] - 2019].split("</cer:CERS>")[0] == alone[0].split("</cer:CERS>")[0]
+    assert "<cer:EmissionCalculationMethodCode></" not in blocks[0] and "<cer:EmissionsComment>" in blocks[0]
+
+
+def test_verification_finds_changed_cells(spark, data_root):
+    cells = "scenario string, stcntyfips int, scc string, period string, pollutant string, tons double"
+    good = [("controlled", county, "1", "A", p, 1e-9 * county) for county in (1, 2, 3) for p in ("NOX", "CO", "SO2")]
+    wrong = [(*r[:5], r[5] * 1.001) if r[1:5] == (2, "1", "A", "NOX") else r for r in good if r[1:5] != (3, "1", "A", "CO")]
+    inventory = spark.createDataFrame(good, cells)
+    wanted = inventory.union(inventory.withColumn("period", F.lit("O3D")).limit(1))
+    out = SB.compare_cells(spark.createDataFrame(wrong, cells), inventory, wanted)
+    got = {(r["period"], r["pollutant"]): (r["n_counties"], r["n_differ"], r["ok"]) for r in out.collect()}
+    assert {got.pop(("A", p)) for p in ("NOX", "SO2")} == {(3, 1, False), (3, 0, True)}
+    assert got.pop(("A", "CO")) == (2, 1, False)
+    assert list(got.values()) == [(0, 0, True)]
+    documents = SQ.verify_nonpoint_submission(spark, f"{data_root}/sf0.001").collect()
+    assert documents and all(r["ok"] and r["n_counties"] == 254 for r in documents)
 
 
 def test_point_documents_scan_back_to_staging(spark, data_root):

@@ -156,6 +156,17 @@ HOT_COUNTY = 48201
 CARRIER_REPORT_POLLUTANTS = ["CO", "NOX", "PM10-PRI", "PM25-PRI", "SO2", "VOC", "NH3", "CO2"]
 
 # Calculation method codes of the submission, by pollutant.
+# Largest difference between a written document and the inventory, as a part of the inventory's tons.
+DOCUMENT_TOLERANCE = 1e-5
+VERIFIED_YEAR = 2020
+# Where the factors come from, written beside each record's calculation method.
+SOURCE_OF_FACTORS = "EPA-420-F-09-025, Emission Factors for Locomotives"
+SOURCES = {
+    "7439921": "State locomotive inventory and trends 2008-2040, report of August 2015",
+    "NH3": "EIIP, Area Sources of Ammonia, table III-6",
+    "NOX": SOURCE_OF_FACTORS + "; low-emission diesel considered",
+}
+SOURCE_OF_SPECIATION = "EPA speciation profiles"
 METHOD_13_POLLUTANTS = ["7439921", "NH3"]
 METHOD_8_POLLUTANTS = ["CO", "CO2", "NOX", "PM10-PRI", "PM25-PRI", "SO2", "VOC"]
 # The 45 speciated HAP codes accepted with method 5.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally import config as C
-from tracktally.functions.expressions import fips5
+from tracktally.functions.expressions import fips5, literal_map, sig_round
 from tracktally.operators.allocate import bounded_broadcast
 
 
@@ -30,6 +30,16 @@ def method_code(pollutant: F.Column) -> F.Column:
     )
 
 
+def source_comment(pollutant: F.Column) -> F.Column:
+    """The source of a pollutant's factor; null where there is no method code."""
+    known = literal_map(C.SOURCES)
+    return (
+        F.when(F.map_contains_key(known, pollutant), F.try_element_at(known, pollutant))
+        .when(method_code(pollutant) == "5", F.lit(C.SOURCE_OF_SPECIATION))
+        .when(method_code(pollutant).isNotNull(), F.lit(C.SOURCE_OF_FACTORS))
+    )
+
+
 def method_codes(pollutants: DataFrame) -> DataFrame:
     """(pollutant, method, error) for a table of pollutants.
 
@@ -242,6 +252,7 @@ def decimal_text(col: F.Column) -> F.Column:
 
 
 def _el(tag: str, value: F.Column, indent: int) -> F.Column:
+    """An element on a line of its own; null, and so left out by ``concat_ws``, where the value is null."""
     pad = " " * indent
     return F.concat(F.lit(f"{pad}<cer:{tag}>"), value, F.lit(f"</cer:{tag}>"))
 
@@ -266,7 +277,8 @@ def location_fragments(grid: DataFrame, doc_keys: list[str], emissions_type: str
             _el("PollutantCode", xml_escape(F.col("pollutant")), 14),
             _el("TotalEmissions", decimal_text(F.col("total_emissions")), 14),
             _el("EmissionsUnitofMeasureCode", F.lit(C.SUBMISSION_UNIT), 14),
-            _el("EmissionCalculationMethodCode", F.coalesce(F.col("method"), F.lit("")), 14),
+            _el("EmissionCalculationMethodCode", F.col("method"), 14),
+            _el("EmissionsComment", xml_escape(source_comment(F.col("pollutant"))), 14),
             F.lit("            </cer:ReportingPeriodEmissions>"),
         ).alias("xml"),
     )
@@ -319,53 +331,55 @@ def location_fragments(grid: DataFrame, doc_keys: list[str], emissions_type: str
 
 
 def document_rows(
-    locations: DataFrame,
-    documents: DataFrame,
+    elements: DataFrame,
     doc_keys: list[str],
     created: str,
     user: str = "tracktally",
     category: str = C.SUBMISSION_CATEGORY,
 ) -> DataFrame:
-    """Text rows of whole documents: header, locations, footer.
+    """Text rows of whole documents: a header, one block for each year, and a footer.
 
-    ``documents`` has one row per document with its keys, ``doc_id`` and
-    ``year``. Rows carry ``part`` (0 header, 1 location, 2 footer) and
-    ``sort_key``; sorting by (keys, part, sort_key) gives document order.
-    ``created`` is the creation time written in the header.
+    ``elements`` has the document keys, ``block`` (the emissions year),
+    ``sort_key`` and ``text`` of every location or facility. A document's id
+    is made of its keys. Rows are in document order when sorted by keys,
+    ``block``, ``part`` and ``sort_key``. ``created`` is the creation time
+    written in the header.
     """
-    header = documents.select(
-        *doc_keys,
-        F.lit(0).alias("part"),
-        F.lit("").alias("sort_key"),
-        F.concat_ws(
-            "\n",
-            F.lit('<?xml version="1.0" encoding="UTF-8"?>'),
-            F.concat(
-                F.lit(f'<hdr:Document xmlns:hdr="{HEADER_NS}" xmlns:cer="{CER_NS}" id="'),
-                xml_escape(F.col("doc_id")),
-                F.lit('">'),
-            ),
-            F.lit("  <hdr:Header>"),
-            F.lit(f"    <hdr:CreationDateTime>{created}</hdr:CreationDateTime>"),
-            F.lit(
-                "    <hdr:Property><hdr:PropertyName>SubmissionCategory</hdr:PropertyName>"
-                f"<hdr:PropertyValue>{category}</hdr:PropertyValue></hdr:Property>"
-            ),
-            F.lit("  </hdr:Header>"),
-            F.lit("  <hdr:Payload>"),
-            F.lit("    <cer:CERS>"),
-            F.lit(f"      <cer:UserIdentifier>{user}</cer:UserIdentifier>"),
-            F.concat(F.lit("      <cer:EmissionsYear>"), F.col("year").cast("string"), F.lit("</cer:EmissionsYear>")),
-        ).alias("text"),
+    blocks = elements.select(*doc_keys, "block").distinct()
+    documents = blocks.select(*doc_keys).distinct()
+
+    def rows(of: DataFrame, block: F.Column | str, part: int, *lines: F.Column) -> DataFrame:
+        place = [block if isinstance(block, str) else block.cast("int").alias("block"), F.lit(part).alias("part"), F.lit("").alias("sort_key")]
+        return of.select(*doc_keys, *place, F.concat_ws("\n", *lines).alias("text"))
+
+    doc_id = F.concat_ws("-", F.lit(category.lower()), *[F.col(k).cast("string") for k in doc_keys])
+    header = rows(
+        documents,
+        F.lit(None),
+        0,
+        F.lit('<?xml version="1.0" encoding="UTF-8"?>'),
+        F.concat(F.lit(f'<hdr:Document xmlns:hdr="{HEADER_NS}" xmlns:cer="{CER_NS}" id="'), xml_escape(doc_id), F.lit('">')),
+        F.lit("  <hdr:Header>"),
+        F.lit(f"    <hdr:CreationDateTime>{created}</hdr:CreationDateTime>"),
+        F.lit(
+            "    <hdr:Property><hdr:PropertyName>SubmissionCategory</hdr:PropertyName>"
+            f"<hdr:PropertyValue>{category}</hdr:PropertyValue></hdr:Property>"
+        ),
+        F.lit("  </hdr:Header>"),
+        F.lit("  <hdr:Payload>"),
     )
-    footer = documents.select(
-        *doc_keys,
-        F.lit(2).alias("part"),
-        F.lit("").alias("sort_key"),
-        F.lit("    </cer:CERS>\n  </hdr:Payload>\n</hdr:Document>").alias("text"),
+    opening = rows(
+        blocks,
+        "block",
+        0,
+        F.lit("    <cer:CERS>"),
+        F.lit(f"      <cer:UserIdentifier>{user}</cer:UserIdentifier>"),
+        _el("EmissionsYear", F.col("block").cast("string"), 6),
     )
-    body = locations.select(*doc_keys, F.lit(1).alias("part"), "sort_key", "text")
-    return header.unionByName(body).unionByName(footer)
+    body = elements.select(*doc_keys, "block", F.lit(1).alias("part"), "sort_key", "text")
+    closing = rows(blocks, "block", 2, F.lit("    </cer:CERS>"))
+    footer = rows(documents, F.lit(2**31 - 1), 0, F.lit("  </hdr:Payload>\n</hdr:Document>"))
+    return header.unionByName(opening).unionByName(body).unionByName(closing).unionByName(footer)
 
 
 def write_documents(rows: DataFrame, doc_keys: list[str], path: str, mode: str = "append") -> None:
@@ -376,7 +390,7 @@ def write_documents(rows: DataFrame, doc_keys: list[str], path: str, mode: str =
     """
     (
         rows.repartition(*doc_keys)
-        .sortWithinPartitions(*doc_keys, "part", "sort_key")
+        .sortWithinPartitions(*doc_keys, "block", "part", "sort_key")
         .select(*doc_keys, "text")
         .write.mode(mode)
         .partitionBy(*doc_keys)
@@ -384,6 +398,43 @@ def write_documents(rows: DataFrame, doc_keys: list[str], path: str, mode: str =
     )
 
 
+def grid_checksums(grid: DataFrame, doc_keys: list[str]) -> DataFrame:
+    """(keys..., checksum): one number for all cells that a document is made from.
+
+    Tons count with six significant digits: the order in which they were
+    summed changes their last ones.
+    """
+    cell = F.xxhash64("stcntyfips", "scc", "period", "pollutant", sig_round("total_emissions", 6), "method")
+    return grid.groupBy(*doc_keys).agg(F.sum(cell.cast("decimal(38,0)")).cast("string").alias("checksum"))
+
+
+def compare_cells(written: DataFrame, inventory: DataFrame, cells: DataFrame, rel: float = C.DOCUMENT_TOLERANCE) -> DataFrame:
+    """Compares a document's records with the inventory, county by county.
+
+    ``written`` and ``inventory`` have ``scenario``, ``stcntyfips``, ``scc``,
+    ``period``, ``pollutant`` and ``tons``. There is one row for each
+    (scenario, scc, period, pollutant) of ``cells``, with the counties that
+    the document holds, both sums, and the number of counties that differ by
+    more than ``rel`` of the inventory's tons. A county missing on one side
+    has 0 tons there.
+    """
+    cell = ["scenario", "scc", "period", "pollutant"]
+    keys = [*cell, "stcntyfips"]
+    doc = written.groupBy(*keys).agg(F.sum("tons").alias("in_document"))
+    both = doc.join(inventory.groupBy(*keys).agg(F.sum("tons").alias("in_inventory")), keys, "full")
+    a, b = F.coalesce("in_document", F.lit(0.0)), F.coalesce("in_inventory", F.lit(0.0))
+    # A document's NaN or missing number is a difference, not a zero.
+    differs = ~F.coalesce(F.abs(a - b) <= F.lit(rel) * F.abs(b), F.lit(False))
+    found = both.groupBy(*cell).agg(
+        F.count("in_document").alias("n_counties"),
+        F.sum(a).alias("tons_document"),
+        F.sum(b).alias("tons_inventory"),
+        F.count_if(differs).alias("n_differ"),
+    )
+    out = cells.select(*cell).distinct().join(found, cell, "left").fillna(0)
+    return out.withColumn("ok", F.col("n_differ") == 0)
+
+
 # --- Point (facility) documents -----------------------------------------
 
 

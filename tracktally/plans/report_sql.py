@@ -491,7 +491,7 @@ grid AS (
 )
 SELECT g.scenario, 2019 AS year, g.stcntyfips, g.scc, g.period, g.pollutant,
        {r("CASE WHEN g.period = 'A' THEN coalesce(x.tons, 0) ELSE coalesce(x.tons, 0) / 365.0 END")} AS tons,
-       'TON' AS unit, coalesce({_METHOD.replace('pollutant', 'g.pollutant')}, '') AS method
+       'TON' AS unit, {_METHOD.replace('pollutant', 'g.pollutant')} AS method
 FROM grid g LEFT JOIN rollup x ON x.scenario = g.scenario AND x.stcntyfips = g.stcntyfips AND x.scc = g.scc
      AND x.pollutant = g.pollutant"""
 )

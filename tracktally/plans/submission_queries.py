@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,26 +173,38 @@ DOC_KEYS = ["scenario", "year"]
 def report_unknown_methods(p: Pipeline, path: str) -> None:
     """Write the submission's pollutants that have no calculation method code.
 
-    Their records are written with an empty method code, so a document is
-    never left incomplete; the regulator's intake rejects them, and this
-    table says which.
+    Their records are written without a code, so a document is never left
+    incomplete; the regulator's intake rejects them, and this table says
+    which.
     """
     unknown = SB.method_codes(p.pollutant_periods.select("pollutant").distinct()).filter("error")
     ST.write_findings(unknown, f"{path}/pollutants_without_method")
 
 
-def _documents(grid: DataFrame, created: str) -> DataFrame:
-    docs = grid.select(*DOC_KEYS).distinct().withColumn(
-        "doc_id", F.concat(F.lit("nonpoint-"), F.col("scenario"), F.lit("-"), F.col("year").cast("string"))
-    )
-    locs = SB.location_fragments(grid, DOC_KEYS)
-    return SB.document_rows(locs, docs, DOC_KEYS, created)
-
-
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
 
+def both_grids(p: Pipeline, year: int | None) -> DataFrame:
+    grids = [grid_of(p, s, year) for s in SCENARIOS]
+    return grids[0].unionByName(grids[1])
+
+
+def write_nonpoint_documents(grid: DataFrame, path: str, doc_keys: list[str]) -> None:
+    """Write the grid as documents named by ``doc_keys``; each has a block for every year it holds."""
+    locations = SB.location_fragments(grid, ["scenario", "year"]).withColumn("block", F.col("year"))
+    SB.write_documents(SB.document_rows(locations, doc_keys, _now()), doc_keys, path, mode="error")
+
+
+def nonpoint_documents(p: Pipeline, year: int) -> DataFrame:
+    """Writes one document per scenario for ``year`` to a new folder and returns their records, read back from it."""
+    root = job_folder(p.spark, "nonpoint_submission", p.data_dir)
+    report_unknown_methods(p, f"{root}/findings")
+    path = f"{root}/run={ST.new_version()}"
+    write_nonpoint_documents(both_grids(p, year), path, DOC_KEYS)
+    return XS.nonpoint_records(XS.written_locations(p.spark, path))
+
+
 def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
     """Render and write one nonpoint XML document per scenario for ``year``.
 
@@ -199,27 +212,29 @@ def produce_nonpoint_submission(spark: SparkSession, data_dir: str, year: int =
     result is the written documents scanned back, so it can be compared
     with the submission grid.
     """
+    records = nonpoint_documents(Pipeline(spark, data_dir, years=[year]), year)
+    return publish(records, "scenario string, " + SCANNED_SCHEMA)
+
+
+def verify_nonpoint_submission(spark: SparkSession, data_dir: str, year: int = C.VERIFIED_YEAR) -> DataFrame:
+    """Writes both nonpoint documents, reads them back and compares every cell with the inventory."""
     p = Pipeline(spark, data_dir, years=[year])
-    grids = [grid_of(p, s, year) for s in SCENARIOS]
-    grid = grids[0].unionByName(grids[1])
-    root = job_folder(spark, "nonpoint_submission", data_dir)
-    report_unknown_methods(p, f"{root}/findings")
-    path = f"{root}/run={ST.new_version()}"
-    SB.write_documents(_documents(grid, _now()), DOC_KEYS, path, mode="error")
-    written = XS.written_elements(spark, path, "Location", XS.LOCATION)
-    return publish(XS.nonpoint_records(written), "scenario string, " + SCANNED_SCHEMA)
+    written = nonpoint_documents(p, year)
+    periods = p.pollutant_periods.select("period", "pollutant")
+    day = F.when(F.col("period") == "A", 1.0).otherwise(C.DAYS_PER_YEAR)
+    tons = [RP.county_scc_rollup(p.scenario(s), year).withColumn("scenario", F.lit(s)) for s in SCENARIOS]
+    inventory = tons[0].unionByName(tons[1]).join(F.broadcast(periods), "pollutant").withColumn("tons", F.col("tons") / day)
+    groups = F.explode(F.lit(SCENARIOS)).alias("scenario"), "*"
+    cells = periods.select(*groups).select("*", F.explode(F.lit(list(C.SCC_CATEGORIES))).alias("scc"))
+    return publish(
+        SB.compare_cells(written, inventory, cells),
+        "scenario string, scc string, period string, pollutant string, n_counties bigint, tons_document double, "
+        "tons_inventory double, n_differ bigint, ok boolean",
+    )
 
 
-def finished_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(scenario, year) of complete documents under ``path`` (closing tag present)."""
-    try:
-        text = spark.read.text(path)
-    except Exception as exc:  # no documents written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "scenario string, year int")
-        raise
-    done = text.filter(F.col("value").contains("</hdr:Document>"))
-    return done.select("scenario", F.col("year").cast("int").alias("year")).distinct()
+#: Years whose documents a trend run writes before it records them as finished.
+TREND_BATCH = 10
 
 
 def produce_trend_submissions(
@@ -231,31 +246,71 @@ def produce_trend_submissions(
 ) -> DataFrame:
     """Write nonpoint documents for every year and both scenarios, resuming.
 
-    Documents already complete under ``path`` are not rendered again; the
-    missing ones are written in one job, appended beside them. Returns one
-    row per document: (scenario, year, locations, records, written_now).
+    Each finished document is recorded under ``path`` with a checksum of the
+    cells that it was made from, some years at a time. The next run writes
+    those documents that have no such record or whose cells have changed
+    since; what a stopped run left unrecorded is ignored. Returns one row for
+    each document: its place, the number of locations and records in it, and
+    whether this run wrote it.
     """
     job = job_folder(spark, "trend_submissions", data_dir)
     root = path or f"{job}/documents"
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, years=range(first_year, last_year + 1))
     report_unknown_methods(p, f"{job}/findings")
-    done = finished_documents(spark, root)
-    grids = [grid_of(p, s, None) for s in SCENARIOS]
-    grid = grids[0].unionByName(grids[1]).filter(F.col("year").between(first_year, last_year))
-    todo = grid.join(F.broadcast(done), DOC_KEYS, "left_anti")
-    done_before = [tuple(r) for r in done.collect()]  # at most years x scenarios rows
-    SB.write_documents(_documents(todo, _now()), DOC_KEYS, root, mode="append")
+    grid = both_grids(p, None).filter(F.col("year").between(first_year, last_year)).checkpoint()
+    wanted = SB.grid_checksums(grid, DOC_KEYS)
+    finished = f"{root}/{ST.FINISHED}_documents"
+
+    def current() -> DataFrame:
+        """The newest record of each document that still fits its cells."""
+        try:
+            records = spark.read.parquet(finished)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            records = spark.createDataFrame([], "scenario string, year int, checksum string, run bigint")
+        return records.join(F.broadcast(wanted), [*DOC_KEYS, "checksum"]).groupBy(*DOC_KEYS).agg(F.max("run").alias("run"))
+
+    missing = [tuple(r) for r in wanted.join(current(), DOC_KEYS, "left_anti").select(*DOC_KEYS, "checksum").collect()]
+    years = sorted({year for _, year, _ in missing})  # at most scenarios x years
+    started = ST.new_version()
+    for at in range(0, len(years), TREND_BATCH):
+        batch = [m for m in missing if m[1] in years[at : at + TREND_BATCH]]
+        todo = spark.createDataFrame(batch, "scenario string, year int, checksum string")
+        run = started + at
+        write_nonpoint_documents(grid.join(F.broadcast(todo), DOC_KEYS, "left_semi"), f"{root}/run={run}", DOC_KEYS)
+        todo.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(finished)
+
     text = spark.read.text(root)
-    summary = text.groupBy("scenario", F.col("year").cast("int").alias("year")).agg(
-        F.count(F.when(F.col("value").contains("<cer:Location>"), 1)).alias("locations"),
-        F.count(F.when(F.col("value").contains("<cer:ReportingPeriodEmissions>"), 1)).alias("records"),
+    summary = text.groupBy(*DOC_KEYS, "run").agg(
+        F.min("_metadata.file_path").alias("location"),
+        F.count_if(F.col("value").contains("<cer:Location>")).alias("locations"),
+        F.count_if(F.col("value").contains("<cer:ReportingPeriodEmissions>")).alias("records"),
+    )
+    summary = summary.join(F.broadcast(current()), [*DOC_KEYS, "run"]).withColumn("written_now", F.col("run") >= started)
+    return publish(
+        summary, "scenario string, year int, location string, locations bigint, records bigint, written_now boolean"
     )
-    before = spark.createDataFrame(done_before, "scenario string, year int").withColumn("__before", F.lit(True))
-    summary = summary.join(F.broadcast(before), DOC_KEYS, "left").withColumn(
-        "written_now", F.col("__before").isNull()
+
+
+def produce_combined_submission(
+    spark: SparkSession, data_dir: str, first_year: int = C.FIRST_YEAR, last_year: int = C.LAST_YEAR
+) -> DataFrame:
+    """Write one nonpoint document per scenario with a block for every year.
+
+    Returns one row for each block, counted and summed from the documents
+    read back.
+    """
+    root = job_folder(spark, "combined_submission", data_dir)
+    p = Pipeline(spark, data_dir, years=range(first_year, last_year + 1))
+    report_unknown_methods(p, f"{root}/findings")
+    path = f"{root}/run={ST.new_version()}"
+    grid = both_grids(p, None).filter(F.col("year").between(first_year, last_year))
+    write_nonpoint_documents(grid, path, ["scenario"])
+    return publish(
+        XS.block_totals(XS.written_locations(spark, path)),
+        "scenario string, year int, location string, n_counties bigint, n_annual bigint, n_o3d bigint, nox_tons double",
     )
-    summary = summary.filter(F.col("year").between(first_year, last_year))
-    return publish(summary, "scenario string, year int, locations bigint, records bigint, written_now boolean")
 
 
 def scan_point_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,11 +338,8 @@ def produce_point_submission(spark: SparkSession, data_dir: str, year: int = C.B
     rows = [point_staging_of(p, year, s) for s in SCENARIOS]
     staging = rows[0].unionByName(rows[1])
     sites = SB.facility_sites(p.yard_weights)
-    frags = SB.facility_fragments(staging, sites, DOC_KEYS)
-    docs = staging.select(*DOC_KEYS).distinct().withColumn(
-        "doc_id", F.concat(F.lit("point-"), F.col("scenario"), F.lit("-"), F.col("year").cast("string"))
-    )
-    doc_rows = SB.document_rows(frags, docs, DOC_KEYS, _now(), category="Point")
+    frags = SB.facility_fragments(staging, sites, DOC_KEYS).withColumn("block", F.col("year"))
+    doc_rows = SB.document_rows(frags, DOC_KEYS, _now(), category="Point")
     path = f"{job_folder(spark, 'point_submission', data_dir)}/run={ST.new_version()}"
     SB.write_documents(doc_rows, DOC_KEYS, path, mode="error")
     return publish(

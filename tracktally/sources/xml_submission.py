@@ -27,7 +27,7 @@ _PROCESSES = (
     "ReportingPeriodEmissions: array<struct<PollutantCode: string, TotalEmissions: string, "
     "EmissionsUnitofMeasureCode: string, EmissionCalculationMethodCode: string, EmissionsComment: string>>>>>>"
 )
-LOCATION = f"StateAndCountyFIPSCode string, LocationEmissionsProcess {_PROCESSES}"
+LOCATION = f"StateAndCountyFIPSCode: string, LocationEmissionsProcess: {_PROCESSES}"
 #: Identification and processes stand in elements of their own or directly in the site.
 FACILITY_SITE = (
     "FacilityIdentification struct<FacilitySiteIdentifier: string, StateAndCountyFIPSCode: string>, "
@@ -98,6 +98,35 @@ def written_elements(spark: SparkSession, path: str, tag: str, schema: str) -> D
     return found.select(*folders, file, F.struct(*fields).alias("element")).join(years, "__file", "left").drop("__file")
 
 
+def written_locations(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+    """(folders..., document, year, element): each ``Location`` of the documents under ``path``.
+
+    Documents are read by their blocks, so each location has the year of its
+    own block, however many a document holds. A block is bounded by counties,
+    source categories and pollutants. ``base`` is the folder above those
+    that name the documents, if ``path`` lies below it.
+    """
+    block = f"EmissionsYear string, Location array<struct<{LOCATION}>>"
+    read = spark.read.options(**XML_OPTIONS, rowTag="CERS").options(**({"basePath": base} if base else {}))
+    found = read.schema(block).xml(path)
+    folders = [c for c in found.columns if c not in ("EmissionsYear", "Location", "year")]
+    year = F.col("EmissionsYear").try_cast("int").alias("year")
+    return found.select(*folders, F.col("_metadata.file_path").alias("document"), year, F.explode("Location").alias("element"))
+
+
+def block_totals(locations: DataFrame) -> DataFrame:
+    """What each block of the written documents holds: counties, records of each period, and annual NOX tons."""
+    keys = ["scenario", "year", F.col("document").alias("location")]
+    records = nonpoint_records(locations)
+    annual, ozone = F.col("period") == "A", F.col("period") == "O3D"
+    return records.groupBy(*keys).agg(
+        F.count_distinct("stcntyfips").alias("n_counties"),
+        F.count_if(annual).alias("n_annual"),
+        F.count_if(ozone).alias("n_o3d"),
+        F.sum(F.when(annual & (F.col("pollutant") == "NOX"), F.col("tons"))).alias("nox_tons"),
+    )
+
+
 def _records(found: DataFrame, keys: list[str], processes: F.Column) -> DataFrame:
     """One row per emission record of the elements' processes."""
     out = found.select(*keys, F.explode(processes).alias("p"))
@@ -149,7 +178,7 @@ def point_records(found: DataFrame) -> DataFrame:
 def scan_nonpoint_submission(lines: DataFrame) -> DataFrame:
     """Emission records of nonpoint documents held as (path, line_no, line)."""
     found = elements(lines, "Location")
-    return nonpoint_records(found.select("path", "year", F.from_xml("xml", LOCATION, XML_OPTIONS).alias("element")))
+    return nonpoint_records(found.select("path", "year", F.from_xml("xml", f"struct<{LOCATION}>", XML_OPTIONS).alias("element")))
 
 
 def scan_point_submission(lines: DataFrame) -> DataFrame:
