@@ -127,16 +127,20 @@ def test_audit_domains_and_completeness_shapes(spark, folder):
 
 
 def test_link_layer_totals_equal_the_sum_of_its_rows(spark, folder):
-    layer = RQ.link_layer(spark, folder)
-    sums = layer.groupBy("scc_description_level_4", "pollutant", "year").agg(
-        F.sum("tons").alias("s"), F.max("statewide_tons").alias("t"), F.min("statewide_tons").alias("t0")
+    layer = RQ.link_layer(spark, folder, years=[2019, 2035], pollutants=["NOX", "NH3"])
+    rows = layer.select("year", "scc_description_level_4", "statewide_tons", F.explode("tons").alias("pollutant", "tons"))
+    sums = rows.groupBy("scc_description_level_4", "pollutant", "year").agg(
+        F.sum("tons").alias("s"),
+        F.max(F.col("statewide_tons")[F.col("pollutant")]).alias("t"),
+        F.min(F.col("statewide_tons")[F.col("pollutant")]).alias("t0"),
     ).collect()
-    assert sums
+    assert {(r["pollutant"], r["year"]) for r in sums} == {(p, y) for p in ("NOX", "NH3") for y in (2019, 2035)}
     for r in sums:
         assert r["t"] == r["t0"]
         assert close(r["s"], r["t"], 1e-7)
 
 
+
 def test_other_link_tons_equal_per_carrier_spread(spark, folder):
     from tracktally.operators import layers as LY
 

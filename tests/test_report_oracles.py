@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import compare, duck
 from tracktally.plans import audit_queries as AQ
@@ -72,7 +73,6 @@ def test_written_tables_match_reference_sql(spark, data_root, query, sql):
 
 LAYERS = [
     (SQ.produce_nonpoint_submission, S.PRODUCE_NONPOINT_SUBMISSION_SQL),
-    (RQ.link_layer, S.LINK_LAYER_SQL),
     (RQ.publish_map_layers, S.PUBLISH_MAP_LAYERS_SQL),
 ]
 
@@ -81,3 +81,14 @@ LAYERS = [
 def test_layers_and_documents_match_reference_sql(spark, data_root, query, sql):
     d = f"{data_root}/sf0.001"
     compare(query(spark, d), duck(d), sql)
+
+
+def test_link_layer_matches_reference_sql(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    layer = RQ.link_layer(spark, d).select("*", F.explode("tons").alias("pollutant", "amount"))
+    value = lambda name: F.col(name)[F.col("pollutant")].alias(name)
+    keys = ["fraarcid", "stcntyfips", "county_name", "rr_group", "carrier", "net", "miles", "milemx", "year", "scc", "scc_description_level_4"]
+    rows = layer.select(
+        *keys, "pollutant", value("em_fac"), F.col("amount").alias("tons"), value("tons_per_mile"), value("statewide_tons"), "geometry"
+    )
+    compare(rows, duck(d), S.LINK_LAYER_SQL)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally import config as C
+from tracktally.functions.expressions import sig_round
 from tracktally.operators import layers as LY
 from tracktally.operators import reports as RP
 from tracktally.plans.pipeline import Pipeline
-from tracktally.plans.publish import publish
+from tracktally.plans.publish import SIGNIFICANT_DIGITS, publish
 from tracktally.session import job_folder
 from tracktally.sources import stage_tables as ST
 
@@ -122,11 +125,19 @@ def publish_county_reports(spark: SparkSession, data_dir: str, year: int = C.BAS
 # --- Map layers -------------------------------------------------------------
 
 
-def class1_link_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _layer_pipeline(
+    spark: SparkSession, data_dir: str, years: Sequence[int], pollutants: Sequence[str], stage_root: str | None = None
+) -> Pipeline:
+    return Pipeline(spark, data_dir, stage_root, years=years, pollutants=pollutants)
+
+
+def class1_link_emissions(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = C.LAYER_YEARS, pollutants: Sequence[str] = C.LAYER_POLLUTANTS
+) -> DataFrame:
     """Class I line-haul controlled tons spread from county to link by mile mix."""
-    p = Pipeline(spark, data_dir)
+    p = _layer_pipeline(spark, data_dir, years, pollutants)
     return publish(
-        LY.class1_link_emissions(p.link_fuel, p.controlled),
+        LY.class1_link_emissions(p.link_fuel, p.controlled, years, pollutants),
         "fraarcid bigint, carrier string, stcntyfips int, year int, scc string, pollutant string, "
         "pol_type string, milemx double, em_fac double, tons double",
     )
@@ -138,30 +149,35 @@ def carrier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(LY.carrier_shares(p.link_fuel), "rr_group string, carrier string, gallons double, share double")
 
 
-def other_link_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def other_link_emissions(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = C.LAYER_YEARS, pollutants: Sequence[str] = C.LAYER_POLLUTANTS
+) -> DataFrame:
     """Statewide non-Class I line-haul tons spread to links."""
-    p = Pipeline(spark, data_dir)
+    p = _layer_pipeline(spark, data_dir, years, pollutants)
     return publish(
-        LY.other_link_emissions(p.link_fuel, p.controlled),
+        LY.other_link_emissions(p.link_fuel, p.controlled, years, pollutants),
         "fraarcid bigint, rr_group string, stcntyfips int, year int, scc string, pollutant string, "
         "pol_type string, tons double",
     )
 
 
-LINK_LAYER_SCHEMA = (
-    "fraarcid bigint, stcntyfips int, county_name string, rr_group string, carrier string, net string, "
-    "miles double, milemx double, year int, scc string, scc_description_level_4 string, pollutant string, "
-    "em_fac double, tons double, tons_per_mile double, statewide_tons double, geometry string"
-)
+def _rounded(values: str) -> F.Column:
+    return F.transform_values(values, lambda _, v: sig_round(v, SIGNIFICANT_DIGITS)).alias(values)
 
 
-def link_layer_of(p: Pipeline) -> DataFrame:
-    return LY.link_layer(p.link_fuel, p.controlled, p.links, p.counties)
+def link_layer_of(p: Pipeline, years: Sequence[int], pollutants: Sequence[str]) -> DataFrame:
+    """The link layer with its numbers rounded for publication."""
+    layer = LY.link_layer(p.link_fuel, p.controlled, p.links, p.counties, years, pollutants)
+    maps = ("em_fac", "tons", "tons_per_mile", "statewide_tons")
+    numbers = {c: sig_round(c, SIGNIFICANT_DIGITS) for c in ("miles", "milemx")}
+    return layer.withColumns(numbers | {c: _rounded(c) for c in maps})
 
 
-def link_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link map layer: tons by pollutant with geometry, names, tons per mile and totals."""
-    return publish(link_layer_of(Pipeline(spark, data_dir)), LINK_LAYER_SCHEMA)
+def link_layer(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = C.LAYER_YEARS, pollutants: Sequence[str] = C.LAYER_POLLUTANTS
+) -> DataFrame:
+    """Link map layer: tons by pollutant with geometry, owners, names, tons per mile and totals."""
+    return link_layer_of(_layer_pipeline(spark, data_dir, years, pollutants), years, pollutants)
 
 
 YARD_LAYER_SCHEMA = (
@@ -171,38 +187,41 @@ YARD_LAYER_SCHEMA = (
 )
 
 
-def yard_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def yard_layer(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = C.LAYER_YEARS, pollutants: Sequence[str] = C.LAYER_POLLUTANTS
+) -> DataFrame:
     """Yard map layer: controlled yard tons per pollutant with a WKT point."""
-    return publish(LY.yard_layer(Pipeline(spark, data_dir).controlled), YARD_LAYER_SCHEMA)
+    p = _layer_pipeline(spark, data_dir, years, pollutants)
+    return publish(LY.yard_layer(p.controlled, years, pollutants), YARD_LAYER_SCHEMA)
 
 
-def publish_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the link and yard map tables with new versions; returns both read back.
+def publish_map_layers(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = C.LAYER_YEARS, pollutants: Sequence[str] = C.LAYER_POLLUTANTS
+) -> DataFrame:
+    """Replace the link and yard map tables with new versions; returns a summary of both read back.
 
-    The link table is also written as CSV under its display labels, one
-    folder per pollutant, for map tools. The returned frame has one row per
-    (layer, pollutant, year) with the rows and tons of the published
-    version.
+    The link table is also written as CSV for map tools, one folder per year
+    and a column per pollutant, under labels made from the column names. The
+    returned frame has one row per (layer, pollutant, year) with the rows and
+    tons of the published version.
     """
     root = job_folder(spark, "map_layers", data_dir)
-    p = Pipeline(spark, data_dir, stage_root=f"{root}/stages")
-    links_v = ST.replace_table(link_layer_of(p), f"{root}/link_layer")
-    yards_v = ST.replace_table(LY.yard_layer(p.controlled), f"{root}/yard_layer")
+    p = _layer_pipeline(spark, data_dir, years, pollutants, f"{root}/stages")
+    links_v = ST.replace_table(link_layer_of(p, years, pollutants), f"{root}/link_layer")
+    yards_v = ST.replace_table(LY.yard_layer(p.controlled, years, pollutants), f"{root}/yard_layer")
     links = ST.read_table_version(spark, f"{root}/link_layer", links_v)
     yards = ST.read_table_version(spark, f"{root}/yard_layer", yards_v)
-    ST.write_report(
-        links, f"{root}/link_layer_labelled/version={links_v}", ["pollutant"], ["year", "fraarcid"], LY.LINK_LAYER_LABELS
+    sheet = LY.layer_sheet(links, pollutants)
+    labels = {c: c.replace("_", " ").capitalize() for c in sheet.columns}
+    ST.write_report(sheet, f"{root}/link_layer_labelled/version={links_v}", ["year"], ["fraarcid"], labels)
+    totals = lambda rows, layer: rows.groupBy(F.lit(layer).alias("layer"), "pollutant", "year").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("tons")
     )
-    summary = (
-        links.groupBy(F.lit("link").alias("layer"), "pollutant", "year")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("tons"))
-        .unionByName(
-            yards.groupBy(F.lit("yard").alias("layer"), "pollutant", "year").agg(
-                F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("tons")
-            )
-        )
+    link_tons = links.select("year", F.explode("tons").alias("pollutant", "tons"))
+    return publish(
+        totals(link_tons, "link").unionByName(totals(yards, "yard")),
+        "layer string, pollutant string, year int, n_rows bigint, tons double",
     )
-    return publish(summary, "layer string, pollutant string, year int, n_rows bigint, tons double")
 
 
 def link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
