@@ -61,7 +61,8 @@ def test_emissions_detail_matches_reference_sql(spark, data_root):
 JOBS_CASES = [
     (RQ.publish_county_reports, S.COUNTY_PIVOT_SQL),
     (SQ.stage_yard_submission, S.STAGE_YARD_SUBMISSION_SQL),
-    (SQ.produce_point_submission, S.PRODUCE_POINT_SUBMISSION_SQL),
+    (SQ.produce_yard_submission, S.PRODUCE_YARD_SUBMISSION_SQL),
+    (SQ.compare_yard_submission, S.COMPARE_YARD_SUBMISSION_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracktally.operators import submissions as SB
 from tracktally.plans import submission_queries as SQ
 from tracktally.sources import stage_tables as ST
+from tracktally.sources import xml_submission as XS
 
 
 def _scratch():
@@ -114,8 +115,8 @@ def test_verification_finds_changed_cells(spark, data_root):
 
 def test_point_documents_scan_back_to_staging(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    scanned = SQ.produce_point_submission(spark, folder)
-    staged = SQ.point_staging(spark, folder, 2019, "controlled").groupBy("eis_facility_id", "period", "pollutant").agg(
+    scanned = SQ.produce_yard_submission(spark, folder)
+    staged = SQ.point_staging(spark, folder, 2020, "controlled").groupBy("eis_facility_id", "period", "pollutant").agg(
         F.sum("total_emissions").alias("g")
     )
     s = (
@@ -129,6 +130,20 @@ def test_point_documents_scan_back_to_staging(spark, data_root):
     assert both.filter(F.abs(F.col("s") - F.col("g")) > 1e-9 * F.abs(F.col("g")) + 1e-12).count() == 0
 
 
+def test_yard_names_come_back_unchanged(spark, tmp_path):
+    names = ["Smith & Sons <East>", "Río Peñón ", "  two  spaces", 'a "b" \'c\' &amp;']  # made up for this test
+    staged = "scenario string, year int, state_and_county_fips string, eis_facility_id bigint, eis_unit_id bigint, eis_process_id bigint, period string, operating_type string, pollutant string, total_emissions double, unit string, method string"
+    rows = [("controlled", 2020, "48001", i, None if i else 5, None, p, "R", "NOX", 1e-9 + i, "TON", "8") for i in range(4) for p in ("A", "O3D")]
+    sites = spark.createDataFrame(list(enumerate(names)), "eis_facility_id bigint, facility_site_name string")
+    keys = ["scenario", "year"]
+    found = SB.facility_fragments(spark.createDataFrame(rows, staged), sites, keys).withColumn("block", F.col("year"))
+    SB.write_documents(SB.document_rows(found, keys, "2020-01-01T00:00:00", category="Point"), keys, str(tmp_path / "d"))
+    back = XS.point_records(XS.written_elements(spark, str(tmp_path / "d"), "FacilitySite", XS.FACILITY_SITE)).collect()
+    assert sorted((r["eis_facility_id"], r["period"], r["yard_name"], r["tons"]) for r in back) == [
+        (i, p, names[i], 1e-9 + i) for i in range(4) for p in ("A", "O3D")
+    ]
+
+
 def test_prior_submission_decodes_entities(spark, data_root):
     from tracktally.sources import text_files as TF
     from tracktally.sources import xml_submission as XS

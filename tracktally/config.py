@@ -220,6 +220,7 @@ METHOD_5_POLLUTANTS = [
 SUBMISSION_UNIT = "TON"
 STAGING_METHOD = "8"
 POINT_OPERATING_TYPE = "R"
+POINT_SCC = "28500201"  # yard locomotives as a point source
 EMISSIONS_TYPE = "X"
 SUBMISSION_CATEGORY = "Nonpoint"
 

@@ -410,6 +410,19 @@ def compare_inventories(
     return out.withColumn("within_tolerance", within(F.col("current"), F.col("prior"), rel))
 
 
+def compare_yards(submitted: DataFrame, now: DataFrame) -> DataFrame:
+    """Tons per (year, facility, pollutant) of an earlier submission and of the inventory, side by side.
+
+    Facilities match by id alone. A side without a row is null, and so is the
+    difference then; the percentage is null also where nothing was submitted.
+    """
+    keys = ["year", "eis_facility_id", "pollutant"]
+    before = submitted.groupBy(*keys).agg(F.sum("tons").alias("tons_submitted"))
+    out = before.join(now.groupBy(*keys).agg(F.sum("tons").alias("tons_now")), keys, "full")
+    out = out.withColumn("diff", F.col("tons_now") - F.col("tons_submitted"))
+    return out.withColumn("pct_diff", safe_divide(F.col("diff") * 100, F.col("tons_submitted")))
+
+
 # --- V10 network comparison -----------------------------------------------------
 
 

@@ -13,7 +13,7 @@ SCCs x pollutants, which do not grow with the link network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracktally import config as C
@@ -442,75 +442,54 @@ def facility_fragments(staging: DataFrame, sites: DataFrame, doc_keys: list[str]
     """One ``FacilitySite`` element per document and yard, as text.
 
     ``staging`` is point staging (with document keys); ``sites`` the
-    facility site rows. Records are nested in reporting periods, periods in
-    unit processes, sorted by pollutant, period and unit.
+    facility site rows. A site has its identification, its name, and for each
+    unit the records nested in reporting periods, sorted by pollutant, period
+    and unit. Elements of null values are left out.
     """
-    rec = staging.select(
-        *doc_keys,
-        "eis_facility_id",
-        "state_and_county_fips",
-        F.coalesce(F.col("eis_unit_id").cast("string"), F.lit("")).alias("unit"),
-        F.coalesce(F.col("eis_process_id").cast("string"), F.lit("")).alias("process"),
-        "period",
-        "operating_type",
-        "pollutant",
-        F.concat_ws(
-            "\n",
-            F.lit("            <cer:ReportingPeriodEmissions>"),
-            _el("PollutantCode", xml_escape(F.col("pollutant")), 14),
-            _el("TotalEmissions", decimal_text(F.col("total_emissions")), 14),
-            _el("EmissionsUnitofMeasureCode", F.col("unit"), 14),
-            _el("EmissionCalculationMethodCode", F.col("method"), 14),
-            F.lit("            </cer:ReportingPeriodEmissions>"),
-        ).alias("xml"),
-    )
-    unit_keys = [*doc_keys, "eis_facility_id", "state_and_county_fips", "unit", "process"]
-    periods = rec.groupBy(*unit_keys, "period", "operating_type").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pollutant", "xml"))), lambda s: s["xml"]), "\n").alias("body")
-    )
-    periods = periods.select(
-        *unit_keys,
-        "period",
-        F.concat_ws(
-            "\n",
-            F.lit("          <cer:ReportingPeriod>"),
-            _el("ReportingPeriodTypeCode", F.col("period"), 12),
-            _el("EmissionOperatingTypeCode", F.col("operating_type"), 12),
-            F.col("body"),
-            F.lit("          </cer:ReportingPeriod>"),
-        ).alias("xml"),
-    )
-    procs = periods.groupBy(*unit_keys).agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("period", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+
+    def nested(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(*order, "xml")))
+        return rows.groupBy(*keys).agg(F.array_join(F.transform(parts, lambda s: s["xml"]), "\n").alias("body"))
+
+    def element(tag: str, indent: int, *content: Column) -> Column:
+        pad = " " * indent
+        return F.concat_ws("\n", F.lit(f"{pad}<cer:{tag}>"), *content, F.lit(f"{pad}</cer:{tag}>")).alias("xml")
+
+    site_keys = [*doc_keys, "eis_facility_id", "state_and_county_fips"]
+    unit_keys = [*site_keys, "eis_unit_id", "eis_process_id"]
+    record = element(
+        "ReportingPeriodEmissions",
+        14,
+        _el("PollutantCode", xml_escape(F.col("pollutant")), 16),
+        _el("TotalEmissions", decimal_text(F.col("total_emissions")), 16),
+        _el("EmissionsUnitofMeasureCode", F.col("unit"), 16),
+        _el("EmissionCalculationMethodCode", F.col("method"), 16),
     )
-    procs = procs.select(
-        *unit_keys,
-        F.concat_ws(
-            "\n",
-            F.lit("        <cer:UnitEmissionsProcess>"),
-            _el("UnitIdentifier", F.col("unit"), 10),
-            _el("ProcessIdentifier", F.col("process"), 10),
-            F.col("body"),
-            F.lit("        </cer:UnitEmissionsProcess>"),
-        ).alias("xml"),
+    records = staging.select(*unit_keys, "period", "operating_type", "pollutant", record)
+    period = element(
+        "ReportingPeriod",
+        12,
+        _el("ReportingPeriodTypeCode", F.col("period"), 14),
+        _el("EmissionOperatingTypeCode", F.col("operating_type"), 14),
+        F.col("body"),
     )
-    fac = procs.groupBy(*doc_keys, "eis_facility_id", "state_and_county_fips").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("unit", "process", "xml"))), lambda s: s["xml"]), "\n").alias("body")
+    periods = nested(records, [*unit_keys, "period", "operating_type"], "pollutant").select(*unit_keys, "period", period)
+    process = element(
+        "UnitEmissionsProcess",
+        10,
+        _el("ProcessIdentifier", F.col("eis_process_id").cast("string"), 12),
+        _el("SourceClassificationCode", F.lit(C.POINT_SCC), 12),
+        F.col("body"),
     )
-    s = sites.select("eis_facility_id", "facility_site_name", "latitude", "longitude").dropDuplicates(["eis_facility_id"])
-    fac = fac.join(s, "eis_facility_id", "left")
-    return fac.select(
-        *doc_keys,
-        F.lpad(F.col("eis_facility_id").cast("string"), 20, "0").alias("sort_key"),
-        F.concat_ws(
-            "\n",
-            F.lit("      <cer:FacilitySite>"),
-            _el("FacilitySiteIdentifier", F.col("eis_facility_id").cast("string"), 8),
-            _el("StateAndCountyFIPSCode", F.col("state_and_county_fips"), 8),
-            _el("FacilitySiteName", xml_escape(F.coalesce(F.col("facility_site_name"), F.lit(""))), 8),
-            _el("LatitudeMeasure", decimal_text(F.col("latitude")), 8),
-            _el("LongitudeMeasure", decimal_text(F.col("longitude")), 8),
-            F.col("body"),
-            F.lit("      </cer:FacilitySite>"),
-        ).alias("text"),
+    unit = element("EmissionsUnit", 8, _el("UnitIdentifier", F.col("eis_unit_id").cast("string"), 10), process)
+    units = nested(periods, unit_keys, "period").select(*unit_keys, unit)
+    names = sites.select("eis_facility_id", "facility_site_name").dropDuplicates(["eis_facility_id"])
+    identification = element(
+        "FacilityIdentification",
+        8,
+        _el("FacilitySiteIdentifier", F.col("eis_facility_id").cast("string"), 10),
+        _el("StateAndCountyFIPSCode", F.col("state_and_county_fips"), 10),
     )
+    site = element("FacilitySite", 6, identification, _el("FacilitySiteName", xml_escape(F.col("facility_site_name")), 8), F.col("body"))
+    found = nested(units, site_keys, "eis_unit_id", "eis_process_id").join(names, "eis_facility_id", "left")
+    return found.select(*doc_keys, F.lpad(F.col("eis_facility_id").cast("string"), 20, "0").alias("sort_key"), site.alias("text"))

@@ -92,13 +92,13 @@ def dense_trend_report(
 
 def county_carrier_report(spark: SparkSession, data_dir: str, county: int = C.HOT_COUNTY) -> DataFrame:
     """Controlled grams and tons at carrier grain for one county and eight pollutants."""
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, pollutants=C.CARRIER_REPORT_POLLUTANTS)
     out = RP.county_carrier_report(p.detail, p.programme, county)
     return publish(
         out,
         "year int, stcntyfips int, county_name string, carrier string, rr_group string, rr_netgrp string, "
-        "scc string, eis_facility_id bigint, yardname_v1 string, pollutant string, pol_type string, "
-        "em_fac double, gallons double, em_quant double, txled_fac double, controlled_em_quant double, "
+        "scc string, eis_facility_id bigint, yardname_v1 string, site_latitude double, site_longitude double, "
+        "pollutant string, pol_type string, em_fac double, gallons double, miles double, em_quant double, txled_fac double, controlled_em_quant double, "
         "controlled_em_quant_ton double",
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from tracktally import config as C
 from tracktally.plans.inventory_sql import EMISSIONS_CTE
 from tracktally.plans.publish import sig_sql as r
-from tracktally.plans.submission_sql import PRIOR_CTE
+from tracktally.plans.submission_sql import PRIOR_CTE, SCAN_POINT_SUBMISSION_SQL
 
 
 def _quoted(values: list[str]) -> str:
@@ -336,11 +336,12 @@ picked AS (
   LEFT JOIN programme_factors p ON p.stcntyfips = d.stcntyfips AND p.pollutant = d.pollutant
   WHERE d.stcntyfips = {C.HOT_COUNTY} AND d.pollutant IN ({_quoted(C.CARRIER_REPORT_POLLUTANTS)})
 )
-SELECT year, stcntyfips, county_name, carrier, rr_group, rr_netgrp, scc, eis_facility_id, yardname_v1, pollutant,
-       pol_type, {r('em_fac')} AS em_fac, {r('gallons')} AS gallons, {r('em_quant')} AS em_quant,
+SELECT year, stcntyfips, county_name, carrier, rr_group, rr_netgrp, scc, eis_facility_id, yardname_v1,
+       {r('e.site_latitude')} AS site_latitude, {r('e.site_longitude')} AS site_longitude, pollutant,
+       pol_type, {r('em_fac')} AS em_fac, {r('gallons')} AS gallons, {r('miles')} AS miles, {r('em_quant')} AS em_quant,
        {r('txled_fac')} AS txled_fac, {r('em_quant * txled_fac')} AS controlled_em_quant,
        {r('em_quant * txled_fac / CAST(907185.0 AS DOUBLE)')} AS controlled_em_quant_ton
-FROM picked"""
+FROM picked LEFT JOIN ertac_yards e USING (eis_facility_id)"""
 )
 
 YARD_LAYER_SQL = (
@@ -455,15 +456,31 @@ SELECT scenario, year, {_fips('stcntyfips')} AS state_and_county_fips, eis_facil
 FROM point_staged"""
 )
 
-PRODUCE_POINT_SUBMISSION_SQL = (
+PRODUCE_YARD_SUBMISSION_SQL = (
     "WITH"
     + EMISSIONS_CTE
     + ","
-    + _POINT_BOTH_CTE
+    + _POINT_BOTH_CTE.replace("year = 2019", "year = 2020")
     + f"""
-SELECT scenario, year, stcntyfips, eis_facility_id, period, pollutant, {r('total_emissions')} AS tons, 'TON' AS unit,
-       '8' AS method
-FROM point_staged"""
+SELECT scenario, eis_facility_id, period, pollutant, stcntyfips, e.yard_name, {r('total_emissions')} AS tons
+FROM point_staged JOIN ertac_yards e USING (eis_facility_id)"""
+)
+
+COMPARE_YARD_SUBMISSION_SQL = (
+    SCAN_POINT_SUBMISSION_SQL.replace("SELECT CAST(year AS INTEGER)", ", submitted AS (SELECT CAST(year AS INTEGER)", 1)
+    + "),"
+    + EMISSIONS_CTE
+    + f""",
+before AS (
+  SELECT year, eis_facility_id, pollutant, sum(tons) AS tons FROM submitted WHERE period = 'A' GROUP BY ALL
+),
+now AS (
+  SELECT year, eis_facility_id, pollutant, sum(controlled_em_quant_ton) AS tons FROM controlled
+  WHERE scc = '2285002010' AND year IN (SELECT year FROM before) GROUP BY ALL
+)
+SELECT year, eis_facility_id, pollutant, {r('b.tons')} AS tons_submitted, {r('n.tons')} AS tons_now,
+       {r('n.tons - b.tons')} AS diff, {r('100 * (n.tons - b.tons) / nullif(b.tons, 0)')} AS pct_diff
+FROM before b FULL JOIN now n USING (year, eis_facility_id, pollutant)"""
 )
 
 PRODUCE_NONPOINT_SUBMISSION_SQL = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally import config as C
+from tracktally.operators import audits as AU
 from tracktally.operators import reports as RP
 from tracktally.operators import submissions as SB
 from tracktally.plans.pipeline import Pipeline
@@ -17,6 +18,7 @@ from tracktally.plans.report_queries import SCENARIOS
 from tracktally.session import job_folder
 from tracktally.sources import stage_tables as ST
 from tracktally.sources import xml_submission as XS
+from tracktally.sources.tables import Tables
 
 SCANNED_SCHEMA = (
     "year int, stcntyfips int, scc string, period string, pollutant string, tons double, unit string, method string"
@@ -327,23 +329,32 @@ def scan_point_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def produce_point_submission(spark: SparkSession, data_dir: str, year: int = C.BASE_YEAR) -> DataFrame:
-    """Write the yard (facility) documents of ``year``, one per scenario, and read them back.
+def produce_yard_submission(spark: SparkSession, data_dir: str, year: int = C.VERIFIED_YEAR) -> DataFrame:
+    """Write the yard documents of ``year``, one per scenario and with each yard once, and read them back.
 
-    The documents are built from the point staging rows; the result is tons
-    by county, facility, period and pollutant, which equal the staging rows
-    summed per facility.
+    The documents are built from the point staging rows, and hold the same
+    tons.
     """
     p = Pipeline(spark, data_dir, years=[year])
     rows = [point_staging_of(p, year, s) for s in SCENARIOS]
-    staging = rows[0].unionByName(rows[1])
-    sites = SB.facility_sites(p.yard_weights)
-    frags = SB.facility_fragments(staging, sites, DOC_KEYS).withColumn("block", F.col("year"))
-    doc_rows = SB.document_rows(frags, DOC_KEYS, _now(), category="Point")
-    path = f"{job_folder(spark, 'point_submission', data_dir)}/run={ST.new_version()}"
-    SB.write_documents(doc_rows, DOC_KEYS, path, mode="error")
+    sites = SB.facility_fragments(rows[0].unionByName(rows[1]), SB.facility_sites(p.yard_weights), DOC_KEYS)
+    documents = SB.document_rows(sites.withColumn("block", F.col("year")), DOC_KEYS, _now(), category="Point")
+    path = f"{job_folder(spark, 'yard_documents', data_dir)}/run={ST.new_version()}"
+    SB.write_documents(documents, DOC_KEYS, path, mode="error")
     return publish(
         XS.point_records(XS.written_elements(spark, path, "FacilitySite", XS.FACILITY_SITE)),
-        "scenario string, year int, stcntyfips int, eis_facility_id bigint, period string, pollutant string, "
-        "tons double, unit string, method string",
+        "scenario string, eis_facility_id bigint, period string, pollutant string, stcntyfips int, yard_name string, tons double",
+    )
+
+
+def compare_yard_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each yard's current controlled tons beside those of the earlier yard submission, in the years that it reports."""
+    lines = Tables(spark, data_dir).yard_submission_files.dropDuplicates(["path", "line_no"])
+    submitted = XS.scan_point_submission(lines).filter(F.col("period") == "A").checkpoint()
+    years = [r[0] for r in submitted.select("year").distinct().collect() if r[0] is not None]  # one for each reported year
+    p = Pipeline(spark, data_dir, years=years)
+    now = p.scenario("controlled").filter((F.col("scc") == C.SCC_YARD) & F.col("year").isin(*years))
+    return publish(
+        AU.compare_yards(submitted, now),
+        "year int, eis_facility_id bigint, pollutant string, tons_submitted double, tons_now double, diff double, pct_diff double",
     )

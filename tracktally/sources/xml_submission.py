@@ -31,7 +31,7 @@ LOCATION = f"StateAndCountyFIPSCode: string, LocationEmissionsProcess: {_PROCESS
 #: Identification and processes stand in elements of their own or directly in the site.
 FACILITY_SITE = (
     "FacilityIdentification struct<FacilitySiteIdentifier: string, StateAndCountyFIPSCode: string>, "
-    "FacilitySiteIdentifier string, StateAndCountyFIPSCode string, "
+    "FacilitySiteIdentifier string, StateAndCountyFIPSCode string, FacilitySiteName string, "
     f"EmissionsUnit array<struct<UnitEmissionsProcess: {_PROCESSES}>>, UnitEmissionsProcess {_PROCESSES}"
 )
 
@@ -86,9 +86,10 @@ def elements(lines: DataFrame, tag: str) -> DataFrame:
 def written_elements(spark: SparkSession, path: str, tag: str, schema: str) -> DataFrame:
     """(partition columns..., year, element): each ``tag`` element of the documents under ``path``.
 
-    Each document has one emissions year; it is taken from the document, not from its folder.
+    Each document has one emissions year; it is taken from the document, not
+    from its folder. Spaces around texts are kept.
     """
-    read = spark.read.options(**XML_OPTIONS)
+    read = spark.read.options(**XML_OPTIONS | {"ignoreSurroundingSpaces": "false"})
     file = F.col("_metadata.file_path").alias("__file")
     years = read.schema("_VALUE string").option("rowTag", "EmissionsYear").xml(path)
     years = years.select(file, F.col("_VALUE").try_cast("int").alias("year"))
@@ -152,7 +153,7 @@ def nonpoint_records(found: DataFrame) -> DataFrame:
 
 
 def point_records(found: DataFrame) -> DataFrame:
-    """(..., year, stcntyfips, eis_facility_id, scc, period, pollutant, tons, unit, method, comment) of ``FacilitySite`` elements.
+    """(..., year, stcntyfips, eis_facility_id, yard_name, scc, period, pollutant, tons, ...) of ``FacilitySite`` elements.
 
     A site with several units has a record for each; a site without units has none.
     """
@@ -168,9 +169,10 @@ def point_records(found: DataFrame) -> DataFrame:
             *keys,
             identity("StateAndCountyFIPSCode").try_cast("int").alias("stcntyfips"),
             identity("FacilitySiteIdentifier").try_cast("bigint").alias("eis_facility_id"),
+            F.col("element.FacilitySiteName").alias("yard_name"),
             "element",
         ),
-        [*keys, "stcntyfips", "eis_facility_id"],
+        [*keys, "stcntyfips", "eis_facility_id", "yard_name"],
         F.concat(F.coalesce(in_units, none), F.coalesce("element.UnitEmissionsProcess", none)),
     )
 
