@@ -34,7 +34,7 @@ def test_near_duplicates(spark, size, percent):
         w = (t or "").lower().split()
         sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
     similar = lambda a, b: bool(sets[a] and sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
-    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, node string")
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], "doc_id long, text string, node string, _row int")
     got = {r.doc_id: r for r in jaccard_join.near_duplicates(docs, size, percent).collect()}
     want = _components(range(len(texts)), similar)
     assert {i: r.component_id for i, r in got.items()} == want

@@ -40,6 +40,16 @@ def test_mix(spark):
     assert mixing.with_copies(docs.limit(0)).count() == 0
 
 
+def test_mix_leaves_documents_in_place_and_keeps_their_columns(spark, capsys):
+    docs = _docs(spark).withColumns({c: F.lit("own") for c in ("_size", "_copies", "_class", "_copy", "copies", "size", "_doc")})
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and mixed.where("_size = 'own' and copies = 'own' and _doc = 'own'").count() == mixed.count() > 0
+    capsys.readouterr()
+    mixed.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_shards(spark):
     docs = _docs(spark, 3000)
     rows = sharding.assign_shards(docs, 6).collect()

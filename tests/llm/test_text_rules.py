@@ -68,6 +68,44 @@ def test_short_keys_with_separators_are_measured():
         assert secret_spans.find_spans(f"see {words} here", allowed) == []
 
 
+def test_what_known_forms_leave_is_measured_and_names_are_left_alone():
+    # Keys and names invented for this test.
+    allowed = re.compile("|".join(f"(?:{p})" for p in secret_spans.ALLOWED))
+    key = "Zk9Qw3Lx7Vb2Nm5Rt8Yp1Gh4"
+    text = f"https://x.org/blob/{key}/token=abcdef/{key}"
+    found = secret_spans.find_spans(text, allowed)
+    covered = {i for start, end, _ in found for i in range(start, end)}
+    assert [kind for _, _, kind in found] == ["entropy", "assign"]
+    assert all(i in covered for at in (m.start() for m in re.finditer(key, text)) for i in range(at, at + len(key)))
+    for name in (
+        "AbstractSingletonProxyFactoryBean",
+        "ThisIsALongHeadingInCamelCase",
+        "src/main/java/com/example/UserAccountServiceImpl",
+        "wp-content/uploads/IMG20190512_WA0003",
+        "Donaudampfschifffahrtsgesellschaft",
+    ):
+        assert secret_spans.find_spans(name, allowed) == [], name
+    assert secret_spans.find_spans("qzjxkvwpbmtrhgfdncls", allowed) == [(0, 20, "entropy")]
+    for hard in ("aB" * 50_000 + "!", "ab" * 50_000 + "1-", "a-" * 50_000 + "+.", "A1" * 50_000):  # no pattern may take long on these
+        secret_spans.find_spans(hard, allowed)
+
+
+def test_base_spans_of_random_texts():
+    rng = np.random.default_rng(6)
+    allowed = re.compile("|".join(f"(?:{p})" for p in secret_spans.ALLOWED))
+    parts = ["password", "Api_Key", "token", '"', "'", " ", "=", ":", "abcdef", "x1", "AKIA", "A1B2" * 4, "f0" * 12, "é", "\n", "-"]
+    base = (
+        ("assign", r"(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Aa][Pp][Ii]_?[Kk][Ee][Yy]|[Tt][Oo][Kk][Ee][Nn])[\"']?[ ]*[:=][ ]*[\"']?([A-Za-z0-9+/_.=-]+)", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20),
+        ("hex", r"([0-9a-f]+)", 24),
+    )
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(1, 12)))
+        want = [(m.start(), kind, m.end()) for kind, form, least in base for m in re.finditer(form, text) if len(m[1]) >= least]
+        got = [(start, kind, end) for start, end, kind in secret_spans.find_spans(text, allowed) if kind != "entropy"]
+        assert sorted(got) == sorted(want), text
+
+
 def test_window_entropy_by_counts():
     text = "aaaaaaaaaabcdefghijklmnop"
     for window in (4, 10, 16):

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tracktally.llm.columns import unused
 from tracktally.llm.components import connected_components
 from tracktally.llm.words import Piece, mix, pieces, windows
 from tracktally.session import work_root
@@ -282,6 +283,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     found = near_duplicates(docs, size, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     alone = F.when(F.col("group").isNull(), F.col("row"))
-    keep = found.groupBy("group", alone.alias("alone")).agg(first.alias("first")).select(F.col("first.row").alias("_row"))
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return keyed.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keep = found.groupBy("group", alone.alias("alone")).agg(first.alias("first"))
+    row = unused(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    return keyed.join(keep.select(F.col("first.row").alias(row)), row, "left_semi").dropDuplicates([row]).drop(row)

@@ -27,6 +27,8 @@ MOST_COPIES = 2
 CLASSES = 63
 #: Ranges of ranks per source.
 RANGES = 4096
+#: Most sources whose plans, of about a kilobyte each, are sent to every task. With more, documents are dealt by source.
+SENT_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -85,7 +87,7 @@ def _plan(sized: DataFrame, weights: tuple, share: float, most: int) -> DataFram
     part = F.col("_copies") - F.floor("_copies")
     by_class = F.map_from_entries(F.collect_list(F.struct("_class", "_copies")))
     plan = classes.groupBy("source", "source_size", "target").agg(by_class.alias("_copies_of"), F.sum(F.col("_sum") * part).alias("_extra"))
-    plan = plan.withColumnRenamed("source", "_source").checkpoint()
+    plan = _sent(plan.withColumnRenamed("source", "_source"))
 
     ranked = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", F.col("_copies_of")[F.col("_class")])
     ranked = ranked.withColumn("_rank", _rank("_copies")).where("_rank is not null and _size > 0").withColumn("_range", F.floor(F.col("_rank") / (1 + F.col("_rank")) * RANGES))
@@ -99,7 +101,25 @@ def _plan(sized: DataFrame, weights: tuple, share: float, most: int) -> DataFram
     taken = F.when(F.col("_before") + upto - F.col("_size") / 2 <= F.col("_extra"), F.col("_rank"))
     cut = inside.withColumn("_taken", taken).groupBy("source", "_r").agg(F.max("_taken").alias("_taken"))
     cut = cut.select(F.col("source").alias("_s"), F.coalesce("_taken", F.col("_r") / (RANGES - F.col("_r")) * (1 - 1e-12)).alias("_last"))
-    return plan.join(cut, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "_extra")
+    return _sent(plan.join(cut, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "_extra"))
+
+
+def _sent(plan: DataFrame) -> DataFrame:
+    """The stored plan, marked for broadcast if its size allows; documents then stay where they are."""
+    plan = plan.checkpoint()
+    return F.broadcast(plan) if plan.count() <= SENT_SOURCES else plan
+
+
+def _with_plan(docs: DataFrame, weights: tuple, share: float, most: int, seed: int) -> DataFrame:
+    """Each document as ``_doc``, with its size, its source's size and target, and its copies."""
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("_doc")  # apart from the columns of the plan
+    measured = _measured(docs.select(whole, "doc_id", "text", "source"), seed).drop("doc_id", "text")
+    plan = _plan(measured.select("source", "_size", "_class", "_odds").checkpoint(), weights, share, most)
+    out = measured.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+    out = out.withColumn("_copies", F.col("_copies_of")[F.col("_class")])
+    extra = F.coalesce(_rank("_copies") <= F.coalesce(F.col("_last"), F.lit(float("inf"))), F.lit(False))
+    copies = F.when(F.col("_size") > 0, F.floor("_copies") + extra.cast("int")).otherwise(0).cast("int")
+    return out.select("_doc", F.col("_size").alias("size"), "source_size", "target", copies.alias("copies"))
 
 
 def with_copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 7) -> DataFrame:
@@ -113,16 +133,10 @@ def with_copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     columns are kept; own columns of the names above are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    measured = _measured(docs, seed)
-    plan = _plan(measured.select("source", "_size", "_class", "_odds").checkpoint(), weights, share, most)
-    out = measured.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-    out = out.withColumn("_copies", F.col("_copies_of")[F.col("_class")])
-    extra = F.coalesce(_rank("_copies") <= F.coalesce(F.col("_last"), F.lit(float("inf"))), F.lit(False))
-    copies = F.when(F.col("_size") > 0, F.floor("_copies") + extra.cast("int")).otherwise(0).cast("int")
-    return out.select(*[out[c] for c in docs.columns], F.col("_size").alias("size"), "source_size", "target", copies.alias("copies"))
+    return _with_plan(docs, weights, share, most, seed).select("_doc.*", "size", "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, with its own columns."""
-    taken = with_copies(docs, weights, share, most)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """The mix itself: each document as many times as it is taken, with all its own columns."""
+    taken = _with_plan(docs, weights, share, most, seed)
+    return taken.select("_doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_doc.*")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tracktally.llm.columns import unused
 from tracktally.llm.words import span_hashes
 
 #: Text bytes in a block, on average.
@@ -180,7 +181,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = total // BLOCK_BYTES + 1, min(total // BLOCK_BYTES + 8, MOST_BUCKETS)
     key = [c for c in ("doc_id", "text") if c in docs.columns]
-    dealt = docs.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
+    place = unused(docs, "_block")
+    dealt = docs.withColumn(place, F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
     shared = docs.sparkSession.sparkContext.broadcast((pieces.model, *pieces.neighbours()))
     kind = np.dtype(np.uint16 if max(i for _, i, _ in pieces.rows) < 1 << 16 else np.uint32)
     fields, line_break = [f.name for f in docs.schema], pieces.line_break
@@ -192,7 +194,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         own, first = np.unique(bucket, return_index=True)
         words = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), parts.take(pa.array(order)).cast(pa.string()))
         lines = pc.binary_join(words, "\n")
-        return pa.table({"block": pa.array(np.full(len(own), table["_block"][0].as_py(), np.int32)), "bucket": pa.array(own), "words": lines})
+        return pa.table({"block": pa.array(np.full(len(own), table[place][0].as_py(), np.int32)), "bucket": pa.array(own), "words": lines})
 
     def answer(lists: pa.Table, encoded: pa.Table) -> pa.Table:
         """For each row of parts, how many ids each part has, and all ids."""
@@ -227,19 +229,19 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
         ends = np.cumsum([0, *sizes, *map(len, others)], dtype=np.int32)
         coded = pa.ListArray.from_arrays(ends, np.concatenate([ids, *(np.array(x, np.int32) for x in others)]))
-        place = np.empty(len(coded), np.int32)
-        place[np.concatenate([order, rest])] = np.arange(len(coded))
-        coded = coded.take(pa.array(place[parts.indices.to_numpy()]))
+        found = np.empty(len(coded), np.int32)
+        found[np.concatenate([order, rest])] = np.arange(len(coded))
+        coded = coded.take(pa.array(found[parts.indices.to_numpy()]))
         rows = pa.ListArray.from_arrays(coded.offsets.take(pa.array(first)), coded.flatten())
         return texts.select(fields).append_column("piece_ids", rows)
 
-    lists = dealt.groupBy("_block").applyInArrow(send, "block int, bucket int, words string").repartition(buckets, "bucket")
+    lists = dealt.groupBy(place).applyInArrow(send, "block int, bucket int, words string").repartition(buckets, "bucket")
     words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", "\n")).alias("word"), "block")
     # Asking for the block keeps this reader's columns equal to the other's, so Spark makes and deals the lists once.
     words = words.groupBy("bucket", "word").agg(F.min("block").alias("block")).where("block >= 0").select("bucket", "word")
     answers = lists.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket")).applyInArrow(answer, "block int, bucket int, sizes binary, ids binary")
     schema = docs.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
-    return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+    return dealt.groupBy(place).cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(spark: SparkSession, pieces: Pieces, ids: Column) -> Column:

@@ -13,9 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from bisect import bisect_left
 from collections.abc import Iterable
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +26,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 _ASSIGN = re.compile(r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Fewest characters of a candidate.
+SHORTEST = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 
 #: Character class: characters, window, and bits per character from which a window is random.
 #: A window of n characters has at most log2(min(n, class size)) bits. The shortest candidate fills a window of base64;
@@ -40,10 +40,13 @@ CLASSES = {
     "long base64": (re.compile(r"[0-9A-Za-z+/_=-]+"), 24, 4.0),
 }
 
-#: Harmless strings: UUIDs, plain words in one case or capitalised, joined words, paths of words, and plain numbers.
+#: Joined words as in identifiers and file names, with a number behind: ``UserAccountImpl``, ``IMG20190512``.
+_SHORT = "(?:An|As|At|Be|By|Do|Go|Id|If|In|Is|It|Me|My|No|Of|On|Or|So|To|Up|We)(?![a-z])"
+_NAME = rf"(?:(?:[A-Z]{{0,4}}+[a-z]{{2,}}+|{_SHORT}|[A-Z]{{2,}}+)++[0-9]{{0,8}}+|[A-Za-z]|[0-9]{{1,4}}+)"
+#: Harmless strings: UUIDs, names and paths of names (if no eight consonants stand together), and plain numbers.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"[-_/=+]*([A-Z]?[a-z]+|[A-Z]+)([-_/=+]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/=+]*",
+    rf"(?!.*(?i:[b-df-hj-np-tv-xz]{{8}}))[-_/=+]*+{_NAME}([-_/=+]++{_NAME})*+[-_/=+]*+",
     r"[-+_/=0-9]+",
 )
 
@@ -81,14 +84,23 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, st
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    starts = sorted(s for s, _, _ in found)
-    reach = list(accumulate((e for _, e, _ in sorted(found)), max))  # the furthest end so far
+    known = sorted((start, end) for start, end, _ in found)
+    first = 0
     for m in _CANDIDATE.finditer(text):
-        before = bisect_left(starts, m.end())
-        if (before and reach[before - 1] > m.start()) or allowed.fullmatch(m[0]):
-            continue
-        if any(window_entropy_reaches(run[0], window, bits) for chars, window, bits in CLASSES.values() for run in chars.finditer(m[0])):
-            found.append((m.start(), m.end(), "entropy"))
+        while first < len(known) and known[first][1] <= m.start():
+            first += 1
+        at, parts = m.start(), []  # what known spans leave of the candidate
+        for start, end in known[first:]:
+            if start >= m.end():
+                break
+            parts.append((at, start))
+            at = max(at, end)
+        for start, end in [*parts, (at, m.end())]:
+            part = text[start:end]
+            if len(part) < SHORTEST or allowed.fullmatch(part):
+                continue
+            if any(window_entropy_reaches(run[0], window, bits) for chars, window, bits in CLASSES.values() for run in chars.finditer(part)):
+                found.append((start, end, "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -112,7 +124,9 @@ def secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     digest of the spans found by form; and ``spans``, all spans as
     ``kind:start:end`` in code points, joined by commas. A null text counts as
     empty: no spans. ``allowed`` are patterns that a whole candidate must
-    match to be suppressed; they do not touch the known forms.
+    match to be suppressed; they do not touch the known forms. What a known
+    form leaves of a longer string is measured by itself. Texts are scanned
+    whole, however long, and every row by itself, so repeated rows agree.
     """
     names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
     pattern = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
@@ -135,7 +149,8 @@ def secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 def redact_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """The documents with each secret in ``text`` replaced by a note of its kind.
 
-    No document is dropped. ``n_chars`` follows the new text; a null text stays null.
+    No document is dropped. ``n_chars`` follows the new text; a null text stays
+    null. Repeated rows stay, and an empty table gives an empty one.
     """
     pattern = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
 
