@@ -14,6 +14,7 @@ CASES = [
     (Q.county_control_totals, S.COUNTY_CONTROL_TOTALS_SQL),
     (Q.mile_mix, S.MILE_MIX_SQL),
     (Q.allocate_class1, S.ALLOCATE_CLASS1_SQL),
+    (Q.flow_weighted_fuel, S.FLOW_WEIGHTED_FUEL_SQL),
     (Q.allocate_by_carrier, S.ALLOCATE_BY_CARRIER_SQL),
     (Q.link_fuel, S.BUILD_LINK_FUEL_SQL),
     (Q.fuel_per_mile, S.FUEL_PER_MILE_SQL),

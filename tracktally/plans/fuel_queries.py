@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracktally import config as C
 from tracktally.operators import fuel as FU
+from tracktally.operators import layers as LY
 from tracktally.plans.publish import publish
 from tracktally.session import job_folder
 from tracktally.sources import stage_tables as ST
@@ -130,6 +131,21 @@ def allocate_class1(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flow_weighted_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class I line-haul gallons of each link by freight ton-miles and by track miles; links without a flow are findings."""
+    t = Tables(spark, data_dir)
+    rows = FU.apply_carrier_rules(t.rail_links, t.carrier_groups)
+    totals = FU.county_control_totals(t.fuel_usage, t.carrier_groups, t.county_shares)
+    flows = LY.link_flows(t.rail_links.select("fraarcid", "miles"), t.freight_flows)
+    out = LY.flow_weighted_fuel(FU.allocate_class1(FU.mile_mix(rows), totals), flows).checkpoint()
+    missing = out.filter(~F.col("has_flow")).select("fraarcid", "stcntyfips")
+    ST.write_findings(missing, f"{job_folder(spark, 'findings', data_dir)}/links_without_flow")
+    return publish(
+        out,
+        "fraarcid bigint, stcntyfips int, ton_miles double, gallons_by_miles double, gallons_by_flow double, has_flow boolean",
+    )
+
+
 def allocate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gallons of the per-carrier branch per link and carrier."""
     t = Tables(spark, data_dir)

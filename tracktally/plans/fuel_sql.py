@@ -250,3 +250,20 @@ SELECT stcntyfips, {r('sum(link_fuel_consmp)')} AS gallons,
        {r('sum(link_fuel_consmp) * CAST(10084.14 AS DOUBLE) / CAST(907185 AS DOUBLE)')} AS co2_tons
 FROM class1 WHERE link_fuel_consmp IS NOT NULL GROUP BY stcntyfips"""
 )
+
+FLOW_WEIGHTED_FUEL_SQL = (
+    "WITH"
+    + RAW_CTE
+    + f""",
+flow_links AS (
+  SELECT fraarcid, any_value(stcntyfips) AS stcntyfips, coalesce(sum(link_fuel_consmp), 0) AS gallons FROM class1 GROUP BY fraarcid
+),
+flowing AS (
+  SELECT l.*, coalesce((coalesce(f.AB_FLOW, 0) + coalesce(f.BA_FLOW, 0)) * n.MILES, 0) AS ton_miles, f.ID1 IS NOT NULL AS has_flow
+  FROM flow_links l JOIN rail_links n ON n.FRAARCID = l.fraarcid LEFT JOIN freight_flows f ON f.ID1 = l.fraarcid
+),
+flow_counties AS (SELECT stcntyfips, sum(gallons) AS g, sum(ton_miles) AS t FROM flowing GROUP BY stcntyfips)
+SELECT fraarcid, stcntyfips, {r('ton_miles')} AS ton_miles, {r('gallons')} AS gallons_by_miles,
+       {r('CASE WHEN t = 0 THEN gallons ELSE g * ton_miles / t END')} AS gallons_by_flow, has_flow
+FROM flowing JOIN flow_counties USING (stcntyfips)"""
+)
