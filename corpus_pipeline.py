@@ -1,7 +1,8 @@
 """From raw documents to encoded training text, in five stages.
 
 Each stage is written as Parquet and read again as the next one's input, so a
-failed run can go on from the last finished stage.
+lost executor costs at most the stage at hand. Every run starts anew, in a
+folder of its own.
 """
 
 from __future__ import annotations
