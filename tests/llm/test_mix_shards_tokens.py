@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tracktally.llm import mixing, piece_lattice, sharding, token_store
@@ -108,6 +109,24 @@ def test_token_files(spark, tmp_path):
     assert known == sorted(known)
 
 
+def test_words_cut_by_the_pattern_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(6)
+    parts = ["'s", "'RE", "'", "LL", "a", "B", "é", "É", "w\u030a", "9", "²", "-", "?..", "<|endoftext|>", " ", "\n", "\v", "\x1f", "\xa0", "中", "İ", "Ⱥ", "ſ", "\u0301", "🙂"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(5000))]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+            definition = file.read()
+        encoder, library = token_store._Encoder(definition), Tokenizer.from_str(definition)
+        if name.startswith("byte"):  # keeps white space, so only its words can be compared
+            assert not encoder.latin
+            texts = ["".join(t.split()) for t in texts if t]
+        ids, bounds = encoder.encode(pa.array(texts), 2)
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_piece_encoding_equals_the_library(spark):
     import sentencepiece
 

@@ -9,6 +9,7 @@ coded likewise. :func:`select` returns one entry without decoding the rest.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 from collections.abc import Iterator
@@ -77,36 +78,78 @@ def select_all(code: bytes) -> np.ndarray:
 
 
 class _Encoder:
-    """Encodes columns of texts word by word, each different word once.
+    """Encodes columns of texts, each different word once.
 
     Valid for tokenizers that drop white space, which :func:`write_tokens` checks.
+    Words in Latin script are cut in Arrow by the tokenizer's own pattern, so that
+    only pieces not met before reach its model. Other words, and those that hold
+    an added token, go to the tokenizer as they are.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-        probe = self.tokenizer
-        split = [w for w, _ in probe.pre_tokenizer.pre_tokenize_str("abc.,")] if probe.pre_tokenizer else []
-        # Plain words in lower case are then looked up by the model alone.
-        self.plain = re.compile(r"([A-Za-z]+)([.,]*)") if split == ["abc", ".,"] and probe.normalizer and probe.normalizer.normalize_str("Abc") == "abc" else None
-
-    def _text(self, text: str) -> list[int]:
-        found = self.known.get(text)
-        if found is None:
-            found = self.known[text] = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return found
-
-    def _word(self, word: str) -> list[int]:
-        match = self.plain and self.plain.fullmatch(word)
-        if not match:
-            return self._text(word)
-        stem = match[1].lower()
-        found = self.known.get(stem)
-        if found is None:
-            found = self.known[stem] = [t.id for t in self.tokenizer.model.tokenize(stem)]
-        return found + self._text(match[2]) if match[2] else found
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.met: dict[str, tuple[int, ...]] = {}
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "(?i)" + "|".join(added) if added else None
+        self.pattern = self._pattern(json.loads(definition))
+        self.latin = self._latin() if self.pattern else {}
+        self.plain = f"^[{re.escape(''.join(map(chr, self.latin)))}]*$"
+
+    def _pattern(self, definition: dict) -> str | None:
+        """The pattern of pieces, if nothing else cuts words."""
+        steps = definition.get("pre_tokenizer") or {}
+        steps = steps.get("pretokenizers", [steps])
+        if [s.get("type") for s in steps] != ["Split", "ByteLevel"] or steps[1]["use_regex"] or steps[1]["add_prefix_space"]:
+            return None
+        kept = steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+        return steps[0]["pattern"].get("Regex") if kept else None
+
+    def _latin(self) -> dict[int, str]:
+        """How the model writes each Latin character that normalizing only puts in lower case.
+
+        No combining marks are among them, so each is normalized by itself.
+        """
+        normal, written = self.tokenizer.normalizer, {}
+        for point in (*range(0x21, 0x7F), *range(0xA1, 0x250)):
+            lower = pc.utf8_lower(chr(point)).as_py()
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(lower)
+            if normal and normal.normalize_str(chr(point)) == lower and len(lower) == len(pieces) == 1 and ord(lower) < 0x250:
+                written[point] = pieces[0][0]
+        return written
+
+    def _whole(self, word: str) -> tuple[int, ...]:
+        if word not in self.known:
+            self.known[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return self.known[word]
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        if piece not in self.met:
+            written = piece if piece.isascii() else piece.translate(self.latin)
+            self.met[piece] = tuple([t.id for t in self.tokenizer.model.tokenize(written)])
+        return self.met[piece]
+
+    def _words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each of some different words."""
+        ids = pa.large_list(pa.uint32())
+        if not self.latin:
+            return pa.array([self._whole(w) for w in words.to_pylist()], ids)
+        plain = pc.match_substring_regex(words, self.plain)
+        if self.added:
+            plain = pc.and_not(plain, pc.match_substring_regex(words, self.added))
+        cut = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), self.pattern, r"\0 ")
+        cut = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(cut))
+        coded = cut.flatten().dictionary_encode()
+        pieces = pa.array([self._piece(p) for p in coded.dictionary.to_pylist()], ids).take(coded.indices)
+        begins = pieces.offsets.to_numpy()[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        cut = pa.LargeListArray.from_arrays(begins, pieces.flatten())
+        rest = pa.array([self._whole(w) for w in words.filter(pc.invert(plain)).to_pylist()], ids)
+        places = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        found = np.empty(len(words), np.int64)
+        found[places] = np.arange(len(words))
+        return pa.concat_arrays([cut, rest]).take(pa.array(found))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text begins, and the end."""
@@ -114,12 +157,12 @@ class _Encoder:
         first = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
         which = coded.indices.to_numpy()
-        lists = [self._word(w) for w in coded.dictionary.to_pylist()]
-        if len(self.known) > 2_000_000:
-            self.known.clear()
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(size.sum()))
-        begin = np.cumsum(size) - size
+        lists = self._words(coded.dictionary)
+        for cache in (self.known, self.met):
+            if len(cache) > 1_000_000:
+                cache.clear()
+        ends, flat = lists.offsets.to_numpy(), lists.flatten().to_numpy()
+        size, begin = np.diff(ends), ends[:-1] - ends[0]
         lengths = size[which]
         before = np.concatenate([[0], np.cumsum(lengths)])
         # The end id of text t moves everything behind it by one.
@@ -140,7 +183,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     encoder = _Encoder(definition)
-    if encoder.tokenizer.encode(" a \n b ", add_special_tokens=False).ids != encoder._text("a") + encoder._text("b"):
+    if tuple(encoder.tokenizer.encode(" a \n b ", add_special_tokens=False).ids) != encoder._whole("a") + encoder._whole("b"):
         raise ValueError("the tokenizer keeps white space, so words cannot be encoded by themselves")
     wide = encoder.tokenizer.get_vocab_size() > 1 << 16 or end_id >= 1 << 16
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -204,5 +247,3 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return blocks.join(F.broadcast(parts), "part").mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
-
-
