@@ -12,8 +12,8 @@ Spark's higher-order functions picks the path:
 
 Texts are dealt into blocks of bounded size. A block sends its different parts
 once, packed by a hash, and gets their ids back, so parts are encoded once for
-the whole corpus and texts move once. Blocks are handled as Arrow and numpy
-arrays; no Python string is made for a part.
+the whole corpus and texts move once, each compressed by itself. Blocks are
+handled as Arrow and numpy arrays; no Python string is made for a part.
 """
 
 from __future__ import annotations
@@ -77,6 +77,23 @@ class Pieces:
         return number, together
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Each text as a Zstandard frame; null stays null."""
+    import zstandard
+
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array([None if t is None else compress(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _restored(frames: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The texts that :func:`_compressed` was given."""
+    import zstandard
+
+    restore = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([None if f is None else restore(f) for f in frames.to_pylist()], pa.binary())
+    return pa.chunked_array([texts.cast(pa.string())])
+
+
 def _parts(texts: pa.ChunkedArray, number: np.ndarray, together: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The parts of all texts in order, and the place of each text's first one, and the end."""
     text = pc.replace_substring(texts.combine_chunks().cast(pa.large_string()).fill_null(""), _SPACE, " ")
@@ -183,13 +200,14 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     key = [c for c in ("doc_id", "text") if c in docs.columns]
     place = unused(docs, "_block")
     dealt = docs.withColumn(place, F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))
+    dealt = dealt.withColumn("text", arrow_udf(_compressed, "binary")("text"))
     shared = docs.sparkSession.sparkContext.broadcast((pieces.model, *pieces.neighbours()))
     kind = np.dtype(np.uint16 if max(i for _, i, _ in pieces.rows) < 1 << 16 else np.uint32)
     fields, line_break = [f.name for f in docs.schema], pieces.line_break
 
     def send(table: pa.Table) -> pa.Table:
         """The different parts of a block, a line each, in a row for each bucket."""
-        parts = _parts(table["text"], *shared.value[1:])[0].dictionary
+        parts = _parts(_restored(table["text"]), *shared.value[1:])[0].dictionary
         order, bucket = _packed(parts, buckets)
         own, first = np.unique(bucket, return_index=True)
         words = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), parts.take(pa.array(order)).cast(pa.string()))
@@ -217,6 +235,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         return [library.encode("\n" + part)[lead:] for part in parts]
 
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.select(fields)
+        texts = texts.set_column(fields.index("text"), "text", _restored(texts["text"]))
         parts, first = _parts(texts["text"], *shared.value[1:])
         order, _ = _packed(parts.dictionary, buckets)
         answers = answers.sort_by("bucket")
@@ -233,7 +253,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         found[np.concatenate([order, rest])] = np.arange(len(coded))
         coded = coded.take(pa.array(found[parts.indices.to_numpy()]))
         rows = pa.ListArray.from_arrays(coded.offsets.take(pa.array(first)), coded.flatten())
-        return texts.select(fields).append_column("piece_ids", rows)
+        return texts.append_column("piece_ids", rows)
 
     lists = dealt.groupBy(place).applyInArrow(send, "block int, bucket int, words string").repartition(buckets, "bucket")
     words = lists.select(F.col("bucket").alias("bucket"), F.explode(F.split("words", "\n")).alias("word"), "block")
