@@ -84,6 +84,20 @@ def test_vectors_of_one_id_take_one_place():
     assert found.tolist() == [[5, 6, 7, 8]] and score.tolist() == [[94, 4, 3, 2]]
 
 
+def test_clustered_vectors_are_mostly_skipped(monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-2000, 2000, (20, 16))
+    data = (centres[np.arange(4000) % 20] + rng.integers(-9, 9, (4000, 16))).astype(float)
+    scored, offer = [], vector_search._Best.offer
+    monkeypatch.setattr(vector_search._Best, "offer", lambda best, q, scores, ids: (scored.append(scores.size), offer(best, q, scores, ids)))
+    ids = np.arange(4000)
+    score, _ = vector_search.search(ids[::4], data[::4], ids, data, 5)
+    full = data[::4] @ data.T
+    full[np.arange(1000), ids[::4]] = -np.inf
+    assert (score == -np.sort(-full, axis=1)[:, :5]).all()
+    assert sum(scored) < 0.5 * full.size, sum(scored) / full.size
+
+
 def test_url_rules(spark):
     link = '<html><LINK rel="canonical" href="{}"></html>'.format
     pages = [
