@@ -44,6 +44,25 @@ def test_near_duplicates(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_texts_are_compared_without_a_shuffle_of_all_texts(spark, capsys, monkeypatch):
+    # Texts made up for this test: pairs of near copies.
+    texts = [" ".join(f"{i // 2}w{k}" for k in range(i % 2, 60)) for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plans, links = [], jaccard_join._links
+
+    def explained(*args):
+        found = links(*args)
+        found.explain(mode="formatted")
+        plans.append(capsys.readouterr().out)
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_links", explained)
+    kept = jaccard_join.drop_near_duplicates(docs, size=3, percent=90)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 6]
+    steps = [step for plan in plans for step in plan.split("\n\n") if "Exchange" in step.split("\n")[0]]
+    assert steps and not [step for step in steps if "text#" in step]
+
+
 def test_one_document_of_each_group_stays(spark):
     # Texts made up for this test: near copies without an id, near copies that share one, and two texts without words.
     words = [" ".join(f"{name}{i}" for i in range(80)) for name in ("a", "b", "c")]

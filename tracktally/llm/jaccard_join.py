@@ -21,6 +21,7 @@ twenty thousand million.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,10 @@ FRAGMENTS = 16
 #: Any order gives the same result; only the number of candidates differs.
 CELL_BITS = 21
 _SLICE = 1 << 16
+#: Marked hashes are kept as bits of a table of at most this size, 32 MB. Some
+#: hashes share a bit, so a few too many pass; the joins that follow are exact.
+MARK_BITS = 28
+_BUCKET_BITS = 15  # as many bits as one of Spark's bitmaps has
 
 _U = np.uint64
 _LOW = _U(64 - CELL_BITS)
@@ -97,14 +102,14 @@ def _count_cells(text: str, size: int):
 
 def _as_slices(counts, numbers) -> Iterator[pa.RecordBatch]:
     for number, part in zip(numbers, counts, strict=True):
-        yield pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": pa.array([part.astype(np.int64).tobytes()], pa.binary())})
+        yield pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": pa.array([zlib.compress(part.astype(np.int64).tobytes(), 1)], pa.binary())})
 
 
 def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for number, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
-            total[number] = total.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+            total[number] = total.get(number, 0) + np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64)
     yield from _as_slices(total.values(), total.keys())
 
 
@@ -114,10 +119,33 @@ def _global_order(docs: DataFrame, text: str, size: int) -> Broadcast:
     parts = docs.select(text).mapInArrow(_count_cells(text, size), kind)
     cells = np.zeros((1 << CELL_BITS) // _SLICE * _SLICE, np.int64).reshape(-1, _SLICE)
     for row in parts.repartition(len(cells), "slice").mapInArrow(_add_slices, kind).toLocalIterator():
-        cells[row["slice"]] += np.frombuffer(row["counts"], np.int64)
+        cells[row["slice"]] += np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return docs.sparkSession.sparkContext.broadcast(_order(cells.ravel()))
 
 
+def _marks(hashes: DataFrame) -> Broadcast:
+    """A bit for each hash of the only column, to find their rows without a shuffle of all others."""
+    slot = F.shiftrightunsigned(hashes.columns[0], 64 - MARK_BITS)
+    slots = hashes.select(F.shiftright(slot, _BUCKET_BITS).alias("bucket"), slot.bitwiseAND((1 << _BUCKET_BITS) - 1).alias("bit"))
+    bitmaps = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    table = np.zeros((1 << (MARK_BITS - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
+    for row in bitmaps.toLocalIterator():
+        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    enough = 2 * int(np.bitwise_count(table).sum())  # bytes, for one bit set in sixteen
+    while len(table) > 1 and table.size // 2 >= enough:
+        table = table[: len(table) // 2] | table[len(table) // 2 :]
+    return hashes.sparkSession.sparkContext.broadcast(table.ravel())
+
+
+def _marked(marks: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes.view(_U) >> _U(64 - MARK_BITS)) & _U(8 * len(marks.value) - 1)
+    return (marks.value[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
+
+
+def _is_marked(marks: Broadcast, hashes: Column) -> Column:
+    return arrow_udf(lambda column: pa.array(_marked(marks, column.to_numpy(zero_copy_only=False))), "boolean")(hashes)
+
+
 def _fingerprints(texts: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and size of each text's set."""
     total = np.concatenate([[_U(0)], np.cumsum(mix(keys))])
@@ -170,14 +198,30 @@ def _per_node(text: str, size: int, order: Broadcast, emit):
     return run
 
 
-def _postings(docs: DataFrame, text: str, size: int, percent: int, order: Broadcast) -> DataFrame:
-    """The rarest n-grams of each node: as many as a similar set cannot lack altogether."""
+def _prefix(n: np.ndarray, texts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each n-gram in its set, and which are among the rarest: as many as a similar set cannot lack altogether."""
+    place = np.arange(len(texts)) - np.searchsorted(texts, texts)
+    longest = n - (percent * n + 99) // 100 + 1
+    return place, place < longest[texts]
+
+
+def _repeated_grams(docs: DataFrame, text: str, size: int, percent: int, order: Broadcast) -> DataFrame:
+    """The n-grams that stand in more than one prefix. Most stand in one only, so they are counted before anything else about them is sent."""
 
     def emit(node, n, texts, keys, rank):
-        place = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        longest = n - (percent * n + 99) // 100 + 1
+        return pa.record_batch({"gram": pa.array(keys[_prefix(n, texts, percent)[1]].view(np.int64))})
+
+    grams = docs.select(text).mapInArrow(_per_node(text, size, order, emit), "gram bigint")
+    return grams.groupBy("gram").count().where("count > 1").select("gram")
+
+
+def _postings(docs: DataFrame, text: str, size: int, percent: int, order: Broadcast, repeated: Broadcast) -> DataFrame:
+    """The prefix of each node, without n-grams that no other prefix has."""
+
+    def emit(node, n, texts, keys, rank):
+        place, rare = _prefix(n, texts, percent)
         rarest = rank[np.searchsorted(texts, texts)] >> _LOW
-        at = np.flatnonzero(place < longest[texts])
+        at = np.flatnonzero(rare & _marked(repeated, keys))
         return pa.record_batch(
             {
                 "gram": pa.array(keys[at].view(np.int64)),
@@ -215,13 +259,13 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, size:
     bound = F.expr("aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where((100 + percent) * bound >= percent * (F.col("n_a") + F.col("n_b")))
     pairs = pairs.drop("parts_a", "parts_b").checkpoint()
-    wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct()
-    texts = docs.select(_row_key(docs, text).alias("row"), text).join(wanted, "row", "left_semi")
-    segments = _segments(texts, text, size, order)
-    left = segments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = segments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+
+    def segments(x: str) -> DataFrame:
+        texts = docs.where(_is_marked(_marks(pairs.select(f"row_{x}").distinct()), _row_key(docs, text)))
+        return _segments(texts, text, size, order).withColumnsRenamed({"node": x, "grams": f"grams_{x}"})
+
     common = F.size(F.array_intersect("grams_a", "grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max(common).alias("common"))
+    partial = pairs.join(segments("a"), "a").join(segments("b"), ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max(common).alias("common"))
     overlap = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     return overlap.where((100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
@@ -249,7 +293,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     rows = docs.select("doc_id", _row_key(docs, "text").alias("row"), _signature(F.col("text"), size, order).alias("s")).select("doc_id", "row", "s.*").checkpoint()
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("parts").alias("parts"))
 
-    postings = _postings(docs, "text", size, percent, order)
+    repeated = _marks(_repeated_grams(docs, "text", size, percent, order))
+    postings = _postings(docs, "text", size, percent, order, repeated).checkpoint()
     shared = postings.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram")
     listed = postings.join(shared, "gram", "left_semi").checkpoint()
 
@@ -284,6 +329,11 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     alone = F.when(F.col("group").isNull(), F.col("row"))
     keep = found.groupBy("group", alone.alias("alone")).agg(first.alias("first"))
+    keep = keep.select("first.row", F.lit(True).alias("kept")).checkpoint()
+    doubtful = found.groupBy("row").count().join(keep, "row", "left").where("count > 1 or kept is null").select("row")
     row = unused(docs, "_row")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
-    return keyed.join(keep.select(F.col("first.row").alias(row)), row, "left_semi").dropDuplicates([row]).drop(row)
+    # Most documents stay and are there once: only the others are sent anywhere.
+    marked = _is_marked(_marks(doubtful), F.col(row))
+    sent = keyed.where(marked).join(keep.select(F.col("row").alias(row)), row, "left_semi").dropDuplicates([row])
+    return keyed.where(~marked).unionByName(sent).drop(row)
