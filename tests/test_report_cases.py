@@ -3,6 +3,8 @@
 Every table here is made up for the test.
 """
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +146,19 @@ def test_large_sheets_have_many_files_in_order(spark, tmp_path):
     files = sorted((tmp_path / "r" / "sheet=a").glob("*.csv"))
     keys = [int(line) for f in files for line in f.read_text().splitlines()[1:]]
     assert len(files) > 1 and len(keys) == 2800 and keys == sorted(keys)
+
+
+def test_rows_of_one_key_travel_together_to_compressed_sheets(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 2 AS sheet", "id DIV 2 AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ST.write_report(rows, f"{tmp_path}/r", ["sheet"], ["key"], compression="gzip")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    task = {}
+    for file in (tmp_path / "r").glob("sheet=*/*.csv.gz"):
+        for key in gzip.decompress(file.read_bytes()).decode().splitlines()[1:]:
+            task.setdefault(int(key), []).append(file.name.split("-")[1])
+    assert len(task) == 1000 and len({t[0] for t in task.values()}) > 1
+    # Only a key at the border between two tasks may be in both.
+    assert sum(a != b for a, b in task.values()) < 4

@@ -200,7 +200,7 @@ def publish_map_layers(
 ) -> DataFrame:
     """Replace the link and yard map tables with new versions; returns a summary of both read back.
 
-    The link table is also written as CSV for map tools, one folder per year
+    The link table is also written as gzipped CSV for map tools, one folder per year
     and a column per pollutant, under labels made from the column names. The
     returned frame has one row per (layer, pollutant, year) with the rows and
     tons of the published version.
@@ -213,7 +213,7 @@ def publish_map_layers(
     yards = ST.read_table_version(spark, f"{root}/yard_layer", yards_v)
     sheet = LY.layer_sheet(links, pollutants)
     labels = {c: c.replace("_", " ").capitalize() for c in sheet.columns}
-    ST.write_report(sheet, f"{root}/link_layer_labelled/version={links_v}", ["year"], ["fraarcid"], labels)
+    ST.write_report(sheet, f"{root}/link_layer_labelled/version={links_v}", ["year"], ["fraarcid"], labels, compression="gzip")
     totals = lambda rows, layer: rows.groupBy(F.lit(layer).alias("layer"), "pollutant", "year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("tons")
     )

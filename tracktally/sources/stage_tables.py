@@ -84,7 +84,7 @@ def replace_table(df: DataFrame, path: str, version: int | None = None, partitio
     that readers skip the values they filter out.
     """
     v = version if version is not None else new_version()
-    df.write.mode("error").partitionBy(*partition_by).parquet(f"{path}/version={v}")
+    df.write.mode("error").option("compression", "zstd").partitionBy(*partition_by).parquet(f"{path}/version={v}")
     _finish(df.sparkSession, path, v)
     return v
 
@@ -100,20 +100,24 @@ def read_table_version(spark: SparkSession, path: str, version: int | None = Non
     return spark.read.parquet(f"{path}/version={found}")
 
 
-def write_report(df: DataFrame, path: str, sheet_cols: list[str], order: list[str], labels: dict[str, str] | None = None) -> None:
+def write_report(
+    df: DataFrame, path: str, sheet_cols: list[str], order: list[str], labels: dict[str, str] | None = None, compression: str = "none"
+) -> None:
     """Write a report as CSV with a header, one partition folder per sheet.
 
     ``sheet_cols`` name the sheet (for example scenario and period). Rows are
-    dealt to tasks by ranges of sheet and ``order``, so a large sheet is
-    written by many tasks and its files, taken by name, hold the rows in
-    order. ``labels`` renames columns to their display names.
+    dealt to tasks by ranges of ``order``, so a large sheet is written by many
+    tasks and its files, taken by name, hold the rows in order. What the sheets
+    say of one key travels together, where long values that they share are
+    compressed to one. ``labels`` renames columns to their display names;
+    ``compression`` is that of the files, such as ``gzip``.
     """
-    out = df.repartitionByRange(*sheet_cols, *order).sortWithinPartitions(*sheet_cols, *order)
+    out = df.repartitionByRange(*order, *sheet_cols).sortWithinPartitions(*sheet_cols, *order)
     if labels:
         out = out.withColumnsRenamed({k: v for k, v in labels.items() if k in out.columns and k not in sheet_cols})
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).option(
-        "maxRecordsPerFile", REPORT_ROWS
-    ).partitionBy(*sheet_cols).csv(path)
+        "compression", compression
+    ).option("maxRecordsPerFile", REPORT_ROWS).partitionBy(*sheet_cols).csv(path)
 
 
 def write_findings(df: DataFrame, path: str) -> int:
