@@ -63,6 +63,29 @@ def test_texts_are_compared_without_a_shuffle_of_all_texts(spark, capsys, monkey
     assert steps and not [step for step in steps if "text#" in step]
 
 
+def test_only_texts_that_may_be_similar_are_sent(spark, monkeypatch):
+    # Texts made up for this test: each shares one half with the text before it, the other with the one after it. The last is a near copy.
+    half = [" ".join(f"{i}x{k}" for k in range(1000)) for i in range(6)]
+    texts = [f"{half[i]} {half[(i + 1) % 6]}" for i in range(6)]
+    texts += [texts[0] + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sent, segments = [], jaccard_join._segments
+    monkeypatch.setattr(jaccard_join, "_segments", lambda docs, *args: (sent.append(docs.count()), segments(docs, *args))[1])
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, size=3, percent=90).collect()}
+    assert got == {i: i % 6 for i in range(7)}
+    assert sum(sent) == 2
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 40, 300, 5000):
+        one = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        for other in (one[: size // 2 + 1], np.append(one, one[: size // 9] + np.uint64(1)), one // np.uint64(1 << 20)):
+            sets = [np.unique(one), np.unique(other)]
+            a, b = (jaccard_join._sketches(np.zeros(len(s), np.int64), s, np.array([len(s)]))[0].as_py() for s in sets)
+            assert jaccard_join._least_difference(a, b) <= len(np.setxor1d(*sets))
+
+
 def test_one_document_of_each_group_stays(spark):
     # Texts made up for this test: near copies without an id, near copies that share one, and two texts without words.
     words = [" ".join(f"{name}{i}" for i in range(80)) for name in ("a", "b", "c")]

@@ -43,9 +43,10 @@ FRAGMENTS = 16
 #: Any order gives the same result; only the number of candidates differs.
 CELL_BITS = 21
 _SLICE = 1 << 16
-#: Marked hashes are kept as bits of a table of at most this size, 32 MB. Some
-#: hashes share a bit, so a few too many pass; the joins that follow are exact.
+#: Marked hashes are kept as two bits each of a table of at most this size, 32 MB.
+#: Some hashes share bits, so a few too many pass; the joins that follow are exact.
 MARK_BITS = 28
+_MARK_SHIFTS = (64 - MARK_BITS, 64 - 2 * MARK_BITS)
 _BUCKET_BITS = 15  # as many bits as one of Spark's bitmaps has
 
 _U = np.uint64
@@ -72,8 +73,8 @@ def _sets(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _order(cells: np.ndarray) -> dict[str, np.ndarray]:
     """The global n-gram order, rare first, and the cuts between its fragments."""
-    cells = np.minimum(cells, (1 << CELL_BITS) - 1).astype(_U)
-    common, which = np.unique(cells, return_inverse=True)
+    cells = np.minimum(cells, (1 << CELL_BITS) - 1).astype(np.uint32)
+    common, which = np.unique(cells.astype(_U), return_inverse=True)
     mass = np.cumsum(np.bincount(which, cells.astype(float)))
     share = np.arange(1, FRAGMENTS) / FRAGMENTS * mass[-1]
     at = np.interp(share, np.append(0, mass), np.append(common, common[-1] + _U(1)).astype(float))
@@ -82,7 +83,7 @@ def _order(cells: np.ndarray) -> dict[str, np.ndarray]:
 
 def _ranks(order: Broadcast, keys: np.ndarray) -> np.ndarray:
     """Places of n-grams in the global order."""
-    return (order.value["cells"][keys >> _LOW] << _LOW) | (keys & ((_U(1) << _LOW) - _U(1)))
+    return (order.value["cells"][keys >> _LOW].astype(_U) << _LOW) | (keys & ((_U(1) << _LOW) - _U(1)))
 
 
 def _fragments(order: Broadcast, ranks: np.ndarray) -> np.ndarray:
@@ -94,7 +95,7 @@ def _count_cells(text: str, size: int):
         cells = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for piece in pieces(batch[text], lower=True):
-                cells += np.bincount(_sets(piece, size)[1] >> _LOW, minlength=len(cells))
+                np.add.at(cells, _sets(piece, size)[1] >> _LOW, 1)
         yield from _as_slices(cells.reshape(-1, _SLICE), range(len(cells) // _SLICE))
 
     return count
@@ -124,9 +125,10 @@ def _global_order(docs: DataFrame, text: str, size: int) -> Broadcast:
 
 
 def _marks(hashes: DataFrame) -> Broadcast:
-    """A bit for each hash of the only column, to find their rows without a shuffle of all others."""
-    slot = F.shiftrightunsigned(hashes.columns[0], 64 - MARK_BITS)
-    slots = hashes.select(F.shiftright(slot, _BUCKET_BITS).alias("bucket"), slot.bitwiseAND((1 << _BUCKET_BITS) - 1).alias("bit"))
+    """Bits for each hash of the only column, to find their rows without a shuffle of all others."""
+    slots = [F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND((1 << MARK_BITS) - 1) for shift in _MARK_SHIFTS]
+    slots = hashes.select(F.explode(F.array(*slots)).alias("slot"))
+    slots = slots.select(F.shiftright("slot", _BUCKET_BITS).alias("bucket"), F.col("slot").bitwiseAND((1 << _BUCKET_BITS) - 1).alias("bit"))
     bitmaps = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
     table = np.zeros((1 << (MARK_BITS - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
     for row in bitmaps.toLocalIterator():
@@ -138,8 +140,11 @@ def _marks(hashes: DataFrame) -> Broadcast:
 
 
 def _marked(marks: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes.view(_U) >> _U(64 - MARK_BITS)) & _U(8 * len(marks.value) - 1)
-    return (marks.value[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
+    found = np.ones(len(hashes), bool)
+    for shift in _MARK_SHIFTS:
+        slot = (hashes.view(_U) >> _U(shift)) & _U(8 * len(marks.value) - 1)
+        found &= (marks.value[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
+    return found
 
 
 def _is_marked(marks: Broadcast, hashes: Column) -> Column:
@@ -154,24 +159,42 @@ def _fingerprints(texts: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.n
     return mix(total[first[1:]] - total[first[:-1]] + size.astype(_U)).view(np.int64), size
 
 
-def _signature(text: Column, size: int, order: Broadcast) -> Column:
-    """``node`` (null without words), ``n`` and the set's size in each fragment."""
+def _sketches(texts: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.Array:
+    """Of each set, how many n-grams fall into each of equal ranges of hashes: a byte for four to eight n-grams, 32 bytes at least."""
+    bits = np.maximum(5, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64) - 3)
+    first = np.concatenate([[0], np.cumsum(1 << bits)])
+    counts = np.bincount(first[texts] + (keys >> (64 - bits[texts]).astype(_U)).astype(np.int64), minlength=first[-1])
+    data = np.minimum(counts, 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(first), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """How many n-grams two sets with these sketches have at least that the other lacks."""
+    ranges = min(len(a), len(b))
+    a, b = (np.minimum(np.frombuffer(x, np.uint8).reshape(ranges, -1).sum(1, dtype=np.int64), 255) for x in (a, b))
+    return int(np.abs(a - b).sum())
+
+
+def _differ(a: str, b: str) -> Column:
+    each = lambda a, b: pa.array([_least_difference(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.int64())
+    return arrow_udf(each, "bigint")(a, b)
+
+
+def _signature(text: Column, size: int) -> Column:
+    """``node`` (null without words), ``n`` and the set's sketch."""
 
     def signature(column: pa.Array) -> pa.Array:
-        nodes, sizes, parts = [], [], []
+        nodes, sizes, sketches = [], [], []
         for piece in pieces(column, lower=True):
             texts, keys = _sets(piece, size)
             node, n = _fingerprints(texts, keys, piece.texts)
-            fragment = _fragments(order, _ranks(order, keys))
             nodes.append(pa.array(node, pa.int64(), mask=n == 0))
-            sizes.append(n)
-            parts.append(np.bincount(texts * FRAGMENTS + fragment, minlength=piece.texts * FRAGMENTS).astype(np.int32))
-        n = pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
-        flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, FRAGMENTS), pa.int32()), pa.array(flat, pa.int32()))
-        return pa.StructArray.from_arrays([pa.chunked_array(nodes, pa.int64()).combine_chunks(), n, lists], names=["node", "n", "parts"])
+            sizes.append(pa.array(n, pa.int64()))
+            sketches.append(_sketches(texts, keys, n))
+        whole = [pa.chunked_array(parts, kind).combine_chunks() for parts, kind in ((nodes, pa.int64()), (sizes, pa.int64()), (sketches, pa.binary()))]
+        return pa.StructArray.from_arrays(whole, names=["node", "n", "sketch"])
 
-    return arrow_udf(signature, "struct<node:bigint,n:bigint,parts:array<int>>")(text)
+    return arrow_udf(signature, "struct<node:bigint,n:bigint,sketch:binary>")(text)
 
 
 def _per_node(text: str, size: int, order: Broadcast, emit):
@@ -206,13 +229,14 @@ def _prefix(n: np.ndarray, texts: np.ndarray, percent: int) -> tuple[np.ndarray,
 
 
 def _repeated_grams(docs: DataFrame, text: str, size: int, percent: int, order: Broadcast) -> DataFrame:
-    """The n-grams that stand in more than one prefix. Most stand in one only, so they are counted before anything else about them is sent."""
+    """The n-grams that stand in the prefixes of several nodes. Most stand in one only, so they are found before anything else about them is sent."""
 
     def emit(node, n, texts, keys, rank):
-        return pa.record_batch({"gram": pa.array(keys[_prefix(n, texts, percent)[1]].view(np.int64))})
+        rare = _prefix(n, texts, percent)[1]
+        return pa.record_batch({"gram": pa.array(keys[rare].view(np.int64)), "node": pa.array(node[texts[rare]])})
 
-    grams = docs.select(text).mapInArrow(_per_node(text, size, order, emit), "gram bigint")
-    return grams.groupBy("gram").count().where("count > 1").select("gram")
+    grams = docs.select(text).mapInArrow(_per_node(text, size, order, emit), "gram bigint, node bigint")
+    return grams.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram")
 
 
 def _postings(docs: DataFrame, text: str, size: int, percent: int, order: Broadcast, repeated: Broadcast) -> DataFrame:
@@ -253,12 +277,15 @@ def _can_reach(percent: int, n1: str, place1: str, n2: str, place2: str) -> Colu
         and {100 + percent} * least({n1} - {place1}, {n2} - {place2}) >= {percent} * ({n1} + {n2})""")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, size: int, percent: int, order: Broadcast) -> DataFrame:
+def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, size: int, percent: int, order: Broadcast) -> DataFrame:
     """Of pairs of nodes (a, b), those at or above the threshold."""
-    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"parts_{x}"), F.col("row").alias(f"row_{x}"))
-    bound = F.expr("aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where((100 + percent) * bound >= percent * (F.col("n_a") + F.col("n_b")))
-    pairs = pairs.drop("parts_a", "parts_b").checkpoint()
+    ends = _marks(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    nodes = rows.where("node is not null").where(_is_marked(ends, F.col("node"))).groupBy("node")
+    nodes = nodes.agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"), F.col("row").alias(f"row_{x}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("differ", _differ("sketch_a", "sketch_b"))
+    pairs = pairs.where((100 + percent) * F.col("differ") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    pairs = pairs.drop("sketch_a", "sketch_b", "differ").checkpoint()
 
     def segments(x: str) -> DataFrame:
         texts = docs.where(_is_marked(_marks(pairs.select(f"row_{x}").distinct()), _row_key(docs, text)))
@@ -290,27 +317,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     work_root(spark)
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     order = _global_order(docs, "text", size)
-    rows = docs.select("doc_id", _row_key(docs, "text").alias("row"), _signature(F.col("text"), size, order).alias("s")).select("doc_id", "row", "s.*").checkpoint()
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("parts").alias("parts"))
+    rows = docs.select("doc_id", _row_key(docs, "text").alias("row"), _signature(F.col("text"), size).alias("s")).select("doc_id", "row", "s.*").checkpoint()
 
     repeated = _marks(_repeated_grams(docs, "text", size, percent, order))
-    postings = _postings(docs, "text", size, percent, order, repeated).checkpoint()
-    shared = postings.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("gram")
-    listed = postings.join(shared, "gram", "left_semi").checkpoint()
+    listed = _postings(docs, "text", size, percent, order, repeated).checkpoint()
 
     hubs = listed.groupBy("gram").agg(F.max(F.struct("common", "node", "n", "place")).alias("hub"))
     near = listed.join(hubs, "gram").where("node != hub.node").where(_can_reach(percent, "n", "place", "hub.n", "hub.place"))
-    near = near.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-    found = _links(near, nodes, docs, "text", size, percent, order).checkpoint()
-    groups = connected_components(found)
-
-    apart = listed.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).select("gram", "node", "n", "place", "group").distinct()
+    near = near.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct().checkpoint()
+    found = _links(near, rows, docs, "text", size, percent, order).checkpoint()
+    groups = connected_components(found).checkpoint()
+
+    # Most nodes are in no group yet: only the others are sent to be looked up.
+    linked = _is_marked(_marks(groups.select("node")), F.col("node"))
+    apart = listed.select("gram", "node", "n", "place", linked.alias("linked")).checkpoint()
+    known = apart.where("linked").join(groups, "node", "left").select("gram", "node", "n", "place", F.coalesce("component", "node").alias("group"))
+    apart = apart.where("not linked").select("gram", "node", "n", "place", F.col("node").alias("group")).union(known).checkpoint()
     mixed = apart.groupBy("gram").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("gram")
-    apart = apart.join(mixed, "gram", "left_semi")
+    apart = apart.join(mixed, "gram", "left_semi").distinct()
     a, b = apart.alias("x"), apart.alias("y")
     rest = a.join(b, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & _can_reach(percent, "x.n", "x.place", "y.n", "y.place"))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
-    found = found.union(_links(rest, nodes, docs, "text", size, percent, order)).checkpoint()
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti").checkpoint()
+    found = found.union(_links(rest, rows, docs, "text", size, percent, order)).checkpoint()
 
     groups = connected_components(found)
     member = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
