@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.llm import jaccard_join, mixing, piece_lattice, repetition, secret_spans
-from tracktally.session import work_root
+from tracktally.session import text_batches, work_root
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{work_root(spark)}/tracktally/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with text_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

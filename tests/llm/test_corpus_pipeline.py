@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 
 import corpus_pipeline
@@ -26,3 +27,14 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     for r in out:
         assert r.piece_ids == library.encode(r.text)
         assert r.text == clean[r.doc_id] if r.doc_id != 3 else "hunter2222" not in r.text
+
+
+def test_stages_send_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "'made up' text").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = lambda batches: (pa.record_batch({"rows": pa.array([b.num_rows])}) for b in batches)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("batches", lambda spark, docs, folder: docs.mapInArrow(rows, "rows long"))])
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = [r.rows for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 1000
+    assert spark.conf.get(setting) == before

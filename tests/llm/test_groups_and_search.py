@@ -70,7 +70,13 @@ def test_only_texts_that_may_be_similar_are_sent(spark, monkeypatch):
     texts += [texts[0] + " end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sent, segments = [], jaccard_join._segments
-    monkeypatch.setattr(jaccard_join, "_segments", lambda docs, *args: (sent.append(docs.count()), segments(docs, *args))[1])
+
+    def counted(*args):
+        found = segments(*args)
+        sent.append(found.select("node").distinct().count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_segments", counted)
     got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, size=3, percent=90).collect()}
     assert got == {i: i % 6 for i in range(7)}
     assert sum(sent) == 2

@@ -259,8 +259,8 @@ def _postings(docs: DataFrame, text: str, size: int, percent: int, order: Broadc
     return docs.select(text).mapInArrow(_per_node(text, size, order, emit), "gram bigint, node bigint, n int, place int, common int")
 
 
-def _segments(docs: DataFrame, text: str, size: int, order: Broadcast) -> DataFrame:
-    """Each node's set, one row a fragment."""
+def _segments(docs: DataFrame, text: str, size: int, order: Broadcast, wanted: Broadcast) -> DataFrame:
+    """The set of each node whose ``row`` is marked, one row a fragment."""
 
     def emit(node, n, texts, keys, rank):
         cell = texts * FRAGMENTS + _fragments(order, rank)
@@ -268,7 +268,10 @@ def _segments(docs: DataFrame, text: str, size: int, order: Broadcast) -> DataFr
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(cell)), pa.int32()), pa.array(keys.view(np.int64)))
         return pa.record_batch({"node": pa.array(node[texts[first]]), "fragment": pa.array((cell[first] % FRAGMENTS).astype(np.int32)), "grams": lists})
 
-    return docs.select(text).mapInArrow(_per_node(text, size, order, emit), "node bigint, fragment int, grams array<bigint>")
+    sets = _per_node(text, size, order, emit)
+    # Rows are picked here and not by a filter before, which would hold a second Python process for every task.
+    chosen = lambda batch: batch.filter(pa.array(_marked(wanted, batch["row"].to_numpy())))
+    return docs.select("row", text).mapInArrow(lambda batches: sets(map(chosen, batches)), "node bigint, fragment int, grams array<bigint>")
 
 
 def _can_reach(percent: int, n1: str, place1: str, n2: str, place2: str) -> Column:
@@ -288,8 +291,8 @@ def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, size:
     pairs = pairs.drop("sketch_a", "sketch_b", "differ").checkpoint()
 
     def segments(x: str) -> DataFrame:
-        texts = docs.where(_is_marked(_marks(pairs.select(f"row_{x}").distinct()), _row_key(docs, text)))
-        return _segments(texts, text, size, order).withColumnsRenamed({"node": x, "grams": f"grams_{x}"})
+        wanted = _marks(pairs.select(f"row_{x}").distinct())
+        return _segments(docs.withColumn("row", _row_key(docs, text)), text, size, order, wanted).withColumnsRenamed({"node": x, "grams": f"grams_{x}"})
 
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     partial = pairs.join(segments("a"), "a").join(segments("b"), ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max(common).alias("common"))

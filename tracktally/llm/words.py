@@ -17,7 +17,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text handled at a time, so that a task's memory does not follow
 #: the size of its Arrow batches. A longer text is a piece of its own.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _U = np.uint64
 _SPACE = np.zeros(256, bool)
@@ -45,7 +45,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, _BASE))
     first = 0
     while first < len(start):
-        last = max(first + 1, int(np.searchsorted(end, start[first] + (1 << 18), "right")))
+        last = max(first + 1, int(np.searchsorted(end, start[first] + (1 << 16), "right")))
         size = length[first:last]
         offset = np.cumsum(size) - size
         inside = np.arange(int(size.sum())) - np.repeat(offset, size)

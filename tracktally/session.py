@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,24 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
+@contextmanager
+def text_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs run inside send at most this many rows at a time to Python.
+
+    Spark's default of 10,000 rows suits numbers. As many texts are tens of
+    megabytes, held several times over by every running task. A smaller
+    setting of the session stays, and the session's own comes back at the end.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one delivery, under :func:`work_root`.
 
