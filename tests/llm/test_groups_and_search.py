@@ -1,6 +1,7 @@
 """Near duplicates, components, vector search and URL rules against brute force, on small made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,6 +83,19 @@ def test_only_texts_that_may_be_similar_are_sent(spark, monkeypatch):
     assert sum(sent) == 2
 
 
+def test_few_marked_hashes_take_little_memory(spark):
+    hashes = spark.range(1000).selectExpr("xxhash64(id) hash")
+    tracemalloc.start()
+    try:
+        marks = jaccard_join._marks(hashes)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 4 << 20
+    marked = lambda numbers: jaccard_join._marked(marks, np.array([r.hash for r in numbers.selectExpr("xxhash64(id) hash").collect()]))
+    assert marked(spark.range(1000)).all() and marked(spark.range(1000, 11000)).mean() < 0.01
+
+
 def test_sketches_never_differ_more_than_the_sets():
     rng = np.random.default_rng(4)
     for size in (1, 40, 300, 5000):

@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 from tracktally.llm.columns import unused
 from tracktally.llm.components import connected_components
 from tracktally.llm.words import Piece, mix, pieces, windows
-from tracktally.session import work_root
+from tracktally.session import text_batches, work_root
 
 #: Fragments of the global n-gram order.
 FRAGMENTS = 16
@@ -74,8 +74,9 @@ def _sets(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _order(cells: np.ndarray) -> dict[str, np.ndarray]:
     """The global n-gram order, rare first, and the cuts between its fragments."""
     cells = np.minimum(cells, (1 << CELL_BITS) - 1).astype(np.uint32)
-    common, which = np.unique(cells.astype(_U), return_inverse=True)
-    mass = np.cumsum(np.bincount(which, cells.astype(float)))
+    alike = np.bincount(cells)
+    common = np.flatnonzero(alike).astype(_U)
+    mass = np.cumsum(alike[alike > 0] * common.astype(float))
     share = np.arange(1, FRAGMENTS) / FRAGMENTS * mass[-1]
     at = np.interp(share, np.append(0, mass), np.append(common, common[-1] + _U(1)).astype(float))
     return {"cells": cells, "cuts": (at * 2.0 ** float(_LOW)).astype(_U)}
@@ -125,17 +126,19 @@ def _global_order(docs: DataFrame, text: str, size: int) -> Broadcast:
 
 
 def _marks(hashes: DataFrame) -> Broadcast:
-    """Bits for each hash of the only column, to find their rows without a shuffle of all others."""
-    slots = [F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND((1 << MARK_BITS) - 1) for shift in _MARK_SHIFTS]
+    """Bits for each hash of the only column, to find their rows without a shuffle of all others.
+
+    The table has 32 bits or more for each hash, up to its largest size, so the driver never gets more than is sent to the tasks.
+    """
+    hashes = hashes.checkpoint()
+    size = min(MARK_BITS, max(_BUCKET_BITS, (32 * hashes.count()).bit_length()))
+    slots = [F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND((1 << size) - 1) for shift in _MARK_SHIFTS]
     slots = hashes.select(F.explode(F.array(*slots)).alias("slot"))
     slots = slots.select(F.shiftright("slot", _BUCKET_BITS).alias("bucket"), F.col("slot").bitwiseAND((1 << _BUCKET_BITS) - 1).alias("bit"))
     bitmaps = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    table = np.zeros((1 << (MARK_BITS - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
+    table = np.zeros((1 << (size - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
     for row in bitmaps.toLocalIterator():
         table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    enough = 2 * int(np.bitwise_count(table).sum())  # bytes, for one bit set in sixteen
-    while len(table) > 1 and table.size // 2 >= enough:
-        table = table[: len(table) // 2] | table[len(table) // 2 :]
     return hashes.sparkSession.sparkContext.broadcast(table.ravel())
 
 
@@ -289,6 +292,7 @@ def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, size:
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("differ", _differ("sketch_a", "sketch_b"))
     pairs = pairs.where((100 + percent) * F.col("differ") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
     pairs = pairs.drop("sketch_a", "sketch_b", "differ").checkpoint()
+    ends.destroy()
 
     def segments(x: str) -> DataFrame:
         wanted = _marks(pairs.select(f"row_{x}").distinct())
@@ -319,21 +323,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     spark = docs.sparkSession
     work_root(spark)
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
-    order = _global_order(docs, "text", size)
-    rows = docs.select("doc_id", _row_key(docs, "text").alias("row"), _signature(F.col("text"), size).alias("s")).select("doc_id", "row", "s.*").checkpoint()
-
-    repeated = _marks(_repeated_grams(docs, "text", size, percent, order))
-    listed = _postings(docs, "text", size, percent, order, repeated).checkpoint()
+    with text_batches(spark):
+        order = _global_order(docs, "text", size)
+        rows = docs.select("doc_id", _row_key(docs, "text").alias("row"), _signature(F.col("text"), size).alias("s")).select("doc_id", "row", "s.*").checkpoint()
+        repeated = _marks(_repeated_grams(docs, "text", size, percent, order))
+        listed = _postings(docs, "text", size, percent, order, repeated).checkpoint()
+    repeated.destroy()
 
     hubs = listed.groupBy("gram").agg(F.max(F.struct("common", "node", "n", "place")).alias("hub"))
     near = listed.join(hubs, "gram").where("node != hub.node").where(_can_reach(percent, "n", "place", "hub.n", "hub.place"))
     near = near.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct().checkpoint()
-    found = _links(near, rows, docs, "text", size, percent, order).checkpoint()
+    with text_batches(spark):
+        found = _links(near, rows, docs, "text", size, percent, order).checkpoint()
     groups = connected_components(found).checkpoint()
 
     # Most nodes are in no group yet: only the others are sent to be looked up.
-    linked = _is_marked(_marks(groups.select("node")), F.col("node"))
-    apart = listed.select("gram", "node", "n", "place", linked.alias("linked")).checkpoint()
+    linked = _marks(groups.select("node"))
+    apart = listed.select("gram", "node", "n", "place", _is_marked(linked, F.col("node")).alias("linked")).checkpoint()
+    linked.destroy()
     known = apart.where("linked").join(groups, "node", "left").select("gram", "node", "n", "place", F.coalesce("component", "node").alias("group"))
     apart = apart.where("not linked").select("gram", "node", "n", "place", F.col("node").alias("group")).union(known).checkpoint()
     mixed = apart.groupBy("gram").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("gram")
@@ -341,7 +348,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     a, b = apart.alias("x"), apart.alias("y")
     rest = a.join(b, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & _can_reach(percent, "x.n", "x.place", "y.n", "y.place"))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti").checkpoint()
-    found = found.union(_links(rest, rows, docs, "text", size, percent, order)).checkpoint()
+    with text_batches(spark):
+        found = found.union(_links(rest, rows, docs, "text", size, percent, order)).checkpoint()
+    order.destroy()
 
     groups = connected_components(found)
     member = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
