@@ -96,6 +96,26 @@ def test_few_marked_hashes_take_little_memory(spark):
     assert marked(spark.range(1000)).all() and marked(spark.range(1000, 11000)).mean() < 0.01
 
 
+def test_more_partitions_take_no_more_jobs(spark):
+    docs = spark.createDataFrame([("a b c d",)], "text string")
+    settings = {"spark.sql.shuffle.partitions": "", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    jobs = []
+    try:
+        for partitions in ("2", "40"):
+            for name, value in settings.items():
+                spark.conf.set(name, value or partitions)
+            spark.sparkContext.setJobGroup(f"{partitions} partitions", "")
+            jaccard_join._marks(spark.range(50000).selectExpr("xxhash64(id) hash"))
+            jaccard_join._global_order(docs, "text", 3)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{partitions} partitions")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert jobs[0] == jobs[1] < 12
+
+
 def test_sketches_never_differ_more_than_the_sets():
     rng = np.random.default_rng(4)
     for size in (1, 40, 300, 5000):

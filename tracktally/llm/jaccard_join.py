@@ -120,7 +120,7 @@ def _global_order(docs: DataFrame, text: str, size: int) -> Broadcast:
     kind = "slice int, counts binary"
     parts = docs.select(text).mapInArrow(_count_cells(text, size), kind)
     cells = np.zeros((1 << CELL_BITS) // _SLICE * _SLICE, np.int64).reshape(-1, _SLICE)
-    for row in parts.repartition(len(cells), "slice").mapInArrow(_add_slices, kind).toLocalIterator():
+    for row in parts.repartition(len(cells), "slice").mapInArrow(_add_slices, kind).collect():
         cells[row["slice"]] += np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return docs.sparkSession.sparkContext.broadcast(_order(cells.ravel()))
 
@@ -137,8 +137,9 @@ def _marks(hashes: DataFrame) -> Broadcast:
     slots = slots.select(F.shiftright("slot", _BUCKET_BITS).alias("bucket"), F.col("slot").bitwiseAND((1 << _BUCKET_BITS) - 1).alias("bit"))
     bitmaps = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
     table = np.zeros((1 << (size - _BUCKET_BITS), 1 << (_BUCKET_BITS - 3)), np.uint8)
-    for row in bitmaps.toLocalIterator():
-        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    for batch in bitmaps.toArrow().to_batches():
+        for bucket, bits in zip(batch["bucket"].to_pylist(), batch["bits"], strict=True):
+            table[bucket] = np.frombuffer(bits.as_buffer(), np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(table.ravel())
 
 
