@@ -1,10 +1,15 @@
 """Physical plan checks: built-in expressions only, link rows joined by broadcast."""
 
+import re
+
 import pytest
 
+from tracktally.operators import inventory as IN
 from tracktally.operators import reports as RP
+from tracktally.plans import inventory_queries as IQ
 from tracktally.plans.pipeline import Pipeline
 from tracktally.plans import report_queries as RQ
+from tracktally.plans.publish import publish
 
 PYTHON_EVAL = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -53,3 +58,19 @@ def test_stored_years_are_read_alone(spark, data_root, tmp_path, capsys):
     plan = _plan(RP.county_scc_rollup(p.scenario("controlled"), 2020), capsys)
     inventory = next(part for part in plan.split("\n\n") if "/inventory/version=" in part and "PartitionFilters" in part)
     assert "(year#" in inventory and "= 2020)" in inventory
+
+
+def test_miles_are_rounded_before_the_years_are_added(pipeline, spark, capsys):
+    projected = IQ.project_fuel(spark, pipeline.data_dir)
+    steps = {int(n): text for n, text in re.findall(r"\n\((\d+)\) (.*?)(?=\n\n)", _plan(projected, capsys), re.S)}
+    years = next(n for n, text in steps.items() if text.startswith("Generate"))
+    assert {n < years for n, text in steps.items() if "LOG10(" in text} == {True, False}
+
+    # Rounding last gives the same table, also for carrier groups without a growth factor.
+    growth = pipeline.projection.filter("rr_group != 'Class III'")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in projected.schema)
+    last = publish(IN.project_fuel(pipeline.link_fuel, growth), schema)
+    same = projected.filter("rr_group != 'Class III'")
+    others = last.filter("rr_group = 'Class III'")
+    assert last.filter("rr_group != 'Class III'").exceptAll(same).count() == same.exceptAll(last).count() == 0 < same.count()
+    assert others.filter("gallons != 0").count() == 0 < others.count()

@@ -34,12 +34,18 @@ def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link-carrier gallons for every analysis year."""
+    """Link-carrier gallons for every analysis year.
+
+    Miles are the same in every year, so they are rounded before the rows are repeated for the years.
+    """
     p = Pipeline(spark, data_dir)
+    link_fuel = p.link_fuel.withColumn("miles", sig_round("miles", SIGNIFICANT_DIGITS))
+    rows = IN.project_fuel(link_fuel, p.projection)
     return publish(
-        IN.project_fuel(p.link_fuel, p.projection),
+        rows.withColumn("gallons", sig_round("gallons", SIGNIFICANT_DIGITS)),
         "fraarcid bigint, carrier string, year int, stcntyfips int, rr_group string, "
         "rr_netgrp string, friylab string, miles double, gallons double",
+        digits=None,
     )
 
 
