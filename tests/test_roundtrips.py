@@ -179,3 +179,17 @@ def test_submission_layout_does_not_matter(spark):
         df = spark.createDataFrame([("a.xml", i, line) for i, line in enumerate(lines, 1)], "path string, line_no int, line string")
         got = XS.scan_nonpoint_submission(df.repartition(3)).select("year", "stcntyfips", "tons").collect()
         assert sorted(map(tuple, got)) == want
+
+
+def test_submission_lines_are_cut_once(spark, capsys):
+    # A document made up for this test, with lines that lost their path, number or text.
+    site = (
+        "<FacilitySite><FacilitySiteIdentifier>7</FacilitySiteIdentifier><UnitEmissionsProcess><ReportingPeriod>"
+        "<ReportingPeriodEmissions><PollutantCode>NOX</PollutantCode><TotalEmissions>2</TotalEmissions>"
+        "</ReportingPeriodEmissions></ReportingPeriod></UnitEmissionsProcess></FacilitySite>"
+    )
+    rows = [("a.xml", 1, "<EmissionsYear>2019</EmissionsYear>"), ("a.xml", 2, site), ("a.xml", 3, None), (None, 1, site), ("a.xml", None, site)]
+    records = XS.scan_point_submission(spark.createDataFrame(rows, "path string, line_no int, line string"))
+    assert [tuple(r) for r in records.select("year", "eis_facility_id", "tons").collect()] == [(2019, 7, 2.0)]
+    records.explain()
+    assert "posexplode" not in capsys.readouterr().out
